@@ -35,7 +35,7 @@ OFFER_FIELD_COLUMNS = ["sku", "fetched_at", "instancetype", "operating_system",
                        "vcpu", "memory", "gpu", "ondemand_usd"]
 
 
-def _attr(entries: str, name: str):
+def attribute_of(entries: str, name: str):
     hit = F.filter(F.col(entries), lambda e: F.lower(e["key"]) == name.lower())
     return F.get(hit, 0)["value"]
 
@@ -57,11 +57,11 @@ def price_document_fields(docs: DataFrame) -> DataFrame:
     p = parsed_documents(docs)
     return p.select(
         "sku", "fetched_at",
-        *[_attr("_entries", name).alias(col) for col, name in DOC_ATTRIBUTES],
-        P.parse_int(_attr("_entries", "vcpu")).alias("vcpu"),
-        PR.memory_gib(_attr("_entries", "memory")).alias("memory"),
-        F.when(_attr("_entries", "gpu").isNull(), F.lit(0).cast("bigint"))
-         .otherwise(P.parse_int(_attr("_entries", "gpu"))).alias("gpu"),
+        *[attribute_of("_entries", name).alias(col) for col, name in DOC_ATTRIBUTES],
+        P.parse_int(attribute_of("_entries", "vcpu")).alias("vcpu"),
+        PR.memory_gib(attribute_of("_entries", "memory")).alias("memory"),
+        F.when(attribute_of("_entries", "gpu").isNull(), F.lit(0).cast("bigint"))
+         .otherwise(P.parse_int(attribute_of("_entries", "gpu"))).alias("gpu"),
         P.parse_decimal("usd_text", "decimal(38,10)").try_cast("decimal(20,10)").alias("ondemand_usd"))
 
 
