@@ -29,7 +29,10 @@ WITH rec AS (
            list_filter(kvs, lambda e: e.k = 'resource_list_nodect')[-1].v AS a_nodect,
            list_filter(kvs, lambda e: e.k = 'resources_used_walltime')[-1].v AS a_wall,
            list_filter(kvs, lambda e: e.k = 'resources_used_cput')[-1].v AS a_cput,
-           list_filter(kvs, lambda e: e.k = 'resources_used_mem')[-1].v AS a_mem
+           list_filter(kvs, lambda e: e.k = 'resources_used_mem')[-1].v AS a_mem,
+           list_filter(kvs, lambda e: e.k = 'resource_list_walltime')[-1].v AS a_req_wall,
+           list_filter(kvs, lambda e: e.k = 'exec_host')[-1].v AS a_exec_host,
+           list_filter(kvs, lambda e: e.k = 'depend')[-1].v AS a_depend
     FROM kv
 ), dur AS (
     SELECT *,
@@ -60,7 +63,7 @@ WITH rec AS (
         CASE WHEN regexp_full_match(trim(segs[1]), '[+-]?[0-9]+') THEN TRY_CAST(trim(segs[1]) AS INTEGER) END AS req_nodes
     FROM dur
 )
-SELECT site, job_id, id, 'E' AS job_status, r AS node_request, req_nodes, a_mem AS mem_raw,
+SELECT site, job_id, id, 'E' AS job_status, r AS node_request, req_nodes, a_mem AS mem_raw, a_req_wall, a_exec_host, a_depend,
        CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month,
        CAST(day(event_time) AS INTEGER) AS day, CAST(hour(event_time) AS INTEGER) AS hour,
        a_user AS user, a_group AS group_name, a_jobname AS job_name, a_queue AS queue, a_owner AS owner,
