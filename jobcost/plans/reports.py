@@ -101,7 +101,7 @@ def gpu_vs_cpu_spend(spark: SparkSession, tables: str, region: str = DEFAULT_REG
            .agg(F.count(F.lit(1)).alias("jobs"), _cost().alias("cost")))
     total = F.sum("cost").over(Window.partitionBy("site"))
     return per.select("site", "job_class", "jobs", "cost",
-                      F.when(total != 0, (F.col("cost") / total).cast("double")).alias("share"))
+                      F.when(total != 0, F.col("cost").cast("double") / total.cast("double")).alias("share"))
 
 
 def failed_job_cost(spark: SparkSession, tables: str, region: str = DEFAULT_REGION) -> DataFrame:
@@ -110,8 +110,8 @@ def failed_job_cost(spark: SparkSession, tables: str, region: str = DEFAULT_REGI
     agg = (estimates(spark, tables, region).groupBy("site", "user")
            .agg(F.count(F.lit(1)).alias("jobs"), F.count_if(failed).alias("failed_jobs"),
                 _cost().alias("cost"), _cost(F.when(failed, F.col("job_cost"))).alias("failed_cost")))
-    return agg.select("*", F.when(F.col("cost") != 0, (F.col("failed_cost") / F.col("cost"))
-                                  .cast("double")).alias("failed_share"))
+    return agg.select("*", F.when(F.col("cost") != 0, F.col("failed_cost").cast("double")
+                                  / F.col("cost").cast("double")).alias("failed_share"))
 
 
 def cost_rollup_site_month_day(spark: SparkSession, tables: str,
