@@ -213,7 +213,7 @@ def memory_gb_by_unit(text: Column | str) -> Column:
     m = F.regexp_extract(t, r"^([0-9]+(\.[0-9]+)?)([A-Za-z]+)$", 1)
     unit = F.lower(F.regexp_extract(t, r"^([0-9]+(\.[0-9]+)?)([A-Za-z]+)$", 3))
     factor = F.create_map(*[x for k, v in MEMORY_UNIT_GB.items()
-                            for x in (F.lit(k), F.lit(v).cast("decimal(20,9)"))])[unit]
-    size = m.try_cast("decimal(38,9)") * factor
+                            for x in (F.lit(k), F.lit(v).cast("decimal(13,9)"))])[unit]
+    size = m.try_cast("decimal(20,6)") * factor
     return (F.when(t.isNull() | (t == ""), F.lit(1).cast("bigint"))
             .when((m != "") & factor.isNotNull(), F.ceil(size).cast("bigint")))
