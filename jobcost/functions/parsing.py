@@ -72,7 +72,7 @@ def attribute_key(token: Column) -> Column:
 
 def attribute_value(token: Column) -> Column:
     """Value of a token: text after the first '=' up to the next '=' or the end."""
-    return F.get(F.split(token, "="), 1)
+    return F.substring_index(F.substring(token, F.instr(token, "=") + 1, F.lit(1 << 30)), "=", 1)
 
 
 def with_attribute_map(df: DataFrame, detail: str = "detail", name: str = "attrs") -> DataFrame:
@@ -87,9 +87,12 @@ def with_attribute_map(df: DataFrame, detail: str = "detail", name: str = "attrs
     kv = tok.select("*", F.reverse(F.transform("_tok", attribute_key)).alias("_rk"),
                     F.reverse(F.transform("_tok", attribute_value)).alias("_rv"))
     uniq = kv.select("*", F.array_distinct("_rk").alias("_uk"))
-    # In the reversed arrays the first occurrence of a key is its last token.
+    # In the reversed arrays the first occurrence of a key is its last token. Records without
+    # a repeated key (nearly all) skip the per-key lookup.
     values = F.transform("_uk", lambda k: F.element_at("_rv", F.array_position("_rk", k).cast("int")))
-    return evaluate_once(uniq.select(*df.columns, F.map_from_arrays("_uk", values).alias(name)))
+    attrs = F.when(F.size("_uk") == F.size("_rk"), F.map_from_arrays("_rk", "_rv")) \
+        .otherwise(F.map_from_arrays("_uk", values))
+    return evaluate_once(uniq.select(*df.columns, attrs.alias(name)))
 
 
 def raw_token_value(detail: Column | str, key: str) -> Column:

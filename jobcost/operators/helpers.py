@@ -58,3 +58,14 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     instead and the parse runs exactly once per record. Column pruning still applies.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over the session's default parallelism when the scan yields fewer
+    partitions (a small table stored in a few row groups), so CPU-heavy parsing uses every
+    core. On large inputs the scan already has more splits than cores and nothing changes.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobcost.functions import parsing as P
+from jobcost.operators.helpers import spread
 
 NODES_TOKEN = "Resource_List.nodes"
 
@@ -23,7 +24,7 @@ def finished_records(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` (``log_file``, ``landed_at``) are carried along.
     """
     t = P.parse_log_time("col0")
-    return (raw.where(F.col("col1") == "E")
+    return (spread(raw.where(F.col("col1") == "E"))
             .select("site", F.col("col2").alias("job_id"), F.col("col3").alias("detail"),
                     t.alias("event_time"), *keep,
                     P.content_key("col0", "col2", "col3").alias("id"))

@@ -88,7 +88,7 @@ def late_file_partition_reload(spark: SparkSession, tables: str,
     for c in PARTITION_COLUMNS:
         on_days = on_days & all_jobs[c].eqNullSafe(late_days[c])
     rebuilt = all_jobs.join(late_days, on_days, "left_semi")
-    (rebuilt.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
+    (rebuilt.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(out))
     return read_jobs(spark, out)
 

@@ -48,16 +48,14 @@ def write_slurm_export(export: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def write_jobs(jobs: DataFrame, path: str, mode: str = "overwrite",
-               files_per_day: int = 8) -> None:
+def write_jobs(jobs: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes the job table as Parquet partitioned by year/month/day.
 
-    Rows are clustered by date plus a hash of the job key spread over ``files_per_day``
-    buckets: each day's folder gets a few files instead of one per task, and a busy day is
-    still written by several tasks. Adaptive execution merges buckets that come out small.
+    Rows are rebalanced on the date columns first: adaptive execution then merges small days
+    into few files and splits a very busy day over several tasks (skew handling of
+    ``REBALANCE``), so file sizes follow the data instead of the number of input splits.
     """
-    bucket = F.pmod(F.xxhash64("id"), F.lit(files_per_day))
-    (jobs.repartition(*PARTITION_COLUMNS, bucket).write.mode(mode)
+    (jobs.hint("rebalance", *PARTITION_COLUMNS).write.mode(mode)
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 

@@ -55,7 +55,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: st
     rows, new_files = first_delivery_rows(spark, batch, registry, batch_id)
     if not _exists(spark, f"{out}/_SUCCESS"):
         jobs = normalize_torque(rows)
-        (jobs.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
+        (jobs.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
          .partitionBy(*PARTITION_COLUMNS).parquet(out))
     new_files.write.mode("overwrite").parquet(reg_out)
 
