@@ -35,7 +35,8 @@ def usable_offers(catalog: DataFrame, price: str = "spot") -> DataFrame:
 
     ``price='spot'`` ranks and charges the spot price, where 0 (no spot quote) is a valid,
     winning price. ``price='on_demand_fallback'`` charges the on-demand price for offers
-    without a spot quote (spot 0) and drops those that have neither.
+    without a spot quote (spot 0) and drops those that have neither. ``price='quoted_spot'``
+    drops offers without a spot quote.
     """
     base = catalog.where(F.col("spotprice").isNotNull() & F.col("vcpu").isNotNull()
                          & F.col("memory").isNotNull())
@@ -43,6 +44,8 @@ def usable_offers(catalog: DataFrame, price: str = "spot") -> DataFrame:
         p = F.col("spotprice")
     elif price == "on_demand_fallback":
         p = F.when(F.col("spotprice") == 0, F.col("ondemandprice")).otherwise(F.col("spotprice"))
+    elif price == "quoted_spot":
+        p = F.when(F.col("spotprice") != 0, F.col("spotprice"))
     else:
         raise ValueError(f"unknown price rule {price!r}")
     return base.withColumn("price", p).where(F.col("price").isNotNull())

@@ -7,6 +7,8 @@ session's shared checkpoint folder unless ``out`` is given, and return it read b
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +60,11 @@ def torque_jobs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def torque_log_to_jobs(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Normalises the Torque log into the job table, writes it partitioned by date (a rerun
-    replaces it) and returns the written table."""
+    """Normalises the Torque log into the job table, writes it partitioned by date and returns
+    the written table. Each run writes a new table folder (readers take the newest); an
+    existing folder given as ``out`` is never overwritten."""
     out = out or shared_dir(spark, "jobs")
-    write_jobs(torque_jobs(spark, tables), out, mode="overwrite")
+    write_jobs(torque_jobs(spark, tables), out)
     return read_jobs(spark, out)
 
 
@@ -79,7 +82,7 @@ def jobs_by_date_range(spark: SparkSession, tables: str, first: str = "2026-02-0
 
 
 def date_range_predicate(first: str, last: str):
-    import datetime as dt
+    """A predicate on the partition columns matching every day from ``first`` to ``last``."""
     d0, d1 = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     days = [d0 + dt.timedelta(days=i) for i in range((d1 - d0).days + 1)]
     cond = F.lit(False)

@@ -75,12 +75,13 @@ def late_file_partition_reload(spark: SparkSession, tables: str,
     """Loads the job table from files landed before ``cutoff``, then rebuilds only the date
     partitions that files landed at or after it touch, and returns the final table.
 
-    The rebuild writes with dynamic partition overwrite, so untouched days keep their files.
+    The first load creates the table; the rebuild then replaces days of that same table with
+    dynamic partition overwrite, so untouched days keep their files.
     """
     out = out or shared_dir(spark, "jobs-reload")
     rows = first_deliveries(read_acct_log(spark, tables))
     t = F.to_timestamp(F.lit(cutoff))
-    write_jobs(normalize_torque(rows.where(F.col("landed_at") < t)), out, mode="overwrite")
+    write_jobs(normalize_torque(rows.where(F.col("landed_at") < t)), out)
     late_days = (normalize_torque(rows.where(F.col("landed_at") >= t))
                  .select(*PARTITION_COLUMNS).distinct())
     all_jobs = normalize_torque(rows)
@@ -114,7 +115,7 @@ def repricing_merge_upsert(spark: SparkSession, tables: str, region: str = DEFAU
     jobs = normalize_torque(read_acct_log(spark, tables))
     card = read_table(spark, tables, "rate_card")
     run1 = _estimate_by_id(jobs, _typed(card.where(F.col("uploaded_at") < F.to_timestamp(F.lit(first_cutoff)))), region)
-    run1.withColumn("updated", F.lit(True)).write.mode("overwrite").parquet(f"{out}/version=1")
+    run1.withColumn("updated", F.lit(True)).write.parquet(f"{out}/version=1")
     old = spark.read.parquet(f"{out}/version=1")
     new = _estimate_by_id(jobs, _typed(card), region)
     o = old.select("id", *[F.col(c).alias(f"o_{c}") for c in ("instancetype", "spotprice", "job_cost")])
@@ -126,7 +127,7 @@ def repricing_merge_upsert(spark: SparkSession, tables: str, region: str = DEFAU
                 & F.col("job_cost").eqNullSafe(F.col("o_job_cost")))
     merged.select("id", "site", "job_id", "instancetype", "spotprice", "job_cost",
                   (inserted | changed).alias("updated")) \
-        .write.mode("overwrite").parquet(f"{out}/version=2")
+        .write.parquet(f"{out}/version=2")
     return spark.read.parquet(f"{out}/version=2").select(
         "id", "site", "job_id", "instancetype", "spotprice", "job_cost", "updated")
 

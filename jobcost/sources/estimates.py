@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from jobcost.schemas import ESTIMATE_COLUMN_NAMES
 
 
-def write_estimates(estimates: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_estimates(estimates: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Writes the estimate table; by default refuses to touch an existing table."""
     estimates.select(*ESTIMATE_COLUMN_NAMES).write.mode(mode).parquet(path)
 
 

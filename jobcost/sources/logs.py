@@ -41,14 +41,14 @@ def read_slurm_export(spark: SparkSession, path: str, site: str) -> DataFrame:
     return df.select(F.lit(site).alias("site"), *SLURM_EXPORT_SCHEMA.fieldNames())
 
 
-def write_slurm_export(export: DataFrame, path: str) -> None:
+def write_slurm_export(export: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes Slurm rows as a pipe-delimited export with a header (one file)."""
-    (export.select(*SLURM_EXPORT_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite")
+    (export.select(*SLURM_EXPORT_SCHEMA.fieldNames()).coalesce(1).write.mode(mode)
      .option("sep", "|").option("header", True).option("quote", "").option("emptyValue", "")
      .csv(path))
 
 
-def write_jobs(jobs: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_jobs(jobs: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes the job table as Parquet partitioned by year/month/day.
 
     Rows are rebalanced on the date columns first: adaptive execution then merges small days

@@ -33,20 +33,22 @@ def read_spot_history(spark: SparkSession, path: str, fmt: str = "json") -> Data
     return spark.read.schema(SPOT_QUOTE_SCHEMA).format(fmt).load(path)
 
 
-def write_price_catalog(catalog: DataFrame, path: str, by_region: bool = False) -> None:
+def write_price_catalog(catalog: DataFrame, path: str, by_region: bool = False,
+                        mode: str = "errorifexists") -> None:
     """Writes a catalog as CSV with a header, columns alphabetical, prices with 5 decimals.
 
-    The previous catalog at ``path`` is replaced. With ``by_region`` one file is written per
-    region under ``region=<code>/``.
+    With ``by_region`` one file is written per region under ``region=<code>/``. An existing
+    catalog at ``path`` is left alone unless ``mode`` says otherwise; runs normally write a new
+    folder each time and readers take the newest.
     """
     cols = [F.col(c).cast(t).alias(c) if t.startswith("decimal") else F.col(c)
             for c, t in CATALOG_COLUMNS]
     w = catalog.select(*cols, *(["region"] if by_region else []))
     if by_region:
-        w.repartition("region").write.mode("overwrite").partitionBy("region") \
+        w.repartition("region").write.mode(mode).partitionBy("region") \
             .option("header", True).csv(path)
     else:
-        w.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        w.coalesce(1).write.mode(mode).option("header", True).csv(path)
 
 
 def read_price_catalog(spark: SparkSession, path: str) -> DataFrame:

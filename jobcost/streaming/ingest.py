@@ -21,7 +21,8 @@ from jobcost.operators.normalize import normalize_torque
 from jobcost.schemas import ACCT_LOG_SCHEMA, JOB_COLUMN_NAMES, JOB_SCHEMA_DDL, PARTITION_COLUMNS
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -30,7 +31,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def first_delivery_rows(spark: SparkSession, batch: DataFrame, registry: str, batch_id: int) -> tuple:
     """The batch rows that belong to first deliveries, and the registry rows to add."""
     seen = None
-    if _exists(spark, registry):
+    if path_exists(spark, registry):
         seen = (spark.read.parquet(registry).where(F.col("batch") < batch_id)
                 .select("site", "log_file", "first_landed"))
     in_batch = batch.groupBy("site", "log_file").agg(F.min("landed_at").alias("batch_first"))
@@ -50,10 +51,10 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: st
     """Processes one micro-batch of landed rows (see the module docstring)."""
     out = f"{table}/batch={batch_id}"
     reg_out = f"{registry}/batch={batch_id}"
-    if _exists(spark, f"{reg_out}/_SUCCESS"):
+    if path_exists(spark, f"{reg_out}/_SUCCESS"):
         return
     rows, new_files = first_delivery_rows(spark, batch, registry, batch_id)
-    if not _exists(spark, f"{out}/_SUCCESS"):
+    if not path_exists(spark, f"{out}/_SUCCESS"):
         jobs = normalize_torque(rows)
         (jobs.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
          .partitionBy(*PARTITION_COLUMNS).parquet(out))

@@ -26,7 +26,7 @@ from jobcost.operators import matching as M
 from jobcost.operators.helpers import first_per_key
 from jobcost.operators.normalize import normalize_torque
 from jobcost.schemas import ACCT_LOG_SCHEMA
-from jobcost.streaming.ingest import job_table_stream
+from jobcost.streaming.ingest import path_exists, job_table_stream
 
 DEDUPE_WINDOW = dt.timedelta(days=3)
 
@@ -53,8 +53,12 @@ def estimate_new_jobs(spark: SparkSession, table: str, catalog: DataFrame, regio
 
 
 def _per_batch_sink(out: str):
+    """Writes each batch's rows to ``out/batch=<id>``. A batch replayed after a failure skips a
+    folder it already completed and otherwise rewrites only its own unfinished folder."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        target = f"{out}/batch={batch_id}"
+        if not path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(target)
     return write
 
 
@@ -131,19 +135,27 @@ def _dedupe(key, frames, state):
     if state.hasTimedOut:
         state.remove()
         return
-    last = state.get[0] if state.exists else None
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf["_ms"] = pdf["landed_ms"]
-    emitted = []
     window_ms = int(DEDUPE_WINDOW.total_seconds() * 1000)
-    for ms, group in pdf.sort_values(["_ms", "log_file"], na_position="first").groupby("_ms", sort=True):
+    pdfs = list(frames)
+    if not state.exists and len(pdfs) == 1 and len(pdfs[0]) == 1:
+        # A line seen for the first time, once: emit it as is (the common case).
+        pdf = pdfs[0]
+        last = int(pdf["landed_ms"].iloc[0])
+        state.update((last,))
+        state.setTimeoutTimestamp(last + window_ms)
+        yield pdf.drop(columns=["landed_ms", "_line"])
+        return
+    last = state.get[0] if state.exists else None
+    pdf = pd.concat(pdfs, ignore_index=True).sort_values(["landed_ms", "log_file"], na_position="first")
+    keep = []
+    for pos, ms in enumerate(pdf["landed_ms"].tolist()):
         if last is None or ms > last + window_ms:
-            emitted.append(group.iloc[[0]])
+            keep.append(pos)
             last = int(ms)
     state.update((last,))
     state.setTimeoutTimestamp(last + window_ms)
-    if emitted:
-        yield pd.concat(emitted).drop(columns=["_ms", "landed_ms", "_line"])
+    if keep:
+        yield pdf.iloc[keep].drop(columns=["landed_ms", "_line"])
 
 
 def dedupe_records(spark: SparkSession, landing: str, out: str, checkpoint: str,

@@ -118,3 +118,25 @@ def test_scan_prunes_columns_and_pushes_filter(spark):
     plan = estimate.estimates(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(col1), EqualTo(col1,E)]" in plan
     assert "log_file" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_quoted_spot_skips_unquoted_offers(spark, scratch):
+    jobs, cat = _inputs(spark, scratch)
+    free = spark.createDataFrame([(0, 0, "x9.big", 64, Decimal("0.01000"), Decimal("0.00000"), 16)], cat.schema)
+    got = {r["job_id"]: r["instancetype"]
+           for r in M.estimate_costs(jobs, cat.unionByName(free), "r", price="quoted_spot").collect()}
+    assert got == {k: v[0] for k, v in EXPECTED.items()}
+
+
+def test_slurm_jobs_estimate(spark, scratch):
+    from jobcost.operators.normalize import normalize_slurm
+    from jobcost.sources.logs import read_slurm_export
+    from tests.test_sources import SLURM
+    with open(f"{scratch}/export.txt", "w") as f:
+        f.write(SLURM)
+    with open(f"{scratch}/catalog.csv", "w") as f:
+        f.write(CATALOG)
+    jobs = normalize_slurm(read_slurm_export(spark, f"{scratch}/export.txt", "s1"))
+    got = {r["job_id"]: (r["instancetype"], str(r["job_cost"]))
+           for r in M.estimate_costs(jobs, read_price_catalog(spark, f"{scratch}/catalog.csv"), "r").collect()}
+    assert got == {"201": ("c5.2xlarge", "0.13"), "202": ("c5.xlarge", "1.77"), "204": ("c5.4xlarge", "0.13")}
