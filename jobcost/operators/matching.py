@@ -19,7 +19,7 @@ Two exact plans choose the offer:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobcost.operators.helpers import evaluate_once
@@ -77,14 +77,17 @@ def job_cost(price: Column, node_ct: Column, walltime_hrs: Column) -> Column:
 def offer_array_constant(offers: DataFrame, max_rows: int = MAX_ARRAY_OFFERS) -> Column | None:
     """The sorted offer array as a constant column, or None when there are over ``max_rows``.
 
-    The size is checked before anything is fetched; the array travels as JSON text and is
-    parsed by a constant-folded ``from_json`` into an exact, typed literal.
+    One small job reads at most ``max_rows + 1`` offers, so no more than that is ever
+    gathered; the array travels as JSON text and a constant-folded ``from_json`` turns it
+    into an exact, typed literal.
     """
-    if offers.limit(max_rows + 1).count() > max_rows:
+    capped = offers.limit(max_rows + 1)
+    arr = offer_array(capped)
+    row = capped.agg(F.count(F.lit(1)).alias("n"),
+                     F.to_json(F.sort_array(F.collect_list(F.struct(*OFFER_FIELDS)))).alias("j")).first()
+    if row["n"] > max_rows:
         return None
-    arr = offer_array(offers)
-    text = arr.select(F.to_json("offers")).first()[0]
-    return F.from_json(F.lit(text), arr.schema["offers"].dataType)
+    return F.from_json(F.lit(row["j"]), arr.schema["offers"].dataType)
 
 
 def choose_offers(jobs: DataFrame, offers: DataFrame, use_array: bool | None = None) -> DataFrame:
@@ -147,49 +150,71 @@ def estimate_costs(jobs: DataFrame, catalog: DataFrame, region: str | Column | N
         region_col.alias("region"))
 
 
-def feasible_pairs(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every job row with every offer it fits, ranked by (spot price, instancetype).
+def _shapes(jobs: DataFrame) -> DataFrame:
+    """Distinct (GPU flag, CPUs, memory) shapes of the jobs that can be priced."""
+    return (jobs.where(F.col("num_gpus").isNotNull())
+            .select((F.col("num_gpus") > 0).alias("s_gpu"), F.col("num_cpus").alias("s_cpus"),
+                    F.col("mem_gb").alias("s_mem")).distinct())
+
+
+def _shape_fit(shapes: DataFrame, offers: DataFrame) -> DataFrame:
+    """Every (shape, fitting offer) pair; shapes are few, so this is small next to the jobs."""
+    o = offers.select(F.struct(*OFFER_FIELDS).alias("o"), *(["region"] if "region" in offers.columns else []))
+    return shapes.join(o, (F.col("o.vcpu") >= F.col("s_cpus")) & (F.col("o.memory") >= F.col("s_mem"))
+                       & (~F.col("s_gpu") | F.col("o.instancetype").startswith("p")))
 
-    The output is the pairs themselves, so its size is inherent; ranks come from positions in
-    the sorted offer array, so nothing is shuffled.
-    """
-    constant = _required_constant(usable_offers(catalog))
-    fit = fitting_offers(constant, F.col("num_cpus"), F.col("mem_gb"), F.col("num_gpus"))
-    return (jobs.select("site", "id", "job_id", F.posexplode(fit).alias("pos", "o"))
-            .select("site", "id", "job_id", F.col("o.instancetype").alias("instancetype"),
-                    F.col("o.spotprice").alias("spotprice"),
-                    (F.col("pos") + 1).cast("int").alias("rank")))
 
+def _on_shape(jobs: DataFrame):
+    return ((F.col("num_gpus") > 0).eqNullSafe(F.col("s_gpu"))
+            & F.col("num_cpus").eqNullSafe(F.col("s_cpus")) & F.col("mem_gb").eqNullSafe(F.col("s_mem")))
+
+
+def feasible_pairs(jobs: DataFrame, catalog: DataFrame, use_array: bool | None = None) -> DataFrame:
+    """Every job row with every offer it fits, ranked by (spot price, instancetype).
 
-def shape_offer_counts(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
+    The output is the pairs themselves, so its size is inherent. With a bounded catalog the
+    ranks are positions in the sorted offer array and nothing is shuffled; otherwise pairs
+    and ranks are computed per distinct job shape and joined to the jobs on the shape.
+    """
+    offers = usable_offers(catalog)
+    constant = offer_array_constant(offers) if use_array is not False else None
+    cols = ["site", "id", "job_id", "instancetype", "spotprice", "rank"]
+    if constant is not None:
+        fit = fitting_offers(constant, F.col("num_cpus"), F.col("mem_gb"), F.col("num_gpus"))
+        return (jobs.select("site", "id", "job_id", F.posexplode(fit).alias("pos", "o"))
+                .select("site", "id", "job_id", F.col("o.instancetype").alias("instancetype"),
+                        F.col("o.spotprice").alias("spotprice"),
+                        (F.col("pos") + 1).cast("int").alias("rank")))
+    w = Window.partitionBy("s_gpu", "s_cpus", "s_mem").orderBy("o.price", "o.instancetype")
+    ranked = _shape_fit(_shapes(jobs), offers).select(
+        "s_gpu", "s_cpus", "s_mem", F.col("o.instancetype").alias("instancetype"),
+        F.col("o.spotprice").alias("spotprice"), F.row_number().over(w).cast("int").alias("rank"))
+    return jobs.join(ranked, _on_shape(jobs)).select(*cols)
+
+
+def shape_offer_counts(jobs: DataFrame, catalog: DataFrame, use_array: bool | None = None) -> DataFrame:
     """Per distinct (job_class, num_cpus, mem_gb): job rows, fitting offers, the cheapest."""
     cls = F.when(F.col("num_gpus") > 0, "gpu").when(F.col("num_gpus") == 0, "cpu")
     shapes = (jobs.where(F.col("num_gpus").isNotNull())
               .groupBy(cls.alias("job_class"), "num_cpus", "mem_gb")
               .agg(F.count(F.lit(1)).alias("job_rows")))
-    constant = _required_constant(usable_offers(catalog))
-    n_gpus = F.when(F.col("job_class") == "gpu", 1).otherwise(0)
-    fit = F.filter(constant, lambda o: fits(o, F.col("num_cpus"), F.col("mem_gb"), n_gpus))
-    return shapes.select("*", fit.alias("_fit")).select(
-        "job_class", "num_cpus", "mem_gb", "job_rows",
-        F.coalesce(F.size("_fit"), F.lit(0)).cast("bigint").alias("offers"),
-        F.get("_fit", 0)["instancetype"].alias("cheapest_instancetype"),
-        F.get("_fit", 0)["spotprice"].alias("cheapest_spotprice"))
-
-
-def _required_constant(offers: DataFrame) -> Column:
-    constant = offer_array_constant(offers)
-    if constant is None:
-        raise ValueError(f"catalog has more than {MAX_ARRAY_OFFERS} offers; "
-                         "use estimate_costs, which switches to the shape plan")
-    return constant
-
-
-def unpriced_jobs(jobs: DataFrame, catalog: DataFrame, use_array: bool | None = None) -> DataFrame:
-    """Job rows an estimate drops, with the reason: no_request, no_size or no_fit."""
-    chosen = choose_offers(jobs, usable_offers(catalog), use_array).where(F.col("best").isNull())
-    reason = (F.when(F.col("num_gpus").isNull(), "no_request")
-              .when(F.col("num_cpus").isNull() | F.col("mem_gb").isNull(), "no_size")
-              .otherwise("no_fit"))
-    return chosen.select("site", "id", "job_id", "num_cpus", "num_gpus", "mem_gb",
-                         reason.alias("reason"))
+    offers = usable_offers(catalog)
+    constant = offer_array_constant(offers) if use_array is not False else None
+    if constant is not None:
+        n_gpus = F.when(F.col("job_class") == "gpu", 1).otherwise(0)
+        fit = F.filter(constant, lambda o: fits(o, F.col("num_cpus"), F.col("mem_gb"), n_gpus))
+        return shapes.select("*", fit.alias("_fit")).select(
+            "job_class", "num_cpus", "mem_gb", "job_rows",
+            F.coalesce(F.size("_fit"), F.lit(0)).cast("bigint").alias("offers"),
+            F.get("_fit", 0)["instancetype"].alias("cheapest_instancetype"),
+            F.get("_fit", 0)["spotprice"].alias("cheapest_spotprice"))
+    s = shapes.select("*", (F.col("job_class") == "gpu").alias("s_gpu"),
+                      F.col("num_cpus").alias("s_cpus"), F.col("mem_gb").alias("s_mem"))
+    best = (_shape_fit(s.select("s_gpu", "s_cpus", "s_mem"), offers)
+            .groupBy("s_gpu", "s_cpus", "s_mem")
+            .agg(F.count(F.lit(1)).alias("offers"), F.min("o").alias("b")))
+    return (s.join(best, ["s_gpu", "s_cpus", "s_mem"], "left")
+            .select("job_class", "num_cpus", "mem_gb", "job_rows",
+                    F.coalesce("offers", F.lit(0)).cast("bigint").alias("offers"),
+                    F.col("b.instancetype").alias("cheapest_instancetype"),
+                    F.col("b.spotprice").alias("cheapest_spotprice")))

@@ -82,16 +82,18 @@ def estimate_memory_units(spark: SparkSession, tables: str,
     return estimates(spark, tables, region, memory_reader=P.memory_gb_by_unit)
 
 
-def feasible_job_offer_pairs(spark: SparkSession, tables: str,
-                             region: str = DEFAULT_REGION) -> DataFrame:
+def feasible_job_offer_pairs(spark: SparkSession, tables: str, region: str = DEFAULT_REGION,
+                             use_array: bool | None = None) -> DataFrame:
     """Every job row with every offer it fits, ranked by spot price."""
-    return M.feasible_pairs(job_table(spark, tables), region_catalog(spark, tables, region))
+    return M.feasible_pairs(job_table(spark, tables), region_catalog(spark, tables, region),
+                            use_array)
 
 
-def job_shape_offer_counts(spark: SparkSession, tables: str,
-                           region: str = DEFAULT_REGION) -> DataFrame:
+def job_shape_offer_counts(spark: SparkSession, tables: str, region: str = DEFAULT_REGION,
+                           use_array: bool | None = None) -> DataFrame:
     """Per distinct job shape: job rows, fitting offers and the cheapest one."""
-    return M.shape_offer_counts(job_table(spark, tables), region_catalog(spark, tables, region))
+    return M.shape_offer_counts(job_table(spark, tables), region_catalog(spark, tables, region),
+                                use_array)
 
 
 def unpriced_jobs(spark: SparkSession, tables: str, region: str = DEFAULT_REGION) -> DataFrame:
@@ -132,34 +134,46 @@ def estimate_stage_counts(spark: SparkSession, tables: str,
                       "priced")
 
 
-def cheapest_region_per_job(spark: SparkSession, tables: str) -> DataFrame:
+def cheapest_region_per_job(spark: SparkSession, tables: str, use_array: bool | None = None) -> DataFrame:
     """For each job row, the region whose catalog prices it lowest.
 
-    Each region's catalog becomes one sorted offer array (a small aggregate); the arrays are
-    joined to every job as a scalar subquery of (region, offers) pairs, so jobs are priced in
-    every region without a shuffle.
+    Each job gets the cheapest fitting offer of every region, as an array with one element
+    per region, and the winner is the array's minimum by (cost, price, region, instancetype).
+    With a bounded rate card the per-region offer arrays are one plan constant and jobs are
+    not shuffled; otherwise the cheapest offer per (job shape, region) comes from a join of
+    distinct shapes with the offers and is joined to the jobs on the shape.
     """
     jobs = job_table(spark, tables).where(F.col("node_ct").isNotNull())
     offers = M.usable_offers(typed_rate_card(spark, tables))
-    if offers.limit(M.MAX_ARRAY_OFFERS + 1).count() > M.MAX_ARRAY_OFFERS:
-        raise ValueError("rate card too large to price every job in every region at once")
-    per_region = (offers.groupBy("region")
-                  .agg(F.sort_array(F.collect_list(F.struct(*M.OFFER_FIELDS))).alias("offers"))
-                  .agg(F.sort_array(F.collect_list(F.struct("region", "offers"))).alias("r")))
-    text = per_region.select(F.to_json("r")).first()[0]
-    regions = F.from_json(F.lit(text), per_region.schema["r"].dataType)
     shape = [F.col("num_cpus"), F.col("mem_gb"), F.col("num_gpus")]
-    # First the cheapest fitting offer of every region (one filter per region), then the
-    # comparison key of each; the inner array is evaluated once and read by the outer lambda.
-    per_job = F.transform(regions, lambda r: F.struct(
-        r["region"].alias("region"), F.get(M.fitting_offers(r["offers"], *shape), 0).alias("best")))
-    keyed = F.transform(per_job, lambda x: F.struct(
+    small = use_array is not False and \
+        offers.limit(M.MAX_ARRAY_OFFERS + 1).count() <= M.MAX_ARRAY_OFFERS
+    if small:
+        per_region = (offers.groupBy("region")
+                      .agg(F.sort_array(F.collect_list(F.struct(*M.OFFER_FIELDS))).alias("offers"))
+                      .agg(F.sort_array(F.collect_list(F.struct("region", "offers"))).alias("r")))
+        text = per_region.select(F.to_json("r")).first()[0]
+        regions = F.from_json(F.lit(text), per_region.schema["r"].dataType)
+        # The cheapest fitting offer of every region, one filter per region.
+        base = jobs.select("site", "id", "job_id", "node_ct", "walltime_hrs", F.transform(
+            regions, lambda r: F.struct(r["region"].alias("region"),
+                                        F.get(M.fitting_offers(r["offers"], *shape), 0).alias("best"))
+        ).alias("_per"))
+    else:
+        best = (M._shape_fit(M._shapes(jobs), offers)
+                .groupBy("s_gpu", "s_cpus", "s_mem", "region").agg(F.min("o").alias("best"))
+                .groupBy("s_gpu", "s_cpus", "s_mem")
+                .agg(F.collect_list(F.struct("region", "best")).alias("_per")))
+        base = jobs.join(best, M._on_shape(jobs)).select("site", "id", "job_id", "node_ct",
+                                                          "walltime_hrs", "_per")
+    # The comparison key of each region's choice; the winner is the smallest.
+    keyed = F.transform("_per", lambda x: F.struct(
         M.job_cost(x["best"]["price"], F.col("node_ct"), F.col("walltime_hrs")).isNull().alias("no_cost"),
         M.job_cost(x["best"]["price"], F.col("node_ct"), F.col("walltime_hrs")).alias("job_cost"),
         x["best"]["price"].alias("spotprice"), x["region"].alias("region"),
         x["best"]["instancetype"].alias("instancetype")))
     options = F.filter(keyed, lambda c: c["instancetype"].isNotNull())
-    picked = evaluate_once(jobs.select("site", "id", "job_id", options.alias("opts"))) \
+    picked = evaluate_once(evaluate_once(base).select("site", "id", "job_id", options.alias("opts"))) \
         .where(F.size("opts") > 0) \
         .select("site", "id", "job_id", F.size("opts").cast("bigint").alias("regions_fitting"),
                 F.array_min("opts").alias("w"))

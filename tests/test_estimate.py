@@ -140,3 +140,13 @@ def test_slurm_jobs_estimate(spark, scratch):
     got = {r["job_id"]: (r["instancetype"], str(r["job_cost"]))
            for r in M.estimate_costs(jobs, read_price_catalog(spark, f"{scratch}/catalog.csv"), "r").collect()}
     assert got == {"201": ("c5.2xlarge", "0.13"), "202": ("c5.xlarge", "1.77"), "204": ("c5.4xlarge", "0.13")}
+
+
+def test_join_plans_equal_array_plans(spark):
+    from collections import Counter
+    tables = data_dir("odd")
+    for fn in (estimate.feasible_job_offer_pairs, estimate.job_shape_offer_counts,
+               estimate.cheapest_region_per_job):
+        a = Counter(map(tuple, fn(spark, tables, use_array=True).collect()))
+        b = Counter(map(tuple, fn(spark, tables, use_array=False).collect()))
+        assert a == b, fn.__name__
