@@ -90,12 +90,15 @@ def request_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def walltime_from_request_model(spark: SparkSession, tables: str, seed: int = 11,
-                                test_fraction: float = 0.2) -> DataFrame:
-    """Learns to predict used wall time from the request, user and queue; returns the
-    held-out jobs with their predictions.
-
-    Model: ridge-regularised linear regression on log seconds with one-hot user and queue and
-    the log of the requested time, nodes and memory, trained on a seeded random split.
+                                test_fraction: float = 0.2, use_user: bool = False) -> DataFrame:
+    """Learns to predict used wall time from the request and queue; returns the held-out jobs
+    with their predictions.
+
+    Model: linear regression on log seconds with the log of the requested wall time, nodes
+    and memory and the queue one-hot encoded, trained on a seeded random split. The user adds
+    nothing on held-out jobs of the given tables (one-hot users over-fit), so it enters only
+    with ``use_user``, as the training mean of the user's log seconds shrunk toward the
+    overall mean (20 pseudo-jobs), computed with an aggregation and a join.
     Columns: site, id, job_id, req_secs, used_secs, predicted_secs.
     """
     from pyspark.ml import Pipeline
@@ -109,15 +112,21 @@ def walltime_from_request_model(spark: SparkSession, tables: str, seed: int = 11
         F.log1p(F.coalesce("req_mem_gb", F.lit(0))).alias("l_mem"),
         F.log1p("used_secs").alias("label"))
     train, test = data.randomSplit([1 - test_fraction, test_fraction], seed)
+    features = ["l_req", "l_nodes", "l_mem", "q_v"]
+    if use_user:
+        overall = train.agg(F.avg("label")).first()[0]
+        user_mean = train.groupBy("u").agg(
+            ((F.sum("label") + F.lit(20.0 * overall)) / (F.count(F.lit(1)) + F.lit(20.0))).alias("u_mean"))
+        train = train.join(user_mean, "u", "left").fillna({"u_mean": overall})
+        test = test.join(user_mean, "u", "left").fillna({"u_mean": overall})
+        features.append("u_mean")
     pipe = Pipeline(stages=[
-        StringIndexer(inputCols=["u", "q"], outputCols=["u_i", "q_i"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["u_i", "q_i"], outputCols=["u_v", "q_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["l_req", "l_nodes", "l_mem", "u_v", "q_v"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01,
-                         elasticNetParam=0.0, maxIter=50),
+        StringIndexer(inputCol="q", outputCol="q_i", handleInvalid="keep"),
+        OneHotEncoder(inputCol="q_i", outputCol="q_v", handleInvalid="keep"),
+        VectorAssembler(inputCols=features, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", maxIter=50),
     ])
-    model = pipe.fit(train)
-    pred = model.transform(test)
+    pred = pipe.fit(train).transform(test)
     return pred.select("site", "id", "job_id", "req_secs", "used_secs",
                        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_secs"))
 
