@@ -22,6 +22,9 @@ from jobcost.sources.tables import read_acct_log, read_table
 
 DEFAULT_REGION = "nw-east-1"
 
+STAGE_COUNTS_SCHEMA = ("raw_rows bigint, job_rows bigint, gpu_jobs bigint, cpu_jobs bigint, "
+                       "offers bigint, gpu_offers bigint, cpu_pairs bigint, gpu_pairs bigint, priced bigint")
+
 
 def typed_rate_card(spark: SparkSession, tables: str) -> DataFrame:
     """The current, typed version of each instance type per region from the rate card."""
@@ -103,35 +106,23 @@ def unpriced_jobs(spark: SparkSession, tables: str, region: str = DEFAULT_REGION
 
 def estimate_stage_counts(spark: SparkSession, tables: str,
                           region: str = DEFAULT_REGION) -> DataFrame:
-    """Row counts at each stage of an estimate run, in one row.
-
-    Each count is a scalar subquery, so the job table is scanned once for its class counts
-    and once for the priced count; cross-product sizes are multiplied, never materialised.
-    """
+    """Row counts at each stage of an estimate run, in one row (three small count jobs)."""
     raw = read_acct_log(spark, tables)
-    jobs = job_table(spark, tables)
     catalog = region_catalog(spark, tables, region)
-    offers = M.usable_offers(catalog)
-    job_counts = jobs.agg(F.count(F.lit(1)).alias("job_rows"),
-                          F.count_if(F.col("num_gpus") > 0).alias("gpu_jobs"),
-                          F.count_if(F.col("num_gpus") == 0).alias("cpu_jobs"))
-    offer_counts = catalog.agg(F.count(F.lit(1)).alias("offers"),
-                               F.count_if(F.col("instancetype").startswith("p")).alias("gpu_offers"))
-    priced = M.choose_offers(jobs, offers).agg(F.count_if(F.col("best").isNotNull()))
-    # Scalar subqueries in a plain projection: each count is one small job.
-    one = spark.range(1)
-    row = one.select(
-        raw.agg(F.count(F.lit(1))).scalar().alias("raw_rows"),
-        job_counts.select("job_rows").scalar().alias("job_rows"),
-        job_counts.select("gpu_jobs").scalar().alias("gpu_jobs"),
-        job_counts.select("cpu_jobs").scalar().alias("cpu_jobs"),
-        offer_counts.select("offers").scalar().alias("offers"),
-        offer_counts.select("gpu_offers").scalar().alias("gpu_offers"),
-        priced.scalar().alias("priced"))
-    return row.select("raw_rows", "job_rows", "gpu_jobs", "cpu_jobs", "offers", "gpu_offers",
-                      (F.col("cpu_jobs") * F.col("offers")).alias("cpu_pairs"),
-                      (F.col("gpu_jobs") * F.col("gpu_offers")).alias("gpu_pairs"),
-                      "priced")
+    chosen = M.choose_offers(job_table(spark, tables), M.usable_offers(catalog))
+    # One pass over the jobs gives every job count; the catalog and the raw log are counted
+    # separately, and pair counts are products, never materialised.
+    jobs = chosen.agg(F.count(F.lit(1)).alias("job_rows"),
+                      F.count_if(F.col("num_gpus") > 0).alias("gpu_jobs"),
+                      F.count_if(F.col("num_gpus") == 0).alias("cpu_jobs"),
+                      F.count_if(F.col("best").isNotNull()).alias("priced")).first()
+    offers = catalog.agg(F.count(F.lit(1)).alias("offers"),
+                         F.count_if(F.col("instancetype").startswith("p")).alias("gpu_offers")).first()
+    raw_rows = raw.count()
+    row = [(raw_rows, jobs["job_rows"], jobs["gpu_jobs"], jobs["cpu_jobs"], offers["offers"],
+            offers["gpu_offers"], jobs["cpu_jobs"] * offers["offers"],
+            jobs["gpu_jobs"] * offers["gpu_offers"], jobs["priced"])]
+    return spark.createDataFrame(row, STAGE_COUNTS_SCHEMA)
 
 
 def cheapest_region_per_job(spark: SparkSession, tables: str, use_array: bool | None = None) -> DataFrame:
