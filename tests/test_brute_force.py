@@ -126,3 +126,61 @@ def test_shape_clusters_cover_all_jobs(spark):
     usable = logs.torque_jobs(spark, tables).where(
         (F.col("num_cores") > 0) & F.col("mem_gb").isNotNull() & F.col("walltime_secs").isNotNull()).count()
     assert sum(r["jobs"] for r in rows) == usable
+
+
+def _last_nodes_request(detail):
+    found = None
+    for token in (detail or "").split(" "):
+        if "=" in token and token.split("=", 1)[0] == "Resource_List.nodes":
+            found = token.split("=", 1)[1]
+    return found
+
+
+def _named(request):
+    if request is None:
+        return None, None
+    segs = [s for part in request.split("+") for s in part.split(":")]
+
+    def largest(prefix):
+        vals = []
+        for s in segs:
+            if s.startswith(prefix):
+                rest = s[len(prefix):].strip()
+                vals.append(int(rest) if rest.lstrip("+-").isdigit() else None)
+        good = [v for v in vals if v is not None]
+        return max(good) if good else None
+
+    cpus = largest("ppn=") if any(s.startswith("ppn=") for s in segs) else 1
+    gpus = largest("gpus=") if any(s.startswith("gpus=") for s in segs) else 0
+    return cpus, gpus
+
+
+UNITS = {"b": 1e-9, "kb": 1e-6, "mb": 1e-3, "gb": 1.0, "tb": 1e3}
+
+
+def _mem_by_unit(text):
+    import re
+    from decimal import Decimal
+    if text is None or text == "":
+        return 1
+    m = re.fullmatch(r"([0-9]+(\.[0-9]+)?)([A-Za-z]+)", text)
+    if not m or m.group(3).lower() not in UNITS:
+        return None
+    size = Decimal(m.group(1)) * Decimal(str(UNITS[m.group(3).lower()]))
+    return math.ceil(size)
+
+
+def test_named_request_and_unit_memory_readings(spark):
+    from jobcost.functions import parsing as P
+    from jobcost.operators.normalize import normalize_torque
+    raw = read_acct_log(spark, data_dir("odd"))
+    want = defaultdict(int)
+    for r in raw.where(F.col("col1") == "E").select("site", "col2", "col3").collect():
+        cpus, gpus = _named(_last_nodes_request(r[2]))
+        mem = _mem_by_unit(attribute_map(r[2]).get("resources_used_mem"))
+        want[(r[0], r[1], cpus, gpus, mem)] += 1
+    got = defaultdict(int)
+    jobs = normalize_torque(raw, node_reader=P.named_node_request, memory_reader=P.memory_gb_by_unit)
+    for r in jobs.select("site", "job_id", "num_cpus", "num_gpus", "mem_gb").collect():
+        got[tuple(r)] += 1
+    assert got == want
