@@ -23,6 +23,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # ``[D-]F[:F]...`` where each field F may be decimal; used by used-time attributes.
 CLOCK_PATTERN = r"^([0-9]+-)?[0-9]+(\.[0-9]+)?(:[0-9]+(\.[0-9]+)?)*$"
+# The same without days or fractions, parsed with integer arithmetic. At most 18 digits per
+# field keeps the weighted sum within a bigint.
+INT_CLOCK_PATTERN = r"^[0-9]{1,15}(:[0-9]{1,15})*$"
 # Slurm's elapsed time, strictly ``[D-]HH:MM:SS``.
 SLURM_ELAPSED_PATTERN = r"^([0-9]+-)?[0-9]+:[0-9]{2}:[0-9]{2}$"
 
@@ -47,9 +50,12 @@ def content_key(*parts: Column | str) -> Column:
 
 
 def parse_int(text: Column | str, cast: str = "bigint") -> Column:
-    """Signed integer text (surrounding spaces allowed) to ``cast``; anything else NULL."""
-    t = F.trim(col_(text))
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(cast))
+    """Signed integer text (surrounding spaces allowed) to ``cast``; anything else NULL.
+
+    ``try_cast`` from string to an integral type already trims spaces and returns NULL for
+    fractions, exponents, junk and overflow, so no pattern check is needed.
+    """
+    return col_(text).try_cast(cast)
 
 
 def parse_decimal(text: Column | str, cast: str = "decimal(38,10)") -> Column:
@@ -75,20 +81,28 @@ def attribute_value(token: Column) -> Column:
     return F.substring_index(F.substring(token, F.instr(token, "=") + 1, F.lit(1 << 30)), "=", 1)
 
 
+# A ``key=value`` token: starts the text or follows a space; the key runs to the first '=',
+# the value to the next '=' or the end of the token, and the rest of the token is skipped.
+TOKEN_PATTERN = r"(?:^| )([^ =]*)=([^ =]*)[^ ]*"
+
+
 def with_attribute_map(df: DataFrame, detail: str = "detail", name: str = "attrs") -> DataFrame:
     """Adds ``name``, the detail text ``k=v k=v ...`` as a ``map<string,string>``.
 
     Keys and values follow ``attribute_key`` and ``attribute_value``; a key that occurs twice
-    keeps its later value; NULL or empty detail gives an empty map. The token, key and value
-    arrays are projected as columns first, so the per-key lookups read arrays computed once
-    per record instead of re-splitting the detail for every token.
+    keeps its later value; NULL or empty detail gives an empty map. Keys and values are pulled
+    out with two native regular-expression passes, and keys are normalised on the joined key
+    list (keys hold no spaces), so records without a repeated key (nearly all) need no
+    per-token lambda. The parsed record is emitted through ``evaluate_once``.
     """
-    tok = df.select("*", attribute_tokens(detail).alias("_tok"))
-    kv = tok.select("*", F.reverse(F.transform("_tok", attribute_key)).alias("_rk"),
-                    F.reverse(F.transform("_tok", attribute_value)).alias("_rv"))
+    text = F.coalesce(F.col(detail), F.lit(""))
+    raw_keys = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 1)
+    keys = F.when(F.size(raw_keys) == 0, raw_keys).otherwise(
+        F.split(F.replace(F.lower(F.array_join(raw_keys, " ")), F.lit("."), F.lit("_")), " "))
+    kv = df.select("*", F.reverse(keys).alias("_rk"),
+                   F.reverse(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 2)).alias("_rv"))
     uniq = kv.select("*", F.array_distinct("_rk").alias("_uk"))
-    # In the reversed arrays the first occurrence of a key is its last token. Records without
-    # a repeated key (nearly all) skip the per-key lookup.
+    # In the reversed arrays the first occurrence of a key is its last token.
     values = F.transform("_uk", lambda k: F.element_at("_rv", F.array_position("_rk", k).cast("int")))
     attrs = F.when(F.size("_uk") == F.size("_rk"), F.map_from_arrays("_rk", "_rv")) \
         .otherwise(F.map_from_arrays("_uk", values))
@@ -162,6 +176,13 @@ def clock_seconds(text: Column | str) -> Column:
     D days. Missing or empty text gives 0, any other text NULL. Hours may exceed 24.
     """
     t = col_(text)
+    # Fast exact path for the usual all-integer ``[[H:]M:]S`` text.
+    ints = F.reverse(F.split(t, ":"))
+
+    def int_field(i: int) -> Column:
+        return F.coalesce(F.get(ints, i).try_cast("bigint"), F.lit(0).cast("bigint"))
+
+    int_total = int_field(0) + int_field(1) * 60 + int_field(2) * 3600
     has_days = F.instr(t, "-") > 0
     days = F.when(has_days, F.substring_index(t, "-", 1).try_cast("decimal(15,0)")) \
         .otherwise(F.lit(0).cast("decimal(15,0)"))
@@ -173,6 +194,7 @@ def clock_seconds(text: Column | str) -> Column:
 
     total = days * 86400 + field(0) + field(1) * 60 + field(2) * 3600
     return (F.when(t.isNull() | (t == ""), F.lit(0).cast("bigint"))
+            .when(t.rlike(INT_CLOCK_PATTERN), int_total)
             .when(t.rlike(CLOCK_PATTERN), total.try_cast("bigint")))
 
 
