@@ -35,7 +35,6 @@ def _job_projection(node_reader=P.node_request, memory_reader=P.memory_gb_as_kb)
     walltime = P.clock_seconds(a["resources_used_walltime"])
     cputime = P.clock_seconds(a["resources_used_cput"])
     node_ct = P.parse_int(a["resource_list_nodect"], "int")
-    drop = F.array(*[F.lit(k) for k in CONSUMED_KEYS + DROPPED_KEYS])
     return [
         "site", "job_id", "id", F.lit("E").alias("job_status"),
         "year", "month", "day", "hour",
@@ -52,10 +51,16 @@ def _job_projection(node_reader=P.node_request, memory_reader=P.memory_gb_as_kb)
         P.parse_int(a["end"]).alias("end_time"),
         (node_ct.cast("bigint") * req["num_cpus"].cast("bigint")).alias("num_cores"),
         P.hours_3(walltime).alias("walltime_hrs"), P.hours_3(cputime).alias("cpu_time_hrs"),
-        F.map_filter(a, lambda k, v: ~F.array_contains(drop, k)).alias("attrs"),
+        a.alias("attrs"),
     ]
 
 
+def _keep_other_attributes(df: DataFrame) -> DataFrame:
+    """Replaces ``attrs`` with the attributes not turned into columns or dropped."""
+    drop = F.array(*[F.lit(k) for k in CONSUMED_KEYS + DROPPED_KEYS])
+    return df.withColumn("attrs", F.map_filter("attrs", lambda k, v: ~F.array_contains(drop, k)))
+
+
 def normalize_torque(raw: DataFrame, keep: tuple[str, ...] = (), node_reader=P.node_request,
                      memory_reader=P.memory_gb_as_kb) -> DataFrame:
     """Torque/PBS accounting rows (site, col0..col3) to the typed job table.
@@ -69,7 +74,11 @@ def normalize_torque(raw: DataFrame, keep: tuple[str, ...] = (), node_reader=P.n
     # Parse the detail once into a map and a raw node request, then project from those.
     parsed = P.with_attribute_map(rec).select(
         "*", P.raw_token_value("detail", NODES_TOKEN).alias("node_request"))
-    return evaluate_once(parsed.select(*_job_projection(node_reader, memory_reader), *keep))
+    # The typed columns are computed in one code-generated projection; the higher-order
+    # attribute filter, which Spark evaluates without code generation, runs after the
+    # generator boundary so it does not pull the whole projection out of generated code.
+    typed = evaluate_once(parsed.select(*_job_projection(node_reader, memory_reader), *keep))
+    return _keep_other_attributes(typed)
 
 
 def conform_jobs(df: DataFrame) -> DataFrame:
