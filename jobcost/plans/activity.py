@@ -1,7 +1,8 @@
 """Workload analytics of the accounting log and job table: lifecycles, usage and habits.
 
 All are aggregations or windows keyed by site plus a job, user, host or time bucket; they
-aggregate partially before shuffling wherever the result allows it.
+aggregate partially before shuffling wherever the result allows it. Those over the job table
+parse the log unless ``jobs_path`` names a written job table.
 """
 
 from __future__ import annotations
@@ -61,9 +62,10 @@ def jobs_without_end(spark: SparkSession, tables: str) -> DataFrame:
 ARRAY_TASK = r"^([^\[\]]+)\[([0-9]+)\](\..*)$"
 
 
-def array_job_rollup(spark: SparkSession, tables: str) -> DataFrame:
+def array_job_rollup(spark: SparkSession, tables: str,
+                     jobs_path: str | None = None) -> DataFrame:
     """Array sub-jobs ``<seq>[<i>].<server>`` rolled up to ``<seq>[].<server>``."""
-    jobs = job_table(spark, tables).where(F.col("job_id").rlike(ARRAY_TASK))
+    jobs = job_table(spark, tables, jobs_path).where(F.col("job_id").rlike(ARRAY_TASK))
     array_id = F.regexp_replace("job_id", ARRAY_TASK, "$1[]$3")
     failed = F.col("exit_status").isNotNull() & (F.col("exit_status") != 0)
     return jobs.groupBy("site", array_id.alias("array_id")).agg(
@@ -102,12 +104,13 @@ def exec_host_node_usage(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.sum(F.col("secs") * F.col("slots")), F.lit(0)).cast("bigint").alias("slot_seconds"))
 
 
-def queue_wait_stats(spark: SparkSession, tables: str) -> DataFrame:
+def queue_wait_stats(spark: SparkSession, tables: str,
+                     jobs_path: str | None = None) -> DataFrame:
     """Wait between queueing and start per (site, queue): count, mean, max and 95th percentile.
 
     The percentile is exact (the smallest wait with at least 95% of waits at or below it).
     """
-    jobs = job_table(spark, tables).where(F.col("queued_time").isNotNull() & F.col("start_time").isNotNull())
+    jobs = job_table(spark, tables, jobs_path).where(F.col("queued_time").isNotNull() & F.col("start_time").isNotNull())
     waits = jobs.select("site", "queue", (F.col("start_time") - F.col("queued_time")).alias("wait"))
     return waits.groupBy("site", "queue").agg(
         F.count(F.lit(1)).alias("jobs"), F.avg("wait").cast("double").alias("avg_wait"),
@@ -115,9 +118,10 @@ def queue_wait_stats(spark: SparkSession, tables: str) -> DataFrame:
         F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY wait)").cast("bigint").alias("p95_wait"))
 
 
-def cpu_efficiency_by_user(spark: SparkSession, tables: str) -> DataFrame:
+def cpu_efficiency_by_user(spark: SparkSession, tables: str,
+                           jobs_path: str | None = None) -> DataFrame:
     """CPU time used against core time reserved, per (site, user)."""
-    jobs = job_table(spark, tables).where((F.col("walltime_secs") > 0) & (F.col("num_cores") > 0)
+    jobs = job_table(spark, tables, jobs_path).where((F.col("walltime_secs") > 0) & (F.col("num_cores") > 0)
                                           & F.col("cpu_time").isNotNull())
     agg = jobs.groupBy("site", "user").agg(
         F.count(F.lit(1)).alias("jobs"), F.sum("cpu_time").alias("cpu_secs"),
@@ -125,19 +129,21 @@ def cpu_efficiency_by_user(spark: SparkSession, tables: str) -> DataFrame:
     return agg.select("*", (F.col("cpu_secs") / F.col("core_secs")).cast("double").alias("efficiency"))
 
 
-def hourly_submission_profile(spark: SparkSession, tables: str) -> DataFrame:
+def hourly_submission_profile(spark: SparkSession, tables: str,
+                              jobs_path: str | None = None) -> DataFrame:
     """Submissions per (site, weekday, hour of day) in UTC, Monday = 1."""
-    jobs = job_table(spark, tables).where(F.col("queued_time").isNotNull())
+    jobs = job_table(spark, tables, jobs_path).where(F.col("queued_time").isNotNull())
     t = F.timestamp_seconds("queued_time")
     weekday = ((F.dayofweek(t) + 5) % 7 + 1).cast("int")
     return jobs.groupBy("site", weekday.alias("weekday"), F.hour(t).cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("jobs"), F.count_distinct("user").alias("users"))
 
 
-def core_hours_by_group_month(spark: SparkSession, tables: str) -> DataFrame:
+def core_hours_by_group_month(spark: SparkSession, tables: str,
+                              jobs_path: str | None = None) -> DataFrame:
     """Core hours and CPU hours per (site, group, year, month)."""
     ch = F.when(F.col("num_cores").isNotNull(), F.col("num_cores").cast("decimal(20,0)") * F.col("walltime_hrs"))
-    return job_table(spark, tables).groupBy("site", "group_name", "year", "month").agg(
+    return job_table(spark, tables, jobs_path).groupBy("site", "group_name", "year", "month").agg(
         F.count(F.lit(1)).alias("jobs"),
         F.coalesce(F.sum(ch), F.lit(0)).cast("decimal(38,3)").alias("core_hours"),
         F.sum("cpu_time_hrs").cast(HOURS).alias("cpu_hours"))
@@ -156,13 +162,14 @@ def walltime_request_accuracy(spark: SparkSession, tables: str) -> DataFrame:
         F.count_if(F.col("used") > F.col("requested")).alias("over_limit"))
 
 
-def concurrent_cores_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+def concurrent_cores_by_hour(spark: SparkSession, tables: str,
+                             jobs_path: str | None = None) -> DataFrame:
     """Cores in use per (site, clock hour), each job spread over the hours it ran.
 
     A job becomes one row per hour it overlaps (``sequence`` over its hours), so the work
     grows with the run time of jobs, never with pairs of jobs.
     """
-    jobs = job_table(spark, tables).where(
+    jobs = job_table(spark, tables, jobs_path).where(
         F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
         & F.col("num_cores").isNotNull() & (F.col("end_time") > F.col("start_time")))
     hours = jobs.select("site", "start_time", "end_time", "num_cores",
@@ -177,13 +184,14 @@ def concurrent_cores_by_hour(spark: SparkSession, tables: str) -> DataFrame:
                       (F.col("core_seconds") / 3600).cast("double").alias("avg_cores"))
 
 
-def user_submission_sessions(spark: SparkSession, tables: str, gap: int = 28800) -> DataFrame:
+def user_submission_sessions(spark: SparkSession, tables: str, gap: int = 28800,
+                             jobs_path: str | None = None) -> DataFrame:
     """Each user's submissions grouped into sessions split by idle gaps over ``gap`` seconds.
 
     Submissions are first reduced to distinct times with counts, so the window orders one
     row per (user, second) and a burst of identical submissions costs one row.
     """
-    jobs = job_table(spark, tables).where(F.col("user").isNotNull() & F.col("queued_time").isNotNull())
+    jobs = job_table(spark, tables, jobs_path).where(F.col("user").isNotNull() & F.col("queued_time").isNotNull())
     times = jobs.groupBy("site", "user", "queued_time").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("site", "user").orderBy("queued_time")
     starts = times.select("*", (F.col("queued_time") - F.lag("queued_time").over(w) > gap)

@@ -71,3 +71,14 @@ def test_accounting_text_reader_splits_on_first_three(spark, scratch):
         f.write("01/01/2026 00:00:01;E;1.srv;user=a jobname=x;y\n")
     row = read_accounting_log(spark, f"{scratch}/20260101", site="s").first()
     assert (row["col1"], row["col2"], row["col3"], row["log_file"]) == ("E", "1.srv", "user=a jobname=x;y", "20260101")
+
+
+def test_reports_from_written_job_table(spark, scratch):
+    from jobcost.plans import activity, reports
+    tables = data_dir("sf0.01")
+    write_jobs(logs.torque_jobs(spark, tables), f"{scratch}/jobs")
+    for fn in (reports.cost_by_user_month, reports.cost_cube_queue_family,
+               activity.queue_wait_stats, activity.concurrent_cores_by_hour):
+        a = fn(spark, tables)
+        b = fn(spark, tables, jobs_path=f"{scratch}/jobs")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, fn.__name__
