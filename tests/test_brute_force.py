@@ -184,3 +184,23 @@ def test_named_request_and_unit_memory_readings(spark):
     for r in jobs.select("site", "job_id", "num_cpus", "num_gpus", "mem_gb").collect():
         got[tuple(r)] += 1
     assert got == want
+
+
+def test_late_file_reload_equals_full_load_and_keeps_other_days(spark, scratch):
+    import os
+    from jobcost.operators.normalize import normalize_torque
+    tables = data_dir("sf0.01")
+    out = f"{scratch}/jobs"
+    got = workflows.late_file_partition_reload(spark, tables, out=out)
+    want = normalize_torque(workflows.first_deliveries(read_acct_log(spark, tables)))
+    assert got.count() == want.count()
+    assert got.drop("attrs").exceptAll(want.drop("attrs")).count() == 0
+    # An early day no late file touches keeps the files of the first load: every file in its
+    # folder predates every file of a rebuilt day.
+    days = sorted(os.listdir(f"{out}/year=2026/month=1"))
+    late = sorted(os.listdir(f"{out}/year=2026/month=3"))
+    first_mtime = max(os.path.getmtime(os.path.join(f"{out}/year=2026/month=1/{days[0]}", f))
+                      for f in os.listdir(f"{out}/year=2026/month=1/{days[0]}"))
+    rebuilt_mtime = max(os.path.getmtime(os.path.join(f"{out}/year=2026/month=3/{d}", f))
+                        for d in late for f in os.listdir(f"{out}/year=2026/month=3/{d}"))
+    assert first_mtime < rebuilt_mtime
