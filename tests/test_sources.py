@@ -82,3 +82,14 @@ def test_reports_from_written_job_table(spark, scratch):
         a = fn(spark, tables)
         b = fn(spark, tables, jobs_path=f"{scratch}/jobs")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, fn.__name__
+
+
+def test_report_over_written_table_prunes_columns(spark, scratch):
+    from jobcost.plans import activity
+    tables = data_dir("sf0.001")
+    write_jobs(logs.torque_jobs(spark, tables), f"{scratch}/jobs")
+    plan = activity.queue_wait_stats(spark, tables, jobs_path=f"{scratch}/jobs") \
+        ._jdf.queryExecution().executedPlan().toString()
+    schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "queued_time" in schema and "start_time" in schema
+    assert "attrs" not in schema and "job_name" not in schema
