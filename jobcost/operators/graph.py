@@ -1,37 +1,39 @@
-"""Connected components of a link table, by iterative minimum-label propagation."""
+"""Connected components of a link table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(spark: SparkSession, links: DataFrame, checkpoint_dir: str) -> DataFrame:
-    """Components of the undirected graph whose edges are ``links`` (site, src, dst).
+def connected_components(links: DataFrame) -> DataFrame:
+    """Components of the undirected graph whose edges are ``links`` (src, dst).
 
-    Returns (site, job_id, root): every node that appears in a link with the smallest node id
-    of its component. Each round gives every node the smallest label among itself and its
-    neighbours (a join and a partially aggregated ``min``); rounds repeat until no label
-    changes, so the result is exact whatever the component diameter. Labels are checkpointed
-    into ``checkpoint_dir`` (the cluster's shared folder) every round to cut lineage.
+    Returns (node, root): every node that appears in a link between two different nodes, with
+    the smallest node of its component. Nodes may be of any type that sorts and hashes,
+    structs included.
+
+    Alternates two steps until nothing changes. First each node's larger neighbours are linked
+    to the smallest of the node and its neighbours, then its smaller ones are. Trees halve in
+    height each time, so the number of rounds grows with the logarithm of the longest chain.
+    Links are checkpointed every round into the session's checkpoint folder; with
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` on, Spark removes old rounds.
     """
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
-    edges = (links.select("site", F.col("src").alias("a"), F.col("dst").alias("b"))
-             .unionByName(links.select("site", F.col("dst").alias("a"), F.col("src").alias("b")))
-             .distinct().checkpoint())
-    labels = (edges.groupBy("site", "a").agg(F.least(F.first("a"), F.min("b")).alias("label"))
-              .withColumnRenamed("a", "node").checkpoint())
-    while True:
-        spread = (edges.join(labels.withColumnRenamed("node", "b"), ["site", "b"])
-                  .groupBy("site", "a").agg(F.min("label").alias("nl"))
-                  .withColumnRenamed("a", "node"))
-        nxt = (labels.join(spread, ["site", "node"], "left")
-               .select("site", "node", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.col("nl") < F.col("label")).alias("_moved"))
-               .checkpoint())
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            break
-    return labels.select("site", F.col("node").alias("job_id"), F.col("label").alias("root"))
+    ends = links.where("src <> dst")
+    links = ends.select(F.greatest("src", "dst").alias("node"),
+                        F.least("src", "dst").alias("root")).distinct().checkpoint()
+    state = None
+    while state != (state := _fingerprint(links)):
+        both = links.union(links.select("root", "node"))
+        lowest = both.groupBy("node").agg(F.min("root").alias("low"))
+        links = (both.join(lowest, "node").where("root > node")
+                 .select(F.col("root").alias("node"), F.least("node", "low").alias("root")).distinct())
+        lowest = links.groupBy("node").agg(F.min("root").alias("low"))
+        links = (links.join(lowest, "node").where("root > low").select("root", "low")
+                 .union(lowest).toDF("node", "root").distinct().checkpoint())
+    return links.union(links.select("root", "root").distinct())
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Changes when the set of links does."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcost.operators import matching as M
+from jobcost.operators.graph import connected_components
 from jobcost.operators.helpers import first_per_key
 from jobcost.operators.normalize import normalize_torque
 from jobcost.operators.ratecard import typed_rate_card as _typed
@@ -18,7 +19,7 @@ from jobcost.plans.catalog import price_catalog
 from jobcost.plans.estimate import DEFAULT_REGION
 from jobcost.plans.slurm import AS_OF, slurm_jobs
 from jobcost.schemas import PARTITION_COLUMNS
-from jobcost.session import checkpoint_root, shared_dir
+from jobcost.session import shared_dir
 from jobcost.sources.estimates import read_estimates, write_estimates
 from jobcost.sources.logs import read_jobs, write_jobs
 from jobcost.sources.prices import read_price_catalog, write_price_catalog
@@ -177,20 +178,17 @@ def dependency_chain_usage(spark: SparkSession, tables: str) -> DataFrame:
     """Jobs linked by ``depend`` attributes grouped into workflows (connected components),
     with each workflow's size and node hours.
 
-    Components come from iterative minimum-label propagation over the link table, written
-    to the shared checkpoint folder every round so lineage stays short; rounds continue
-    until no label changes. Only jobs that take part in a link enter the iteration.
+    Only jobs that take part in a link enter the iteration.
     """
-    from jobcost.operators.graph import connected_components
-
     jobs = normalize_torque(read_acct_log(spark, tables))
-    nodes = jobs.select("site", "job_id").where(F.col("job_id").isNotNull()).distinct()
-    deps = jobs.where(F.col("attrs")["depend"].isNotNull()).select(
-        "site", F.col("job_id").alias("src"),
-        F.explode(F.slice(F.split(F.col("attrs")["depend"], ":"), 2, 1 << 20)).alias("dst"))
-    links = deps.join(nodes.withColumnRenamed("job_id", "dst"), ["site", "dst"], "left_semi") \
-        .where(F.col("src").isNotNull() & (F.col("src") != F.col("dst"))).distinct()
-    comp = connected_components(spark, links, checkpoint_root(spark))
+    nodes = jobs.select(F.struct("site", "job_id").alias("dst")).where("dst.job_id is not null").distinct()
+    named = (jobs.where(F.col("attrs")["depend"].isNotNull() & F.col("job_id").isNotNull())
+             .select("site", "job_id", F.posexplode(F.split(F.col("attrs")["depend"], ":")))
+             .where("pos > 0"))   # the first part names the kind of dependency
+    links = (named.select(F.struct("site", "job_id").alias("src"),
+                          F.struct("site", F.col("col").alias("job_id")).alias("dst"))
+             .join(nodes, "dst", "left_semi"))
+    comp = connected_components(links).select("node.*", F.col("root.job_id").alias("root"))
     per_job = jobs.join(comp, ["site", "job_id"])
     nh = F.when(F.col("node_ct").isNotNull(), F.col("node_ct").cast("decimal(10,0)") * F.col("walltime_hrs"))
     return per_job.groupBy("site", F.col("root").alias("root_job_id")).agg(

@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job of the package relies on: UTC times (log times carry no zone), adaptive
-# execution for runtime re-planning, skew splitting and partition coalescing.
+# execution for runtime re-planning, skew splitting and partition coalescing, and removal of
+# checkpoints that nothing refers to any more.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
