@@ -30,6 +30,7 @@ from jobcost.sources.tables import read_table
 
 #: Splits text into the pieces that are encoded separately.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+ROWS_AT_ONCE = 200
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -136,6 +137,13 @@ class BytePairEncoding:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+@lru_cache(1)
+def shared_encoder(vocabulary: bytes) -> tuple[BytePairEncoding, WordCache]:
+    """Codec for a rank file and its word cache; tasks in the same process share them."""
+    bpe = BytePairEncoding.from_text(vocabulary)
+    return bpe, WordCache(lambda words: list(map(bpe.encode, words)))
+
+
 def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Token ids of every text and the bytes they decode to: (doc_id, ids, decoded).
 
@@ -144,10 +152,9 @@ def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = BytePairEncoding.from_text(shared.value)
-        cache = WordCache(bpe.encode)
-        for batch in batches:
-            ids = [cache.ids(t or "") for t in batch.column(1).to_pylist()]
+        bpe, cache = shared_encoder(shared.value)
+        for batch in (b[i:i + ROWS_AT_ONCE] for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
+            ids = cache.ids(batch.column(1).to_pylist())
             decoded = [bpe.decode(np.frombuffer(i, "<u4").tolist()) for i in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],

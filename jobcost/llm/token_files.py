@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobcost.llm.storage import create_file, open_file, stored
-from jobcost.llm.word_cache import split_words
+from jobcost.llm.word_cache import WordCache
 from jobcost.session import shared_dir
 from jobcost.sources.tables import read_table
 
@@ -36,38 +38,29 @@ END_ID = 0
 DICTIONARY_BYTES = 64 << 10
 #: Short texts that the dictionary is trained on. They affect only how small the files get.
 SAMPLE_ROWS = 1000
-CACHED_WORDS = 1 << 19
 FOOTER_BYTES = 8 + 32
 ROWS_AT_ONCE = 200
 
 
-class TextEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct word once.
+@lru_cache(1)
+def text_encoder(tokenizer: str) -> WordCache:
+    """Encoder for a tokenizer in its JSON form; tasks in the same process share it."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark runs a task on every core already
+    library = Tokenizer.from_str(tokenizer)
+    library.encode_special_tokens = True
 
-    Ids are little-endian unsigned 32-bit integers, with the end id behind each text's.
-    """
-
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+    def encode(words: Sequence[str]) -> list[bytes]:
+        found = library.encode_batch_fast(words, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (f.ids for f in found)]
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        words = [split_words(t or "") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list({w for ws in words for w in ws if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        end = END_ID.to_bytes(4, "little")
-        return [b"".join(map(self.known.__getitem__, ws)) + end for ws in words]
+    return WordCache(encode)
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A compression dictionary from the ids of up to ``SAMPLE_ROWS`` sampled texts."""
     texts = [r.text for r in docs.select("text").where("length(text) < 10000")
              .sample(0.05, 7).limit(SAMPLE_ROWS).collect()]
-    samples = TextEncoder(tokenizer)(texts)
+    samples = text_encoder(tokenizer).ids(texts)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=3).as_bytes()
     except zstandard.ZstdError:   # too few samples to train on: they serve as they are
@@ -85,19 +78,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame
         file.write(data)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(tokenizer)
+        encode, end = text_encoder(tokenizer).ids, END_ID.to_bytes(4, "little")
         pack = zstandard.ZstdCompressor(3, dict_data=zstandard.ZstdCompressionDict(data)).compress
         number, path = TaskContext.get().partitionId(), f"{folder}/{uuid.uuid4().hex}.tokens"
-        ids, sizes = [], []
+        ids, id_type, sizes = [], pa.null(), []
         with create_file(path) as file:
             for batch in batches:
-                ids.append(batch.column(0))
+                ids += batch.column(0).to_pylist()
+                id_type = batch.schema.types[0]
                 for i in range(0, len(batch), ROWS_AT_ONCE):
                     for tokens in encode(batch.column(1)[i:i + ROWS_AT_ONCE].to_pylist()):
-                        sizes.append((file.write(pack(tokens)), len(tokens) // 4))
+                        sizes.append((file.write(pack(tokens + end)), len(tokens) // 4 + 1))
             n_bytes, n_tokens = np.array(sizes, np.int64).reshape(-1, 2).T
             index = pa.table({
-                "doc_id": pa.chunked_array(ids, ids[0].type if ids else pa.null()),
+                "doc_id": pa.array(ids, id_type),
                 "offset": np.cumsum(n_bytes) - n_bytes, "n_bytes": n_bytes, "n_tokens": n_tokens})
             at = file.tell()
             with ipc.new_stream(file, index.schema) as stream:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 #: A space that does not start a new piece, or a NUL, which marks the cuts between words here.
 UNCUT = re.compile(r"\s |\0")
@@ -19,22 +19,30 @@ def split_words(text: str) -> list[str]:
     return [text] if UNCUT.search(text) else text.replace(" ", "\0 ").split("\0")
 
 
-class WordCache(dict[str, bytes]):
-    """Encodes texts by their space-separated words, each distinct word once.
+class WordCache:
+    """Encodes texts by their space-separated words, and remembers the words' ids.
 
-    Ids are kept as little-endian unsigned 32-bit integers, so those of a text are its words'
-    bytes joined. The cache is emptied when it is full.
+    Ids are little-endian unsigned 32-bit integers, so those of a text are its words' bytes
+    joined. Once ``size`` words are known they become the older ones, of which only those that
+    occur again are kept, so frequent words stay. Tasks that run in the same Python process can
+    share a cache.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], size: int = 1 << 19):
-        super().__init__()
+    def __init__(self, encode: Callable[[Sequence[str]], Sequence[bytes]], size: int = 1 << 18):
         self.encode, self.size = encode, size
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.size:
-            self.clear()
-        ids = self[word] = self.encode(word)
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, split_words(text)))
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def ids(self, texts: Sequence[str | None]) -> list[bytes]:
+        words = [split_words(t or "") for t in texts]
+        if len(self.known) > self.size:
+            self.known, self.older = {}, self.known
+        unknown = [w for w in set().union(*words) if w not in self.known]
+        new = []
+        for word in unknown:
+            if (ids := self.older.get(word)) is None:
+                new.append(word)
+            else:
+                self.known[word] = ids
+        self.known.update(zip(new, self.encode(new)))
+        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
