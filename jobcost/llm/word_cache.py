@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import chain, islice
 
 #: A space that does not start a new piece, or a NUL, which marks the cuts between words here.
 UNCUT = re.compile(r"\s |\0")
@@ -28,21 +29,24 @@ class WordCache:
     share a cache.
     """
 
-    def __init__(self, encode: Callable[[Sequence[str]], Sequence[bytes]], size: int = 1 << 18):
+    def __init__(self, encode: Callable[[Sequence[str]], Sequence[bytes]], size: int = 1 << 19):
         self.encode, self.size = encode, size
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def ids(self, texts: Sequence[str | None]) -> list[bytes]:
-        words = [split_words(t or "") for t in texts]
+        split = [split_words(t or "") for t in texts]
         if len(self.known) > self.size:
             self.known, self.older = {}, self.known
-        unknown = [w for w in set().union(*words) if w not in self.known]
-        new = []
-        for word in unknown:
-            if (ids := self.older.get(word)) is None:
-                new.append(word)
-            else:
-                self.known[word] = ids
-        self.known.update(zip(new, self.encode(new)))
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+        words = list(chain.from_iterable(split))
+        found = list(map(self.known.get, words))
+        if None in found:
+            at = [i for i, ids in enumerate(found) if ids is None]
+            unknown = dict.fromkeys(map(words.__getitem__, at))
+            self.known.update((w, self.older[w]) for w in unknown if w in self.older)
+            new = [w for w in unknown if w not in self.older]
+            self.known.update(zip(new, self.encode(new)))
+            for i in at:
+                found[i] = self.known[words[i]]
+        rest = iter(found)
+        return [b"".join(islice(rest, len(ws))) for ws in split]
