@@ -3,8 +3,8 @@
 Every page is read as a row of tokens: the paths of its container elements, and its text blocks
 outside of articles. On each host, tokens with the same occurrence vector, which says how often
 a token occurs on each page, form an equivalence class. A class is valid if it covers at least
-half of the host's pages and its elements lie inside elements of valid classes; nested this way,
-the classes are the host's template. What is left between the template's tokens are its slots,
+half of the host's pages and holds an element, so text alone never makes one. Nested by what lies
+inside of what, the valid classes are the host's template. What is left between the template's tokens are its slots,
 and the main text is what fills them, less those whose elements are known to hold something else
 (menus, adverts, forms, comments and the like). If a page has an article element, only slots
 inside it count, and text there is never taken for template, so copies of an article keep it.
@@ -112,20 +112,19 @@ def holds_other(block: Block) -> bool:
 def page_tokens(html: str | None) -> Counter:
     """Occurrences of the page's tokens: container paths, and blocks that are not in articles."""
     blocks, tokens = read_blocks(html)
-    tokens[""] = 1
+    tokens[""] = 1   # the page as a whole
     tokens.update(f"{'/'.join(b.path)}>{b.text}" for b in blocks if not in_article(b) and not holds_other(b))
     return tokens
 
 
 def nest_classes(classes: Iterable[Iterable[str]]) -> set[str]:
-    """Tokens of the classes that nest into one template, from the page as a whole inwards."""
-    template, rest = {""}, [list(c) for c in classes]
-    while True:
-        valid = [c for c in rest if all(_parent(t) in template or _parent(t) in c for t in c)]
-        if not valid:
-            return template
-        template.update(t for c in valid for t in c)
-        rest = [c for c in rest if c not in valid]
+    """Tokens of the valid classes that nest into one template, from the page inwards."""
+    template = {""}
+    valid = (c for c in map(list, classes) if any(">" not in token for token in c))
+    for token in sorted((t for c in valid for t in c), key=len):   # what is outside is shorter
+        if _parent(token) in template:
+            template.add(token)
+    return template
 
 
 def _parent(token: str) -> str:

@@ -113,14 +113,14 @@ def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_documents(rated: DataFrame, max_rated: int = MAX_RATED) -> OrdinalModel:
-    """Fits the model to ``rated`` (doc_id, text, grade), or a sample of ``max_rated`` rows."""
+    """Fits the model to ``rated`` (doc_id, text, grade), or a sample of about ``max_rated`` rows."""
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"grade": batch["grade"], "found": [features(t) for t in batch["text"]]})
 
-    share = min(1.0, 1.1 * max_rated / max(1, rated.count()))
+    share = min(1.0, max_rated / max(1, rated.count()))
     drawn = (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
-    rows = (rated.where(drawn).select("text", "grade").limit(max_rated)
+    rows = (rated.where(drawn).select("text", "grade")
             .mapInPandas(extract, "grade int, found array<int>").toPandas())
     return fit(list(rows["found"]), rows["grade"].to_numpy(np.int64))
 
