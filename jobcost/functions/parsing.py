@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobcost.operators.helpers import evaluate_once
+from jobcost.operators.helpers import evaluated_once
 
 # Record time format of Torque/PBS accounting lines, e.g. ``03/01/2026 10:15:30``.
 LOG_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
@@ -25,7 +25,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 CLOCK_PATTERN = r"^([0-9]+-)?[0-9]+(\.[0-9]+)?(:[0-9]+(\.[0-9]+)?)*$"
 # The same without days or fractions, parsed with integer arithmetic. At most 18 digits per
 # field keeps the weighted sum within a bigint.
-INT_CLOCK_PATTERN = r"^[0-9]{1,15}(:[0-9]{1,15})*$"
+INT_CLOCK_PATTERN = r"^[0-9]{1,14}(:[0-9]{1,14})*$"
 # Slurm's elapsed time, strictly ``[D-]HH:MM:SS``.
 SLURM_ELAPSED_PATTERN = r"^([0-9]+-)?[0-9]+:[0-9]{2}:[0-9]{2}$"
 
@@ -78,7 +78,7 @@ def attribute_key(token: Column) -> Column:
 
 def attribute_value(token: Column) -> Column:
     """Value of a token: text after the first '=' up to the next '=' or the end."""
-    return F.substring_index(F.substring(token, F.instr(token, "=") + 1, F.lit(1 << 30)), "=", 1)
+    return F.substring_index(F.substr(token, F.instr(token, "=") + 1), "=", 1)
 
 
 # A ``key=value`` token: starts the text or follows a space; the key runs to the first '=',
@@ -93,7 +93,7 @@ def with_attribute_map(df: DataFrame, detail: str = "detail", name: str = "attrs
     keeps its later value; NULL or empty detail gives an empty map. Keys and values are pulled
     out with two native regular-expression passes, and keys are normalised on the joined key
     list (keys hold no spaces), so records without a repeated key (nearly all) need no
-    per-token lambda. The parsed record is emitted through ``evaluate_once``.
+    per-token lambda. The parsed record is emitted through ``evaluated_once``.
     """
     text = F.coalesce(F.col(detail), F.lit(""))
     raw_keys = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 1)
@@ -106,7 +106,7 @@ def with_attribute_map(df: DataFrame, detail: str = "detail", name: str = "attrs
     values = F.transform("_uk", lambda k: F.element_at("_rv", F.array_position("_rk", k).cast("int")))
     attrs = F.when(F.size("_uk") == F.size("_rk"), F.map_from_arrays("_rk", "_rv")) \
         .otherwise(F.map_from_arrays("_uk", values))
-    return evaluate_once(uniq.select(*df.columns, attrs.alias(name)))
+    return uniq.select(*df.columns, evaluated_once(attrs).alias(name))
 
 
 def raw_token_value(detail: Column | str, key: str) -> Column:
@@ -134,7 +134,7 @@ def node_request(request: Column | str) -> dict[str, Column]:
     req_nodes = parse_int(F.get(segs, 0), "int")
     seg2 = F.get(segs, 1)
     cpus = F.when(seg2.isNotNull() & (F.instr(seg2, "=") > 0),
-                  parse_int(F.substring(seg2, F.instr(seg2, "=") + 1, F.lit(1 << 30)), "int")) \
+                  parse_int(F.substr(seg2, F.instr(seg2, "=") + 1), "int")) \
         .otherwise(F.try_multiply(F.lit(4), req_nodes))
     seg3 = F.get(segs, 2)
     return {
@@ -156,7 +156,7 @@ def named_node_request(request: Column | str) -> dict[str, Column]:
 
     def largest(prefix: str) -> Column:
         vals = F.transform(F.filter(segs, lambda s: s.startswith(prefix)),
-                           lambda s: parse_int(F.substring(s, len(prefix) + 1, 1 << 30), "int"))
+                           lambda s: parse_int(F.substr(s, F.lit(len(prefix) + 1)), "int"))
         return F.array_max(vals)
 
     has_ppn = F.exists(segs, lambda s: s.startswith("ppn="))
@@ -186,13 +186,20 @@ def clock_seconds(text: Column | str) -> Column:
     has_days = F.instr(t, "-") > 0
     days = F.when(has_days, F.substring_index(t, "-", 1).try_cast("decimal(15,0)")) \
         .otherwise(F.lit(0).cast("decimal(15,0)"))
-    clock = F.when(has_days, F.substring(t, F.instr(t, "-") + 1, F.lit(1 << 30))).otherwise(t)
+    clock = F.when(has_days, F.substr(t, F.instr(t, "-") + 1)).otherwise(t)
     fields = F.reverse(F.split(clock, ":"))
 
-    def field(i: int) -> Column:
-        return F.coalesce(F.get(fields, i).try_cast("decimal(24,9)"), F.lit(0).cast("decimal(24,9)"))
+    # Whole parts and fractions are summed apart, so neither long numbers nor long fractions
+    # are rounded; digits beyond the 18th of a fraction cannot change the whole seconds.
+    def whole(i: int) -> Column:
+        return F.coalesce(F.substring_index(F.get(fields, i), ".", 1).try_cast("decimal(20,0)"), F.lit(0))
 
-    total = days * 86400 + field(0) + field(1) * 60 + field(2) * 3600
+    def fraction(i: int) -> Column:
+        digits = F.regexp_extract(F.get(fields, i), r"\.([0-9]{1,18})", 1)
+        return F.coalesce(F.concat(F.lit("0."), digits).try_cast("decimal(19,18)"), F.lit(0))
+
+    part = fraction(0) + fraction(1) * 60 + fraction(2) * 3600
+    total = days * 86400 + whole(0) + whole(1) * 60 + whole(2) * 3600 + F.floor(part)
     return (F.when(t.isNull() | (t == ""), F.lit(0).cast("bigint"))
             .when(t.rlike(INT_CLOCK_PATTERN), int_total)
             .when(t.rlike(CLOCK_PATTERN), total.try_cast("bigint")))
@@ -205,8 +212,8 @@ def slurm_elapsed_seconds(text: Column | str) -> Column:
 
 
 def hours_3(seconds: Column | str) -> Column:
-    """Seconds to hours, rounded half-up to 3 places, as ``decimal(12,3)``."""
-    return F.round(col_(seconds).cast("decimal(20,0)") / F.lit(3600), 3).cast("decimal(12,3)")
+    """Seconds to hours, rounded half-up to 3 places, as ``decimal(12,3)``; NULL if too many."""
+    return F.round(col_(seconds).cast("decimal(20,0)") / F.lit(3600), 3).try_cast("decimal(12,3)")
 
 
 def memory_gb_as_kb(text: Column | str) -> Column:
@@ -239,6 +246,6 @@ def memory_gb_by_unit(text: Column | str) -> Column:
     unit = F.lower(F.regexp_extract(t, r"^([0-9]+(\.[0-9]+)?)([A-Za-z]+)$", 3))
     factor = F.create_map(*[x for k, v in MEMORY_UNIT_GB.items()
                             for x in (F.lit(k), F.lit(v).cast("decimal(13,9)"))])[unit]
-    size = m.try_cast("decimal(20,6)") * factor
+    size = m.try_cast("decimal(30,10)") * factor
     return (F.when(t.isNull() | (t == ""), F.lit(1).cast("bigint"))
             .when((m != "") & factor.isNotNull(), F.ceil(size).cast("bigint")))

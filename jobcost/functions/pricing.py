@@ -24,7 +24,7 @@ def is_standard_instance(instancetype: Column | str) -> Column:
     """
     name = F.lower(col_(instancetype))
     family = F.substring_index(name, ".", 1)
-    size = F.substring(name, F.instr(name, ".") + 1, F.lit(1 << 30))
+    size = F.substr(name, F.instr(name, ".") + 1)
     return ((F.instr(name, ".") > 0)
             & ~family.endswith("a") & ~family.endswith("n") & ~size.endswith("metal")
             & F.substring(name, 1, 1).isin(*STANDARD_FAMILY_LETTERS))

@@ -60,6 +60,12 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` passed through a one-element generator, so that each use of the new column
+    reads it instead of computing it again. Other columns pass beside it and can be pruned."""
+    return F.explode(F.array(value))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spreads rows over the session's default parallelism when the scan yields fewer
     partitions (a small table stored in a few row groups), so CPU-heavy parsing uses every

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobcost.operators.helpers import evaluate_once
+from jobcost.operators.helpers import evaluated_once
 
 OFFER_FIELDS = ["price", "instancetype", "discount", "gpu", "memory", "ondemandprice",
                 "spotprice", "vcpu"]
@@ -100,7 +100,7 @@ def choose_offers(jobs: DataFrame, offers: DataFrame, use_array: bool | None = N
     if constant is not None:
         fit = fitting_offers(constant, *shape)
         # The fitting list is computed once per job, then read twice.
-        return evaluate_once(jobs.select("*", fit.alias("_fit"))).select(
+        return jobs.select("*", evaluated_once(fit).alias("_fit")).select(
             *jobs.columns, F.get("_fit", 0).alias("best"),
             F.coalesce(F.size("_fit"), F.lit(0)).alias("n_fit"))
     return _choose_by_shape(jobs, offers)

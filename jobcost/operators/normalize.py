@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobcost.functions import parsing as P
-from jobcost.operators.helpers import evaluate_once
 from jobcost.operators.records import NODES_TOKEN, finished_records
 from jobcost.schemas import JOB_COLUMNS, JOB_COLUMN_NAMES
 
@@ -75,9 +74,8 @@ def normalize_torque(raw: DataFrame, keep: tuple[str, ...] = (), node_reader=P.n
     parsed = P.with_attribute_map(rec).select(
         "*", P.raw_token_value("detail", NODES_TOKEN).alias("node_request"))
     # The typed columns are computed in one code-generated projection; the higher-order
-    # attribute filter, which Spark evaluates without code generation, runs after the
-    # generator boundary so it does not pull the whole projection out of generated code.
-    typed = evaluate_once(parsed.select(*_job_projection(node_reader, memory_reader), *keep))
+    # attribute filter, which Spark evaluates without code generation, follows in another.
+    typed = parsed.select(*_job_projection(node_reader, memory_reader), *keep)
     return _keep_other_attributes(typed)
 
 

@@ -133,9 +133,10 @@ def hourly_submission_profile(spark: SparkSession, tables: str,
                               jobs_path: str | None = None) -> DataFrame:
     """Submissions per (site, weekday, hour of day) in UTC, Monday = 1."""
     jobs = job_table(spark, tables, jobs_path).where(F.col("queued_time").isNotNull())
-    t = F.timestamp_seconds("queued_time")
-    weekday = ((F.dayofweek(t) + 5) % 7 + 1).cast("int")
-    return jobs.groupBy("site", weekday.alias("weekday"), F.hour(t).cast("int").alias("hour")).agg(
+    # Whole-number arithmetic takes any epoch second; 1970-01-01 was a Thursday.
+    weekday = (F.pmod(F.floor(F.col("queued_time") / 86400) + 3, F.lit(7)) + 1).cast("int")
+    hour = F.floor(F.pmod("queued_time", F.lit(86400)) / 3600).cast("int")
+    return jobs.groupBy("site", weekday.alias("weekday"), hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("jobs"), F.count_distinct("user").alias("users"))
 
 

@@ -3,10 +3,8 @@
 * ``estimate_new_jobs`` prices job rows as they are written (stateless, file sink).
 * ``user_spend`` keeps running totals per (site, user) as Spark streaming state.
 * ``hourly_cost_windows`` sums cost into hourly end-time windows; rows landing over 48
-  hours after their window are dropped, and a window's state is removed once landing time
-  passes that limit.
-* ``dedupe_records`` drops copies of a line that land within 3 days of its last emitted
-  copy; a line's state is removed once landing time is 3 days past it.
+  hours after their window are dropped.
+* ``dedupe_records`` drops copies of a line that land within 3 days of its last emitted copy.
 
 Sinks with exactly-once guarantees: the parquet file sink, or ``foreachBatch`` writing one
 folder per batch id (a replayed batch overwrites its own folder).
@@ -16,11 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from jobcost.operators import matching as M
 from jobcost.operators.helpers import first_per_key
@@ -81,104 +78,79 @@ def user_spend(spark: SparkSession, table: str, catalog: DataFrame, region: str,
     return _trigger(w, available_now).start()
 
 
-WINDOW_STATE = "jobs long, cents long"
-WINDOW_OUT = "site string, window_start timestamp, jobs long, cents long"
-
-
-def _window_totals(key, frames, state):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    jobs, cents = state.get if state.exists else (0, 0)
-    close = None
-    for pdf in frames:
-        jobs += len(pdf)
-        cents += int(pdf["cents"].sum())
-        close = pdf["close_ms"].iloc[0]
-    state.update((jobs, cents))
-    state.setTimeoutTimestamp(int(close))
-    yield pd.DataFrame({"site": [key[0]], "window_start": [key[1]], "jobs": [jobs], "cents": [cents]})
-
-
 def hourly_cost_windows(spark: SparkSession, landing: str, catalog: DataFrame, region: str,
                         out: str, checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Estimated cost in hourly windows of job end time per site, as landed files stream in.
 
-    A row counts only if it lands at most 48 hours after its window ends. The landing-time
-    watermark times out a window's state once landing passes that limit, so state holds only
-    windows that can still change. Cents are summed as integers in the state.
+    A row counts only if it lands at most 48 hours after its window ends. That depends on the
+    row alone, so no state is kept: each batch writes its own sums to ``out/batch=<id>``, and
+    ``window_totals`` adds them up.
     """
-    raw = landed_stream(spark, landing, max_files_per_trigger)
-    jobs = normalize_torque(raw, keep=("landed_at",))
-    priced = M.estimate_costs(jobs, catalog, region)
-    ws = F.timestamp_seconds(F.floor(F.col("end_time") / 3600) * 3600)
-    rows = (priced.where(F.col("end_time").isNotNull() & F.col("job_cost").isNotNull())
-            .select("site", ws.alias("window_start"), "landed_at",
-                    (F.col("job_cost") * 100).cast("bigint").alias("cents"))
-            # A window [h, h + 1h) accepts rows landing up to 48 hours after it ends.
-            .withColumn("close_at", F.col("window_start") + F.expr("INTERVAL 49 HOURS"))
-            .where(F.col("landed_at") <= F.col("close_at"))
-            .withColumn("close_ms", (F.unix_micros("close_at") / 1000).cast("bigint"))
-            .withWatermark("landed_at", "0 seconds"))
-    totals = rows.groupBy("site", "window_start").applyInPandasWithState(
-        _window_totals, WINDOW_OUT, WINDOW_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    w = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_per_batch_sink(out)))
+    def sums(batch: DataFrame, batch_id: int) -> None:
+        priced = M.estimate_costs(normalize_torque(batch, keep=("landed_at",)), catalog, region)
+        start = F.floor(F.col("end_time") / 3600) * 3600
+        closes = (start + 49 * 3600) * 1_000_000
+        write(priced.where(F.col("job_cost").isNotNull() & (F.unix_micros("landed_at") <= closes))
+              .groupBy("site", F.timestamp_seconds(start).alias("window_start"))
+              .agg(F.count("*").alias("jobs"), F.sum("job_cost").cast("decimal(28,2)").alias("cost")),
+              batch_id)
+
+    write = _per_batch_sink(out)
+    w = (landed_stream(spark, landing, max_files_per_trigger).writeStream
+         .option("checkpointLocation", checkpoint).foreachBatch(sums))
     return _trigger(w, available_now).start()
 
 
-DEDUPE_STATE = "last_ms long"
-
-
-def _dedupe(key, frames, state):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    window_ms = int(DEDUPE_WINDOW.total_seconds() * 1000)
-    pdfs = list(frames)
-    if not state.exists and len(pdfs) == 1 and len(pdfs[0]) == 1:
-        # A line seen for the first time, once: emit it as is (the common case).
-        pdf = pdfs[0]
-        last = int(pdf["landed_ms"].iloc[0])
-        state.update((last,))
-        state.setTimeoutTimestamp(last + window_ms)
-        yield pdf.drop(columns=["landed_ms", "_line"])
-        return
-    last = state.get[0] if state.exists else None
-    pdf = pd.concat(pdfs, ignore_index=True).sort_values(["landed_ms", "log_file"], na_position="first")
-    keep = []
-    for pos, ms in enumerate(pdf["landed_ms"].tolist()):
-        if last is None or ms > last + window_ms:
-            keep.append(pos)
-            last = int(ms)
-    state.update((last,))
-    state.setTimeoutTimestamp(last + window_ms)
-    if keep:
-        yield pdf.iloc[keep].drop(columns=["landed_ms", "_line"])
+def window_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Totals per (site, window_start) over all batches of the hourly window stream."""
+    return spark.read.parquet(out).groupBy("site", "window_start").agg(
+        F.sum("jobs").alias("jobs"), F.sum("cost").cast("decimal(28,2)").alias("cost"))
+
+
+def emitted_times(times: Column, last: Column) -> Column:
+    """Those of the ascending ``times`` that lie over 3 days after the one emitted before;
+    ``last`` is the latest of earlier batches, or NULL."""
+    none = F.array().cast("array<timestamp>")
+    return F.aggregate(
+        times, F.struct(last.alias("last"), none.alias("kept")),
+        lambda done, t: F.when(
+            done["last"].isNull() | (t > done["last"] + DEDUPE_WINDOW),
+            F.struct(t.alias("last"), F.concat(done["kept"], F.array(t)).alias("kept"))).otherwise(done),
+        lambda done: done["kept"])
 
 
 def dedupe_records(spark: SparkSession, landing: str, out: str, checkpoint: str,
                    available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emits accounting rows as they land, dropping copies of a line (equal site and four
     fields) that land within 3 days of the line's last emitted copy; equal landing times are
-    one emission. Output goes to the Parquet table at ``out``."""
-    raw = landed_stream(spark, landing, max_files_per_trigger)
-    line = F.md5(F.to_json(F.struct(F.col("site"), "col0", "col1", "col2", "col3")))
-    keyed = (raw.select("*", line.alias("_line"),
-                        (F.unix_micros("landed_at") / 1000).cast("bigint").alias("landed_ms"))
-             .withWatermark("landed_at", "0 seconds"))
-    out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ACCT_LOG_SCHEMA)
-    emitted = keyed.groupBy("_line").applyInPandasWithState(
-        _dedupe, out_schema, DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    w = (emitted.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(w, available_now).start()
-
-
-def window_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Final per (site, window_start) totals from the hourly window stream's output."""
-    t = latest_totals(spark, out, ["site", "window_start"], ["jobs", "cents"])
-    return t.select("site", "window_start", "jobs",
-                    (F.col("cents").cast("decimal(28,0)") / 100).cast("decimal(28,2)").alias("cost"))
+    one emission.
 
+    Each batch writes to ``out/batch=<id>``. What earlier batches wrote is all the state there
+    is, and only rows from 3 days before the batch's first landing on are read from it. A copy
+    that arrives after one with a later landing time counts as a copy of that one.
+    """
+    fields = ("site", "col0", "col1", "col2", "col3")
+    line = F.md5(F.to_json(F.struct(*fields)))
+    schema = StructType([*ACCT_LOG_SCHEMA.fields, StructField("batch", LongType())])
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        keyed = batch.withColumn("line", line)
+        times = keyed.groupBy("line").agg(F.array_sort(F.collect_set("landed_at")).alias("times"))
+        first = batch.agg(F.min("landed_at")).first()[0]
+        if path_exists(session, out) and first is not None:
+            before = session.read.schema(schema).parquet(out).where(
+                (F.col("batch") < batch_id) & (F.col("landed_at") >= F.lit(first - DEDUPE_WINDOW)))
+            known = before.groupBy(line.alias("line")).agg(F.max("landed_at").alias("last"))
+            times = times.join(known, "line", "left")
+        else:
+            times = times.withColumn("last", F.lit(None).cast("timestamp"))
+        kept = times.select("line", F.explode(emitted_times(F.col("times"), F.col("last"))).alias("landed_at"))
+        rows = keyed.join(kept, ["line", "landed_at"])
+        write(first_per_key(rows, ["line", "landed_at"], [F.col("log_file")]).select(*batch.columns), batch_id)
+
+    write = _per_batch_sink(out)
+    w = (landed_stream(spark, landing, max_files_per_trigger).writeStream
+         .option("checkpointLocation", checkpoint).foreachBatch(emit))
+    return _trigger(w, available_now).start()

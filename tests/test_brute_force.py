@@ -204,3 +204,15 @@ def test_late_file_reload_equals_full_load_and_keeps_other_days(spark, scratch):
     rebuilt_mtime = max(os.path.getmtime(os.path.join(f"{out}/year=2026/month=3/{d}", f))
                         for d in late for f in os.listdir(f"{out}/year=2026/month=3/{d}"))
     assert first_mtime < rebuilt_mtime
+
+
+def test_a_long_chain_is_one_component_after_few_rounds(spark):
+    from jobcost.operators import graph
+    rounds = []
+    count, graph._fingerprint = graph._fingerprint, lambda links: rounds.append(1) or count(links)
+    try:
+        links = spark.range(1000).selectExpr("(id * 7919) % 100003 src", "((id + 1) * 7919) % 100003 dst")
+        rows = graph.connected_components(links).collect()
+    finally:
+        graph._fingerprint = count
+    assert len(rows) == 1001 and {r.root for r in rows} == {0} and len(rounds) <= 14

@@ -104,3 +104,16 @@ def test_log_time_is_strict(spark):
     rows = spark.createDataFrame([("03/01/2026 10:15:30",), ("2026-03-01 10:15:30",), ("",), ("3/1/2026 1:00:00",)],
                                  "t string").select(P.parse_log_time("t")).collect()
     assert rows[0][0] is not None and all(r[0] is None for r in rows[1:])
+
+
+@pytest.mark.parametrize("text,seconds", [
+    ("59.9999999999", 59), ("1234567890123456:00:00", 1234567890123456 * 3600), ("99999999999999", 99999999999999)])
+def test_long_durations_are_exact_and_never_fail(spark, text, seconds):
+    row = spark.createDataFrame([(text,)], "t string").select(
+        P.clock_seconds("t").alias("s"), P.hours_3(P.clock_seconds("t")).alias("h")).first()
+    assert row.s == seconds and (row.h is None) == (seconds > 10 ** 12)
+
+
+@pytest.mark.parametrize("text,gb", [("1.0000001tb", 1001), ("100000000000000b", 100000)])
+def test_memory_units_are_exact(spark, text, gb):
+    assert spark.createDataFrame([(text,)], "t string").select(P.memory_gb_by_unit("t")).first()[0] == gb

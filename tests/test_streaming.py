@@ -62,12 +62,22 @@ def test_hourly_windows_drop_late_rows(spark, scratch):
     window_end = dt.datetime(2026, 1, 1, 11, 0)
     on_time = [_line("a", "f1", window_end + dt.timedelta(hours=47), 1, detail)]
     late = [_line("a", "f2", window_end + dt.timedelta(hours=49), 2, detail)]
+    same_time = [_line("a", "f3", window_end + dt.timedelta(hours=47), 3, detail)]
+    earlier = [_line("a", "f4", window_end + dt.timedelta(hours=1), 4, detail)]
     cat = spark.createDataFrame([(50, 0, "c5.large", 8, Decimal("1"), Decimal("1"), 4)],
                                 "discount bigint, gpu bigint, instancetype string, memory bigint, "
                                 "ondemandprice decimal(12,5), spotprice decimal(12,5), vcpu bigint")
-    for b in (on_time, late):
+    for b in (on_time, late, same_time, earlier):
         _land(spark, landing, b)
         J.hourly_cost_windows(spark, landing, cat, "r", out, ck).awaitTermination()
     rows = J.window_totals(spark, out).collect()
-    assert [(r["jobs"], str(r["cost"])) for r in rows] == [(1, "1.00")]
+    assert [(r["jobs"], str(r["cost"])) for r in rows] == [(3, "3.00")]
     assert rows[0]["window_start"] == dt.datetime(2026, 1, 1, 10, 0)
+
+
+def test_dedupe_emits_new_lines_that_land_at_the_same_or_an_earlier_time(spark, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    for name, n, at in (("f1", 1, T0), ("f2", 2, T0), ("f3", 3, T0 - dt.timedelta(hours=1)), ("f4", 1, T0)):
+        _land(spark, landing, [_line("a", name, at, n)])
+        J.dedupe_records(spark, landing, out, ck).awaitTermination()
+    assert sorted(r["log_file"] for r in spark.read.parquet(out).collect()) == ["f1", "f2", "f3"]
