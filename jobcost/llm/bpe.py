@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import ahocorasick
@@ -25,12 +25,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from jobcost.llm.word_cache import WordCache
+from jobcost.llm.word_cache import WordCache, join_runs, text_parts
 from jobcost.sources.tables import read_table
 
 #: Splits text into the pieces that are encoded separately.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-ROWS_AT_ONCE = 200
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -39,7 +38,8 @@ class BytePairEncoding:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.bytes_of = {i: token for token, i in ranks.items()}
+        token_of = {i: token for token, i in ranks.items()}
+        self.tokens = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.large_binary())
         self.split = regex.compile(SPLIT)
         self.built_from = lru_cache(None)(self._built_from)
         self.edge = lru_cache(None)(self._edge)
@@ -133,8 +133,14 @@ class BytePairEncoding:
         ids = [i for piece in self.split.findall(text) for i in self.encode_piece(piece.encode())]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def decode(self, ids: Sequence[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """Bytes of each text from its ids, both as large binary."""
+        _, offsets, data = ids.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[ids.offset:ids.offset + len(ids) + 1] // 4
+        if cuts[0] == cuts[-1]:
+            return ids
+        found = self.tokens.take(pa.array(np.frombuffer(data, "<u4", cuts[-1])[cuts[0]:]))
+        return join_runs(found, cuts - cuts[0])
 
 
 @lru_cache(1)
@@ -153,11 +159,10 @@ def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, cache = shared_encoder(shared.value)
-        for batch in (b[i:i + ROWS_AT_ONCE] for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
-            ids = cache.ids(batch.column(1).to_pylist())
-            decoded = [bpe.decode(np.frombuffer(i, "<u4").tolist()) for i in ids]
+        for part in (p for batch in batches for p in text_parts(batch, 1)):
+            ids = cache.ids(part.column(1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],
+                [part.column(0), ids.cast(pa.binary()), bpe.decode(ids).cast(pa.binary())],
                 ["doc_id", "ids", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobcost.llm.storage import create_file, open_file, stored
-from jobcost.llm.word_cache import WordCache
+from jobcost.llm.word_cache import WordCache, text_parts
 from jobcost.session import shared_dir
 from jobcost.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A compression dictionary from the ids of up to ``SAMPLE_ROWS`` sampled texts."""
     texts = [r.text for r in docs.select("text").where("length(text) < 10000")
              .sample(0.05, 7).limit(SAMPLE_ROWS).collect()]
-    samples = text_encoder(tokenizer).ids(texts)
+    samples = text_encoder(tokenizer).ids(pa.array(texts)).to_pylist() if texts else []
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=3).as_bytes()
     except zstandard.ZstdError:   # too few samples to train on: they serve as they are
@@ -86,9 +86,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame
             for batch in batches:
                 ids += batch.column(0).to_pylist()
                 id_type = batch.schema.types[0]
-                for i in range(0, len(batch), ROWS_AT_ONCE):
-                    for tokens in encode(batch.column(1)[i:i + ROWS_AT_ONCE].to_pylist()):
-                        sizes.append((file.write(pack(tokens + end)), len(tokens) // 4 + 1))
+                for part in text_parts(batch, 1):
+                    for tokens in encode(part.column(1)):
+                        own = tokens.as_py() + end
+                        sizes.append((file.write(pack(own)), len(own) // 4))
             n_bytes, n_tokens = np.array(sizes, np.int64).reshape(-1, 2).T
             index = pa.table({
                 "doc_id": pa.array(ids, id_type),

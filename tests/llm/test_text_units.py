@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from xxhash import xxh64_intdigest
@@ -19,13 +20,15 @@ def codec():
 def test_bpe_equals_tiktoken_and_round_trips(codec):
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=codec.ranks, special_tokens={})
     random.seed(3)
-    texts = ["", " ", "a  b", "\n \n x", "a" * 5000, " " * 999 + "x", "漢字かな\0 é", "it's  1,000\tdays"]
+    texts = ["", " ", "a  b", "\n \n x", "a" * 5000, "x\u3000 y\x1c z\x85  q", "\0 \0", "a\n\nb\n\n", "a\n\n\nb", " " * 999 + "x", "漢字かな\0 é", "it's  1,000\tdays"]
     texts += ["".join(random.choices("aabeinorst  \n'0é漢", k=random.randint(1, 60))) for _ in range(3000)]
     cache = bpe.WordCache(lambda words: list(map(codec.encode, words)), size=500)
-    for text, ids in zip(texts, (i for t in texts for i in cache.ids([t]))):
-        found = np.frombuffer(ids, "<u4").tolist()
-        assert found == library.encode_ordinary(text)
-        assert codec.decode(found) == text.encode()
+    for some in (texts[i:i + 50] for i in range(0, len(texts), 50)):
+        ids = cache.ids(pa.array([*some, None]))
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids.to_pylist()] == [*map(library.encode_ordinary, some), []]
+        assert codec.decode(ids).to_pylist() == [*map(str.encode, some), b""]
+        assert codec.decode(ids[7:9]).to_pylist() == [t.encode() for t in some[7:9]]
+    assert codec.decode(cache.ids(pa.array(["", None]))).to_pylist() == [b"", b""]
 
 
 def test_repeated_words_equal_brute_force():
