@@ -1,7 +1,7 @@
 """Matching jobs to catalog offers: the cheapest fitting instance and its cost.
 
 An offer fits a job when ``vcpu >= num_cpus`` and ``memory >= mem_gb``; CPU jobs may use any
-offer, GPU jobs only ``p`` instance types. GPU count and type are not matched, and a job whose
+offer, GPU jobs only ``p`` instance types. GPU counts are matched only on request, and a job whose
 GPU flag is NULL (no node request) is not priced.
 
 Two exact plans choose the offer:
@@ -56,17 +56,21 @@ def offer_array(offers: DataFrame) -> DataFrame:
     return offers.agg(F.sort_array(F.collect_list(F.struct(*OFFER_FIELDS))).alias("offers"))
 
 
-def fits(o: Column, num_cpus: Column, mem_gb: Column, num_gpus: Column) -> Column:
-    """Whether offer struct ``o`` fits a job of the given shape."""
-    return ((o["vcpu"] >= num_cpus) & (o["memory"] >= mem_gb)
-            & ((num_gpus == 0) | o["instancetype"].startswith("p")))
+def fits(o: Column, num_cpus: Column, mem_gb: Column, num_gpus: Column,
+         count_gpus: bool = False) -> Column:
+    """Whether offer struct ``o`` fits a job of the given shape; with ``count_gpus`` it must
+    also have as many GPUs as the job asks for."""
+    gpu_offer = o["instancetype"].startswith("p")
+    if count_gpus:
+        gpu_offer = gpu_offer & (o["gpu"] >= num_gpus)
+    return (o["vcpu"] >= num_cpus) & (o["memory"] >= mem_gb) & ((num_gpus == 0) | gpu_offer)
 
 
 def fitting_offers(offers_col: Column, num_cpus: Column, mem_gb: Column,
-                   num_gpus: Column) -> Column:
+                   num_gpus: Column, count_gpus: bool = False) -> Column:
     """The sorted offers that fit the job, cheapest first; NULL when the GPU flag is NULL."""
     return F.when(num_gpus.isNotNull(),
-                  F.filter(offers_col, lambda o: fits(o, num_cpus, mem_gb, num_gpus)))
+                  F.filter(offers_col, lambda o: fits(o, num_cpus, mem_gb, num_gpus, count_gpus)))
 
 
 def job_cost(price: Column, node_ct: Column, walltime_hrs: Column) -> Column:
@@ -90,7 +94,8 @@ def offer_array_constant(offers: DataFrame, max_rows: int = MAX_ARRAY_OFFERS) ->
     return F.from_json(F.lit(row["j"]), arr.schema["offers"].dataType)
 
 
-def choose_offers(jobs: DataFrame, offers: DataFrame, use_array: bool | None = None) -> DataFrame:
+def choose_offers(jobs: DataFrame, offers: DataFrame, use_array: bool | None = None,
+                  count_gpus: bool = False) -> DataFrame:
     """Adds ``best``, the cheapest fitting offer struct (NULL when none fits), and ``n_fit``.
 
     ``use_array`` forces a plan; by default the catalog size decides.
@@ -98,23 +103,21 @@ def choose_offers(jobs: DataFrame, offers: DataFrame, use_array: bool | None = N
     shape = [F.col("num_cpus"), F.col("mem_gb"), F.col("num_gpus")]
     constant = offer_array_constant(offers) if use_array is not False else None
     if constant is not None:
-        fit = fitting_offers(constant, *shape)
+        fit = fitting_offers(constant, *shape, count_gpus)
         # The fitting list is computed once per job, then read twice.
         return jobs.select("*", evaluated_once(fit).alias("_fit")).select(
             *jobs.columns, F.get("_fit", 0).alias("best"),
             F.coalesce(F.size("_fit"), F.lit(0)).alias("n_fit"))
-    return _choose_by_shape(jobs, offers)
+    return _choose_by_shape(jobs, offers, count_gpus)
 
 
-def _choose_by_shape(jobs: DataFrame, offers: DataFrame) -> DataFrame:
-    gpu = (F.col("num_gpus") > 0)
+def _choose_by_shape(jobs: DataFrame, offers: DataFrame, count_gpus: bool) -> DataFrame:
+    gpu = F.col("num_gpus") if count_gpus else (F.col("num_gpus") > 0).cast("int")
     shapes = (jobs.where(F.col("num_gpus").isNotNull())
               .select(gpu.alias("s_gpu"), F.col("num_cpus").alias("s_cpus"),
                       F.col("mem_gb").alias("s_mem")).distinct())
     o = offers.select(F.struct(*OFFER_FIELDS).alias("o"))
-    cond = ((F.col("o.vcpu") >= F.col("s_cpus")) & (F.col("o.memory") >= F.col("s_mem"))
-            & (~F.col("s_gpu") | F.col("o.instancetype").startswith("p")))
-    best = (shapes.join(o, cond)
+    best = (shapes.join(o, fits(F.col("o"), F.col("s_cpus"), F.col("s_mem"), F.col("s_gpu"), count_gpus))
             .groupBy("s_gpu", "s_cpus", "s_mem")
             .agg(F.min("o").alias("best"), F.count(F.lit(1)).alias("n_fit")))
     joined = jobs.join(best, (gpu.eqNullSafe(F.col("s_gpu")))
@@ -126,16 +129,16 @@ def _choose_by_shape(jobs: DataFrame, offers: DataFrame) -> DataFrame:
 
 def estimate_costs(jobs: DataFrame, catalog: DataFrame, region: str | Column | None = None,
                    price: str = "spot", keep_unpriced: bool = False,
-                   use_array: bool | None = None) -> DataFrame:
+                   use_array: bool | None = None, count_gpus: bool = False) -> DataFrame:
     """Prices each job row on its cheapest fitting offer: job columns, offer columns,
     ``job_cost`` and ``region``.
 
     Rows that cannot be priced (no node request, or nothing fits) are dropped unless
     ``keep_unpriced``. Repeated job rows are each priced. The ``spotprice`` column shows the
-    price charged.
+    price charged. With ``count_gpus`` an offer needs as many GPUs as the job asks for.
     """
     offers = usable_offers(catalog, price)
-    chosen = choose_offers(jobs, offers, use_array)
+    chosen = choose_offers(jobs, offers, use_array, count_gpus)
     # The chosen offer is unpacked by a generator: one row when an offer fits, none (or one
     # of NULLs with keep_unpriced) otherwise, so no filter re-evaluates the matching.
     best = F.array(F.col("best"))

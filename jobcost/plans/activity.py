@@ -19,7 +19,7 @@ from jobcost.sources.tables import read_acct_log
 HOURS = "decimal(28,3)"
 
 
-def _node_hours():
+def node_hours():
     nh = F.when(F.col("node_ct").isNotNull(), F.col("node_ct").cast("decimal(10,0)") * F.col("walltime_hrs"))
     return F.coalesce(F.sum(nh), F.lit(0)).cast(HOURS)
 
@@ -70,7 +70,7 @@ def array_job_rollup(spark: SparkSession, tables: str,
     failed = F.col("exit_status").isNotNull() & (F.col("exit_status") != 0)
     return jobs.groupBy("site", array_id.alias("array_id")).agg(
         F.count_distinct("job_id").alias("tasks"), F.count(F.lit(1)).alias("job_rows"),
-        _node_hours().alias("node_hours"), F.count_if(failed).alias("failed"))
+        node_hours().alias("node_hours"), F.count_if(failed).alias("failed"))
 
 
 def exec_host_node_usage(spark: SparkSession, tables: str) -> DataFrame:

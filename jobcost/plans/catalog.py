@@ -97,6 +97,31 @@ def all_region_catalog(spark: SparkSession, tables: str, out: str | None = None)
     return read_price_catalog(spark, out)
 
 
+def refresh_price_catalog(spark: SparkSession, tables: str,
+                          new_since: str = "2026-03-30 00:00:00") -> DataFrame:
+    """Publishes every region's catalog from the price data before ``new_since``, replaces it
+    with the one from all data, and returns that with each type's previous prices and whether
+    it is new, changed or the same."""
+    published, since = shared_dir(spark, "published-catalogs"), F.to_timestamp(F.lit(new_since))
+    docs, quotes = read_table(spark, tables, "price_docs"), _quotes(spark, tables)
+    before = O.build_catalog(O.price_document_fields(docs.where(F.col("fetched_at") < since)),
+                             _regions(spark, tables), _zones(spark, tables), quotes.where(F.col("ts") < since), None)
+    # The earlier catalog is kept as a table, since its published files are about to go.
+    kept = shared_dir(spark, "previous-catalogs")
+    before.write.parquet(kept)
+    earlier = spark.read.schema(before.schema).parquet(kept)
+    write_price_catalog(earlier, published, by_region=True)
+    write_price_catalog(price_catalog(spark, tables, None), published, by_region=True, mode="overwrite")
+    previous = earlier.select("region", "instancetype", F.lit(True).alias("known"), *(
+        F.col(c).cast("decimal(12,5)").alias(f"previous_{c}") for c in ("ondemandprice", "spotprice")))
+    same = (F.col("ondemandprice").eqNullSafe(F.col("previous_ondemandprice"))
+            & F.col("spotprice").eqNullSafe(F.col("previous_spotprice")))
+    change = F.when(F.col("known").isNull(), "new").when(same, "same").otherwise("changed")
+    return read_price_catalog(spark, published).join(previous, ["region", "instancetype"], "left").select(
+        "region", "instancetype", "discount", "gpu", "memory", "ondemandprice", "spotprice", "vcpu",
+        "previous_ondemandprice", "previous_spotprice", change.alias("change"))
+
+
 def typed_rate_card(spark: SparkSession, tables: str) -> DataFrame:
     """The current version of each uploaded rate-card row, typed."""
     return _typed(read_table(spark, tables, "rate_card"))

@@ -79,6 +79,15 @@ def estimate_named_node_request(spark: SparkSession, tables: str,
     return estimates(spark, tables, region, node_reader=P.named_node_request)
 
 
+def gpu_type_aware_estimate(spark: SparkSession, tables: str, region: str = DEFAULT_REGION,
+                            use_array: bool | None = None) -> DataFrame:
+    """As with named node requests, but a GPU job only fits instances with at least as many
+    GPUs as it asked for."""
+    jobs = job_table(spark, tables, node_reader=P.named_node_request)
+    return M.estimate_costs(jobs, region_catalog(spark, tables, region), region,
+                            use_array=use_array, count_gpus=True)
+
+
 def estimate_memory_units(spark: SparkSession, tables: str,
                           region: str = DEFAULT_REGION) -> DataFrame:
     """As the estimate, with used memory converted by its unit suffix."""
