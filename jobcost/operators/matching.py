@@ -4,17 +4,11 @@ An offer fits a job when ``vcpu >= num_cpus`` and ``memory >= mem_gb``; CPU jobs
 offer, GPU jobs only ``p`` instance types. GPU counts are matched only on request, and a job whose
 GPU flag is NULL (no node request) is not priced.
 
-Two exact plans choose the offer:
-
-* **Sorted offer array** (default). A catalog holds one row per instance type, a few hundred
-  per region. After checking that it has at most ``MAX_ARRAY_OFFERS`` rows it is collapsed
-  into one array sorted by (price, instancetype), fetched once and folded into the plan as a
-  constant, so every task receives it with its code; each job takes the first fitting
-  element. Jobs are never shuffled, so the plan is a single scan and runs unchanged on
-  streams.
-* **Distinct shapes** when a catalog exceeds ``MAX_ARRAY_OFFERS`` rows. Distinct job shapes
-  (GPU flag, CPUs, memory) are matched against the offers, reduced to the cheapest per shape
-  with a partial ``min``, and joined back on the shape; adaptive execution splits a hot shape.
+Whether an offer fits depends only on its size (CPUs, memory, GPUs, ``p`` type), so a catalog is
+first reduced to the cheapest offer of each size. Instances come in few sizes, however many
+offers there are. Those few are sorted by (price, instancetype) and folded into the plan as a
+constant; each job takes the first that fits. Jobs are never shuffled, so the plan is a single
+scan and runs unchanged on streams.
 """
 
 from __future__ import annotations
@@ -26,8 +20,6 @@ from jobcost.operators.helpers import evaluated_once
 
 OFFER_FIELDS = ["price", "instancetype", "discount", "gpu", "memory", "ondemandprice",
                 "spotprice", "vcpu"]
-# Largest catalog handed to tasks as one sorted array; bigger ones use the shape plan.
-MAX_ARRAY_OFFERS = 50_000
 
 
 def usable_offers(catalog: DataFrame, price: str = "spot") -> DataFrame:
@@ -51,11 +43,6 @@ def usable_offers(catalog: DataFrame, price: str = "spot") -> DataFrame:
     return base.withColumn("price", p).where(F.col("price").isNotNull())
 
 
-def offer_array(offers: DataFrame) -> DataFrame:
-    """One row, one column: every offer as a struct, sorted by (price, instancetype)."""
-    return offers.agg(F.sort_array(F.collect_list(F.struct(*OFFER_FIELDS))).alias("offers"))
-
-
 def fits(o: Column, num_cpus: Column, mem_gb: Column, num_gpus: Column,
          count_gpus: bool = False) -> Column:
     """Whether offer struct ``o`` fits a job of the given shape; with ``count_gpus`` it must
@@ -66,70 +53,56 @@ def fits(o: Column, num_cpus: Column, mem_gb: Column, num_gpus: Column,
     return (o["vcpu"] >= num_cpus) & (o["memory"] >= mem_gb) & ((num_gpus == 0) | gpu_offer)
 
 
-def fitting_offers(offers_col: Column, num_cpus: Column, mem_gb: Column,
-                   num_gpus: Column, count_gpus: bool = False) -> Column:
-    """The sorted offers that fit the job, cheapest first; NULL when the GPU flag is NULL."""
-    return F.when(num_gpus.isNotNull(),
-                  F.filter(offers_col, lambda o: fits(o, num_cpus, mem_gb, num_gpus, count_gpus)))
-
-
 def job_cost(price: Column, node_ct: Column, walltime_hrs: Column) -> Column:
     """Exact ``price * node_ct * hours`` rounded half-up to cents; NULL when a factor is."""
     return F.round(price * node_ct.cast("decimal(10,0)") * walltime_hrs, 2).try_cast("decimal(18,2)")
 
 
-def offer_array_constant(offers: DataFrame, max_rows: int = MAX_ARRAY_OFFERS) -> Column | None:
-    """The sorted offer array as a constant column, or None when there are over ``max_rows``.
+def is_gpu_type(instancetype: Column) -> Column:
+    return instancetype.startswith("p")
 
-    One small job reads at most ``max_rows + 1`` offers, so no more than that is ever
-    gathered; the array travels as JSON text and a constant-folded ``from_json`` turns it
-    into an exact, typed literal.
-    """
-    capped = offers.limit(max_rows + 1)
-    arr = offer_array(capped)
-    row = capped.agg(F.count(F.lit(1)).alias("n"),
-                     F.to_json(F.sort_array(F.collect_list(F.struct(*OFFER_FIELDS)))).alias("j")).first()
-    if row["n"] > max_rows:
-        return None
-    return F.from_json(F.lit(row["j"]), arr.schema["offers"].dataType)
 
+def cheapest_by_size(offers: DataFrame, *by: str) -> DataFrame:
+    """The cheapest offer of each size as the struct ``offer``, for each value of the columns
+    ``by``. Its field ``offers`` counts the offers of that size."""
+    best = offers.groupBy(*by, "vcpu", "memory", "gpu", is_gpu_type(F.col("instancetype")).alias("p")).agg(
+        F.min(F.struct(*OFFER_FIELDS)).alias("best"), F.count("*").alias("offers"))
+    return best.select(*by, F.struct("best.*", "offers").alias("offer"))
 
-def choose_offers(jobs: DataFrame, offers: DataFrame, use_array: bool | None = None,
-                  count_gpus: bool = False) -> DataFrame:
-    """Adds ``best``, the cheapest fitting offer struct (NULL when none fits), and ``n_fit``.
 
-    ``use_array`` forces a plan; by default the catalog size decides.
-    """
-    shape = [F.col("num_cpus"), F.col("mem_gb"), F.col("num_gpus")]
-    constant = offer_array_constant(offers) if use_array is not False else None
-    if constant is not None:
-        fit = fitting_offers(constant, *shape, count_gpus)
-        # The fitting list is computed once per job, then read twice.
-        return jobs.select("*", evaluated_once(fit).alias("_fit")).select(
-            *jobs.columns, F.get("_fit", 0).alias("best"),
-            F.coalesce(F.size("_fit"), F.lit(0)).alias("n_fit"))
-    return _choose_by_shape(jobs, offers, count_gpus)
-
-
-def _choose_by_shape(jobs: DataFrame, offers: DataFrame, count_gpus: bool) -> DataFrame:
-    gpu = F.col("num_gpus") if count_gpus else (F.col("num_gpus") > 0).cast("int")
-    shapes = (jobs.where(F.col("num_gpus").isNotNull())
-              .select(gpu.alias("s_gpu"), F.col("num_cpus").alias("s_cpus"),
-                      F.col("mem_gb").alias("s_mem")).distinct())
-    o = offers.select(F.struct(*OFFER_FIELDS).alias("o"))
-    best = (shapes.join(o, fits(F.col("o"), F.col("s_cpus"), F.col("s_mem"), F.col("s_gpu"), count_gpus))
-            .groupBy("s_gpu", "s_cpus", "s_mem")
-            .agg(F.min("o").alias("best"), F.count(F.lit(1)).alias("n_fit")))
-    joined = jobs.join(best, (gpu.eqNullSafe(F.col("s_gpu")))
-                       & F.col("num_cpus").eqNullSafe(F.col("s_cpus"))
-                       & F.col("mem_gb").eqNullSafe(F.col("s_mem")), "left")
-    return joined.drop("s_gpu", "s_cpus", "s_mem") \
-        .withColumn("n_fit", F.coalesce(F.col("n_fit"), F.lit(0)))
+def sorted_list(value: Column) -> Column:
+    """Aggregates ``value`` into a sorted array, leaving out NULLs."""
+    return F.sort_array(F.collect_list(value))
+
+
+def as_constant(one_row: DataFrame, column: str) -> Column:
+    """The value of ``column`` in the only row of ``one_row`` as a constant. It travels as JSON
+    text, from which Spark restores the exact type."""
+    text = one_row.select(F.to_json(column)).first()[0]
+    return F.from_json(F.lit(text), one_row.schema[column].dataType)
+
+
+def fitting_offers(offers: Column, count_gpus: bool = False) -> Column:
+    """Those of the sorted ``offers`` that fit the job in the row, cheapest first; NULL when its
+    GPU flag is."""
+    shape = F.col("num_cpus"), F.col("mem_gb"), F.col("num_gpus")
+    return F.when(F.col("num_gpus").isNotNull(), F.filter(offers, lambda o: fits(o, *shape, count_gpus)))
+
+
+def size_constant(offers: DataFrame) -> Column:
+    """The cheapest offer of each size, sorted by price, as a constant array."""
+    return as_constant(cheapest_by_size(offers).agg(sorted_list(F.col("offer")).alias("offers")), "offers")
+
+
+def choose_offers(jobs: DataFrame, offers: DataFrame, count_gpus: bool = False) -> DataFrame:
+    """Adds ``best``, the cheapest fitting offer struct, or NULL when none fits."""
+    best = F.get(fitting_offers(size_constant(offers), count_gpus), 0)
+    return jobs.select("*", evaluated_once(best).alias("best"))
 
 
 def estimate_costs(jobs: DataFrame, catalog: DataFrame, region: str | Column | None = None,
                    price: str = "spot", keep_unpriced: bool = False,
-                   use_array: bool | None = None, count_gpus: bool = False) -> DataFrame:
+                   count_gpus: bool = False) -> DataFrame:
     """Prices each job row on its cheapest fitting offer: job columns, offer columns,
     ``job_cost`` and ``region``.
 
@@ -137,95 +110,103 @@ def estimate_costs(jobs: DataFrame, catalog: DataFrame, region: str | Column | N
     ``keep_unpriced``. Repeated job rows are each priced. The ``spotprice`` column shows the
     price charged. With ``count_gpus`` an offer needs as many GPUs as the job asks for.
     """
-    offers = usable_offers(catalog, price)
-    chosen = choose_offers(jobs, offers, use_array, count_gpus)
-    # The chosen offer is unpacked by a generator: one row when an offer fits, none (or one
-    # of NULLs with keep_unpriced) otherwise, so no filter re-evaluates the matching.
-    best = F.array(F.col("best"))
+    chosen = choose_offers(jobs, usable_offers(catalog, price), count_gpus)
     if not keep_unpriced:
-        best = F.filter(best, lambda b: b.isNotNull())
-    unpacked = chosen.select(*jobs.columns, F.inline(best))
+        chosen = chosen.where(F.col("best").isNotNull())
     region_col = region if isinstance(region, Column) else F.lit(region).cast("string")
-    return unpacked.select(
-        *jobs.columns, "discount", "gpu", "instancetype", "memory", "ondemandprice",
-        F.col("price").alias("spotprice"), "vcpu",
-        job_cost(F.col("price"), F.col("node_ct"), F.col("walltime_hrs")).alias("job_cost"),
+    return chosen.select(
+        *jobs.columns, "best.discount", "best.gpu", "best.instancetype", "best.memory",
+        "best.ondemandprice", F.col("best.price").alias("spotprice"), "best.vcpu",
+        job_cost(F.col("best.price"), F.col("node_ct"), F.col("walltime_hrs")).alias("job_cost"),
         region_col.alias("region"))
 
 
-def _shapes(jobs: DataFrame) -> DataFrame:
-    """Distinct (GPU flag, CPUs, memory) shapes of the jobs that can be priced."""
-    return (jobs.where(F.col("num_gpus").isNotNull())
-            .select((F.col("num_gpus") > 0).alias("s_gpu"), F.col("num_cpus").alias("s_cpus"),
-                    F.col("mem_gb").alias("s_mem")).distinct())
-
-
-def _shape_fit(shapes: DataFrame, offers: DataFrame) -> DataFrame:
-    """Every (shape, fitting offer) pair; shapes are few, so this is small next to the jobs."""
-    o = offers.select(F.struct(*OFFER_FIELDS).alias("o"), *(["region"] if "region" in offers.columns else []))
-    return shapes.join(o, (F.col("o.vcpu") >= F.col("s_cpus")) & (F.col("o.memory") >= F.col("s_mem"))
-                       & (~F.col("s_gpu") | F.col("o.instancetype").startswith("p")))
-
-
-def _on_shape(jobs: DataFrame):
-    return ((F.col("num_gpus") > 0).eqNullSafe(F.col("s_gpu"))
-            & F.col("num_cpus").eqNullSafe(F.col("s_cpus")) & F.col("mem_gb").eqNullSafe(F.col("s_mem")))
-
-
-def feasible_pairs(jobs: DataFrame, catalog: DataFrame, use_array: bool | None = None) -> DataFrame:
+def feasible_pairs(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every job row with every offer it fits, ranked by (spot price, instancetype).
 
-    The output is the pairs themselves, so its size is inherent. With a bounded catalog the
-    ranks are positions in the sorted offer array and nothing is shuffled; otherwise pairs
-    and ranks are computed per distinct job shape and joined to the jobs on the shape.
+    The output is the pairs themselves, so its size is inherent. Offers are found and ranked
+    once for each distinct job shape, by way of the sizes that fit it.
     """
-    offers = usable_offers(catalog)
-    constant = offer_array_constant(offers) if use_array is not False else None
-    cols = ["site", "id", "job_id", "instancetype", "spotprice", "rank"]
-    if constant is not None:
-        fit = fitting_offers(constant, F.col("num_cpus"), F.col("mem_gb"), F.col("num_gpus"))
-        return (jobs.select("site", "id", "job_id", F.posexplode(fit).alias("pos", "o"))
-                .select("site", "id", "job_id", F.col("o.instancetype").alias("instancetype"),
-                        F.col("o.spotprice").alias("spotprice"),
-                        (F.col("pos") + 1).cast("int").alias("rank")))
-    w = Window.partitionBy("s_gpu", "s_cpus", "s_mem").orderBy("o.price", "o.instancetype")
-    ranked = _shape_fit(_shapes(jobs), offers).select(
-        "s_gpu", "s_cpus", "s_mem", F.col("o.instancetype").alias("instancetype"),
-        F.col("o.spotprice").alias("spotprice"), F.row_number().over(w).cast("int").alias("rank"))
-    return jobs.join(ranked, _on_shape(jobs)).select(*cols)
-
-
-def shape_offer_counts(jobs: DataFrame, catalog: DataFrame, use_array: bool | None = None) -> DataFrame:
+    offers = usable_offers(catalog).withColumn("p", is_gpu_type(F.col("instancetype")))
+    shape = ["is_gpu", "num_cpus", "mem_gb"]
+    shaped = jobs.withColumn("is_gpu", F.col("num_gpus") > 0).dropna(subset=shape)
+    sizes = (shaped.select(*shape).distinct()
+             .select("*", F.col("is_gpu").cast("int").alias("num_gpus"))
+             .select(*shape, F.explode(fitting_offers(size_constant(offers))).alias("o"))
+             .select(*shape, "o.vcpu", "o.memory", is_gpu_type(F.col("o.instancetype")).alias("p")).distinct())
+    by_price = Window.partitionBy(*shape).orderBy("price", "instancetype")
+    ranked = sizes.join(offers, ["vcpu", "memory", "p"]).select(
+        *shape, "instancetype", "spotprice", F.row_number().over(by_price).alias("rank"))
+    return shaped.select("site", "id", "job_id", *shape).join(ranked, shape).select(
+        "site", "id", "job_id", "instancetype", "spotprice", "rank")
+
+
+def shape_offer_counts(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per distinct (job_class, num_cpus, mem_gb): job rows, fitting offers, the cheapest."""
-    cls = F.when(F.col("num_gpus") > 0, "gpu").when(F.col("num_gpus") == 0, "cpu")
+    gpu = (F.col("num_gpus") > 0).cast("int")
     shapes = (jobs.where(F.col("num_gpus").isNotNull())
-              .groupBy(cls.alias("job_class"), "num_cpus", "mem_gb")
-              .agg(F.count(F.lit(1)).alias("job_rows")))
-    offers = usable_offers(catalog)
-    constant = offer_array_constant(offers) if use_array is not False else None
-    if constant is not None:
-        n_gpus = F.when(F.col("job_class") == "gpu", 1).otherwise(0)
-        fit = F.filter(constant, lambda o: fits(o, F.col("num_cpus"), F.col("mem_gb"), n_gpus))
-        return shapes.select("*", fit.alias("_fit")).select(
-            "job_class", "num_cpus", "mem_gb", "job_rows",
-            F.coalesce(F.size("_fit"), F.lit(0)).cast("bigint").alias("offers"),
-            F.get("_fit", 0)["instancetype"].alias("cheapest_instancetype"),
-            F.get("_fit", 0)["spotprice"].alias("cheapest_spotprice"))
-    s = shapes.select("*", (F.col("job_class") == "gpu").alias("s_gpu"),
-                      F.col("num_cpus").alias("s_cpus"), F.col("mem_gb").alias("s_mem"))
-    best = (_shape_fit(s.select("s_gpu", "s_cpus", "s_mem"), offers)
-            .groupBy("s_gpu", "s_cpus", "s_mem")
-            .agg(F.count(F.lit(1)).alias("offers"), F.min("o").alias("b")))
-    return (s.join(best, ["s_gpu", "s_cpus", "s_mem"], "left")
-            .select("job_class", "num_cpus", "mem_gb", "job_rows",
-                    F.coalesce("offers", F.lit(0)).cast("bigint").alias("offers"),
-                    F.col("b.instancetype").alias("cheapest_instancetype"),
-                    F.col("b.spotprice").alias("cheapest_spotprice")))
-
-
-def unpriced_jobs(jobs: DataFrame, catalog: DataFrame, use_array: bool | None = None) -> DataFrame:
+              .groupBy(gpu.alias("num_gpus"), "num_cpus", "mem_gb").agg(F.count("*").alias("job_rows")))
+    fit = shapes.select("*", evaluated_once(fitting_offers(size_constant(usable_offers(catalog)))).alias("fit"))
+    return fit.select(
+        F.when(F.col("num_gpus") > 0, "gpu").otherwise("cpu").alias("job_class"),
+        "num_cpus", "mem_gb", "job_rows",
+        F.aggregate("fit", F.lit(0).cast("bigint"), lambda n, o: n + o["offers"]).alias("offers"),
+        F.get("fit", 0)["instancetype"].alias("cheapest_instancetype"),
+        F.get("fit", 0)["spotprice"].alias("cheapest_spotprice"))
+
+
+def cheapest_regions(jobs: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each job row, the region whose offers price it lowest, ties to the lower price, then
+    to the first region by name, and how many regions have an offer that fits."""
+    per_region = (cheapest_by_size(offers, "region").groupBy("region")
+                  .agg(sorted_list(F.col("offer")).alias("offers"))
+                  .agg(sorted_list(F.struct("region", "offers")).alias("regions")))
+
+    def option(r: Column) -> Column:
+        best = F.get(fitting_offers(r["offers"]), 0)
+        return F.struct(r["region"].alias("region"), best.alias("best"))
+
+    def ranked(x: Column) -> Column:
+        cost = job_cost(x["best"]["price"], F.col("node_ct"), F.col("walltime_hrs"))
+        return F.struct(cost.isNull().alias("no_cost"), cost.alias("job_cost"),
+                        x["best"]["price"].alias("spotprice"), x["region"].alias("region"),
+                        x["best"]["instancetype"].alias("instancetype"))
+
+    options = F.filter(F.transform(as_constant(per_region, "regions"), option), lambda x: x["best"].isNotNull())
+    found = jobs.select("site", "id", "job_id", "node_ct", "walltime_hrs", evaluated_once(options).alias("options"))
+    return (found.where(F.size("options") > 0)
+            .select("site", "id", "job_id", F.size("options").cast("bigint").alias("regions_fitting"),
+                    F.array_min(F.transform("options", ranked)).alias("w"))
+            .select("site", "id", "job_id", "regions_fitting", "w.region", "w.instancetype",
+                    "w.spotprice", "w.job_cost"))
+
+
+def compare_catalogs(jobs: DataFrame, catalog: DataFrame, card: DataFrame) -> DataFrame:
+    """Prices each job row in every region from two sets of offers, side by side, where at least
+    one has an offer that fits."""
+    sides = {"catalog": catalog, "card": card}
+    both = None
+    for name, offers in sides.items():
+        part = cheapest_by_size(usable_offers(offers), "region").withColumn("side", F.lit(name))
+        both = part if both is None else both.unionByName(part)
+    regions = (both.groupBy("region")
+               .agg(*[sorted_list(F.when(F.col("side") == s, F.col("offer"))).alias(s) for s in sides])
+               .agg(sorted_list(F.struct("region", *sides)).alias("regions")))
+    in_region = jobs.select("site", "id", "job_id", "num_cpus", "mem_gb", "num_gpus", "node_ct", "walltime_hrs",
+                            F.explode(as_constant(regions, "regions")).alias("r"))
+    best = F.struct(*[F.get(fitting_offers(F.col("r")[s]), 0).alias(s) for s in sides])
+    found = in_region.select("*", evaluated_once(best).alias("best")).where(
+        F.col("best.catalog").isNotNull() | F.col("best.card").isNotNull())
+    priced = found.select("site", "id", "job_id", "r.region", *[c for s in sides for c in (
+        F.col(f"best.{s}.instancetype").alias(f"{s}_instancetype"),
+        F.col(f"best.{s}.price").alias(f"{s}_spotprice"),
+        job_cost(F.col(f"best.{s}.price"), F.col("node_ct"), F.col("walltime_hrs")).alias(f"{s}_cost"))])
+    return priced.select("*", (F.col("catalog_cost") - F.col("card_cost")).cast("decimal(18,2)").alias("cost_difference"))
+
+
+def unpriced_jobs(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Job rows an estimate drops, with the reason: no_request, no_size or no_fit."""
-    chosen = choose_offers(jobs, usable_offers(catalog), use_array).where(F.col("best").isNull())
+    chosen = choose_offers(jobs, usable_offers(catalog)).where(F.col("best").isNull())
     reason = (F.when(F.col("num_gpus").isNull(), "no_request")
               .when(F.col("num_cpus").isNull() | F.col("mem_gb").isNull(), "no_size")
               .otherwise("no_fit"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobcost.functions import parsing as P
 from jobcost.operators.records import NODES_TOKEN, finished_records
-from jobcost.schemas import JOB_COLUMNS, JOB_COLUMN_NAMES
+from jobcost.schemas import JOB_COLUMNS
 
 # Attribute keys that become job columns or are dropped (session and host details, requested
 # limits and the raw node request); everything else stays in ``attrs``.
@@ -79,11 +79,6 @@ def normalize_torque(raw: DataFrame, keep: tuple[str, ...] = (), node_reader=P.n
     return _keep_other_attributes(typed)
 
 
-def conform_jobs(df: DataFrame) -> DataFrame:
-    """Selects the job columns in their fixed order and types (after reading a written table)."""
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in JOB_COLUMNS])
-
-
 # Slurm states of jobs that have not finished; their rows are left out of the job table.
 SLURM_UNFINISHED_STATES = ["PENDING", "RUNNING", "SUSPENDED", "REQUEUED"]
 
@@ -147,5 +142,18 @@ def normalize_sge(raw: DataFrame) -> DataFrame:
     )
 
 
-def jobs_in_order(df: DataFrame) -> DataFrame:
-    return df.select(*JOB_COLUMN_NAMES)
+def sge_job_table(raw: DataFrame) -> DataFrame:
+    """An SGE log as typed job columns under their SGE names, with the attributes that have no
+    such column left in ``attrs``."""
+    a = F.col("attrs")
+    typed = normalize_sge(raw).select(
+        "site", "id", "job_status", "o_dt", "date", "year", "month", "day", "hour",
+        a["user"].alias("user"), a["group"].alias("group_name"), a["jobname"].alias("jobname"), a["queue"].alias("queue"),
+        P.parse_int(a["qtime"]).alias("qtime"), P.parse_int(a["start"]).alias("start"),
+        P.parse_int(a["exit_status"], "int").alias("exit_status"),
+        P.parse_int(a["resource_list_nodect"], "int").alias("resource_list_nodect"),
+        "resource_list_cpu", "resource_list_gpu", "resource_list_gpu_type", "resource_list_cores",
+        "resources_used_walltime_secs", F.col("resources_used_cput_secs").alias("resources_used_cput"),
+        "resources_used_mem_gb", "resources_used_walltime_hrs", "attrs")
+    named = F.array(*[F.lit(c) for c in [*typed.columns, "group"]])
+    return typed.withColumn("attrs", F.map_filter("attrs", lambda k, v: ~F.array_contains(named, k)))

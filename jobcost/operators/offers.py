@@ -8,7 +8,7 @@ are built in one plan: documents are matched to regions by location and quotes b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobcost.functions import parsing as P
@@ -23,6 +23,10 @@ PRICE_DOC_SCHEMA = (
     "terms struct<OnDemand: map<string, struct<priceDimensions: "
     "map<string, struct<pricePerUnit: struct<USD: string>>>>>>")
 
+RESERVED_TERMS_SCHEMA = (
+    "terms struct<Reserved: map<string, struct<termAttributes: map<string,string>, priceDimensions: "
+    "map<string, struct<unit: string, pricePerUnit: struct<USD: string>>>>>>")
+
 # Attributes read from a document, as (output column, attribute name matched without case).
 DOC_ATTRIBUTES = [
     ("instancetype", "instanceType"), ("operating_system", "operatingSystem"),
@@ -30,11 +34,6 @@ DOC_ATTRIBUTES = [
     ("capacity_status", "capacityStatus"), ("current_generation", "currentGeneration"),
 ]
 
-OFFER_FIELD_COLUMNS = ["sku", "fetched_at", "instancetype", "operating_system", "location",
-                       "pre_installed_sw", "tenancy", "capacity_status", "current_generation",
-                       "vcpu", "memory", "gpu", "ondemand_usd"]
-
-
 def attribute_of(entries: str, name: str):
     hit = F.filter(F.col(entries), lambda e: F.lower(e["key"]) == name.lower())
     return F.get(hit, 0)["value"]
@@ -52,8 +51,9 @@ def parsed_documents(docs: DataFrame) -> DataFrame:
         first_rate["pricePerUnit"]["USD"].alias("usd_text")))
 
 
-def price_document_fields(docs: DataFrame) -> DataFrame:
-    """Instance attributes and on-demand hourly price of each price document row."""
+def price_document_fields(docs: DataFrame, *more: Column) -> DataFrame:
+    """Instance attributes and on-demand hourly price of each price document row, and ``more``
+    columns read from ``doc``."""
     p = parsed_documents(docs)
     return p.select(
         "sku", "fetched_at",
@@ -62,22 +62,27 @@ def price_document_fields(docs: DataFrame) -> DataFrame:
         PR.memory_gib(attribute_of("_entries", "memory")).alias("memory"),
         F.when(attribute_of("_entries", "gpu").isNull(), F.lit(0).cast("bigint"))
          .otherwise(P.parse_int(attribute_of("_entries", "gpu"))).alias("gpu"),
-        P.parse_decimal("usd_text", "decimal(38,10)").try_cast("decimal(20,10)").alias("ondemand_usd"))
+        P.parse_decimal("usd_text", "decimal(38,10)").try_cast("decimal(20,10)").alias("ondemand_usd"),
+        *more)
 
 
 def _norm(c: str):
     return F.lower(F.trim(F.col(c)))
 
 
-def eligible_offers(fields: DataFrame, regions: DataFrame) -> DataFrame:
-    """Linux, no pre-installed software, shared tenancy, used capacity, current generation,
-    in a known region; one row per (region, sku), the latest fetch winning (ties to the
-    lower on-demand price)."""
+def priced_offers(fields: DataFrame, regions: DataFrame) -> DataFrame:
+    """Documents of Linux, no pre-installed software, shared tenancy, used capacity and current
+    generation, with the known region they are for."""
     ok = ((_norm("operating_system") == "linux") & (_norm("pre_installed_sw") == "na")
           & (_norm("tenancy") == "shared") & (_norm("capacity_status") == "used")
           & (_norm("current_generation") == "yes"))
-    located = fields.where(ok).join(bounded_broadcast(regions.select("region", "location")),
-                                    "location")
+    return fields.where(ok).join(bounded_broadcast(regions.select("region", "location")), "location")
+
+
+def eligible_offers(fields: DataFrame, regions: DataFrame) -> DataFrame:
+    """The priced offers, one row per (region, sku), the latest fetch winning (ties to the lower
+    on-demand price)."""
+    located = priced_offers(fields, regions)
     cols = ["instancetype", "vcpu", "memory", "gpu", "ondemand_usd", "fetched_at"]
     best = first_per_key(located, ["region", "sku"],
                          [latest_first(F.col("fetched_at")), *nulls_last(F.col("ondemand_usd")),
@@ -86,6 +91,26 @@ def eligible_offers(fields: DataFrame, regions: DataFrame) -> DataFrame:
                        "ondemand_usd", "fetched_at")
 
 
+def reserved_rate(doc: str) -> Column:
+    """The lowest hourly price of a document's one-year reservations without upfront payment."""
+    terms = F.map_values(F.from_json(doc, RESERVED_TERMS_SCHEMA)["terms"]["Reserved"])
+    yearly = F.filter(terms, lambda t: (t["termAttributes"]["LeaseContractLength"] == "1yr")
+                      & (t["termAttributes"]["PurchaseOption"] == "No Upfront"))
+    rates = F.filter(F.flatten(F.transform(yearly, lambda t: F.map_values(t["priceDimensions"]))),
+                     lambda rate: F.lower(rate["unit"]).startswith("h"))
+    return F.array_min(F.transform(rates, lambda rate: rate["pricePerUnit"]["USD"].try_cast("decimal(20,10)")))
+
+
+def hourly_rates(docs: DataFrame, regions: DataFrame, region: str) -> DataFrame:
+    """On-demand and reserved price of each instance type in ``region``, from its latest document
+    (ties to the lower prices); types without either price are left out."""
+    fields = price_document_fields(docs, reserved_rate("doc").alias("reserved_usd"))
+    best = first_per_key(priced_offers(fields, regions.where(F.col("region") == region)), ["instancetype"],
+                         [latest_first(F.col("fetched_at")), *nulls_last(F.col("ondemand_usd")),
+                          *nulls_last(F.col("reserved_usd"))], ["ondemand_usd", "reserved_usd"])
+    return best.dropna()
+
+
 def standard_instance_families(fields: DataFrame) -> DataFrame:
     """Each distinct instance type with whether the catalog keeps its family."""
     types = fields.where(F.col("instancetype").isNotNull()).select("instancetype").distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobcost.functions import parsing as P
 from jobcost.operators import records as R
 from jobcost.operators.helpers import evaluate_once
+from jobcost.operators.usage import hourly_usage
 from jobcost.plans.estimate import job_table
 from jobcost.sources.tables import read_acct_log
 
@@ -165,24 +166,13 @@ def walltime_request_accuracy(spark: SparkSession, tables: str) -> DataFrame:
 
 def concurrent_cores_by_hour(spark: SparkSession, tables: str,
                              jobs_path: str | None = None) -> DataFrame:
-    """Cores in use per (site, clock hour), each job spread over the hours it ran.
-
-    A job becomes one row per hour it overlaps (``sequence`` over its hours), so the work
-    grows with the run time of jobs, never with pairs of jobs.
-    """
-    jobs = job_table(spark, tables, jobs_path).where(
-        F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
-        & F.col("num_cores").isNotNull() & (F.col("end_time") > F.col("start_time")))
-    hours = jobs.select("site", "start_time", "end_time", "num_cores",
-                        F.explode(F.sequence(F.floor(F.col("start_time") / 3600) * 3600,
-                                             F.floor((F.col("end_time") - 1) / 3600) * 3600,
-                                             F.lit(3600).cast("bigint"))).alias("h"))
-    overlap = (F.least(F.col("end_time"), F.col("h") + 3600) - F.greatest(F.col("start_time"), F.col("h")))
-    agg = hours.groupBy("site", "h").agg(
-        F.count(F.lit(1)).alias("jobs"),
-        F.sum(F.col("num_cores") * overlap).cast("bigint").alias("core_seconds"))
-    return agg.select("site", F.timestamp_seconds("h").alias("hour_start"), "jobs", "core_seconds",
-                      (F.col("core_seconds") / 3600).cast("double").alias("avg_cores"))
+    """Cores in use per (site, clock hour), each job spread over the hours it ran."""
+    jobs = job_table(spark, tables, jobs_path).where(F.col("num_cores").isNotNull())
+    used = hourly_usage(jobs.select("site", F.col("start_time").alias("begin"), F.col("end_time").alias("finish"),
+                                    F.col("num_cores").alias("amount")), "site")
+    return used.select("site", F.timestamp_seconds("hour").alias("hour_start"), F.col("intervals").alias("jobs"),
+                       F.col("amount_seconds").alias("core_seconds"),
+                       (F.col("amount_seconds") / 3600).cast("double").alias("avg_cores"))
 
 
 def user_submission_sessions(spark: SparkSession, tables: str, gap: int = 28800,

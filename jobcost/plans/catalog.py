@@ -106,12 +106,11 @@ def refresh_price_catalog(spark: SparkSession, tables: str,
     docs, quotes = read_table(spark, tables, "price_docs"), _quotes(spark, tables)
     before = O.build_catalog(O.price_document_fields(docs.where(F.col("fetched_at") < since)),
                              _regions(spark, tables), _zones(spark, tables), quotes.where(F.col("ts") < since), None)
-    # The earlier catalog is kept as a table, since its published files are about to go.
     kept = shared_dir(spark, "previous-catalogs")
     before.write.parquet(kept)
     earlier = spark.read.schema(before.schema).parquet(kept)
     write_price_catalog(earlier, published, by_region=True)
-    write_price_catalog(price_catalog(spark, tables, None), published, by_region=True, mode="overwrite")
+    write_price_catalog(price_catalog(spark, tables, None), published, by_region=True)
     previous = earlier.select("region", "instancetype", F.lit(True).alias("known"), *(
         F.col(c).cast("decimal(12,5)").alias(f"previous_{c}") for c in ("ondemandprice", "spotprice")))
     same = (F.col("ondemandprice").eqNullSafe(F.col("previous_ondemandprice"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from jobcost.functions import parsing as P
 from jobcost.operators import matching as M
 from jobcost.operators import normalize as N
-from jobcost.operators.helpers import evaluate_once
 from jobcost.operators.ratecard import typed_rate_card as _typed_rate_card
+from jobcost.plans.catalog import price_catalog
 from jobcost.session import shared_dir
 from jobcost.sources.estimates import read_estimates, write_estimates
 from jobcost.sources.logs import read_jobs
@@ -46,12 +46,10 @@ def job_table(spark: SparkSession, tables: str, jobs_path: str | None = None,
 
 def estimates(spark: SparkSession, tables: str, region: str = DEFAULT_REGION,
               jobs_path: str | None = None, price: str = "spot",
-              node_reader=P.node_request, memory_reader=P.memory_gb_as_kb,
-              use_array: bool | None = None) -> DataFrame:
+              node_reader=P.node_request, memory_reader=P.memory_gb_as_kb) -> DataFrame:
     """The priced job rows (not written): input of the cost reports."""
     jobs = job_table(spark, tables, jobs_path, node_reader, memory_reader)
-    return M.estimate_costs(jobs, region_catalog(spark, tables, region), region, price=price,
-                            use_array=use_array)
+    return M.estimate_costs(jobs, region_catalog(spark, tables, region), region, price=price)
 
 
 def _written(spark: SparkSession, df: DataFrame, out: str | None, name: str) -> DataFrame:
@@ -79,13 +77,11 @@ def estimate_named_node_request(spark: SparkSession, tables: str,
     return estimates(spark, tables, region, node_reader=P.named_node_request)
 
 
-def gpu_type_aware_estimate(spark: SparkSession, tables: str, region: str = DEFAULT_REGION,
-                            use_array: bool | None = None) -> DataFrame:
+def gpu_type_aware_estimate(spark: SparkSession, tables: str, region: str = DEFAULT_REGION) -> DataFrame:
     """As with named node requests, but a GPU job only fits instances with at least as many
     GPUs as it asked for."""
     jobs = job_table(spark, tables, node_reader=P.named_node_request)
-    return M.estimate_costs(jobs, region_catalog(spark, tables, region), region,
-                            use_array=use_array, count_gpus=True)
+    return M.estimate_costs(jobs, region_catalog(spark, tables, region), region, count_gpus=True)
 
 
 def estimate_memory_units(spark: SparkSession, tables: str,
@@ -94,18 +90,14 @@ def estimate_memory_units(spark: SparkSession, tables: str,
     return estimates(spark, tables, region, memory_reader=P.memory_gb_by_unit)
 
 
-def feasible_job_offer_pairs(spark: SparkSession, tables: str, region: str = DEFAULT_REGION,
-                             use_array: bool | None = None) -> DataFrame:
+def feasible_job_offer_pairs(spark: SparkSession, tables: str, region: str = DEFAULT_REGION) -> DataFrame:
     """Every job row with every offer it fits, ranked by spot price."""
-    return M.feasible_pairs(job_table(spark, tables), region_catalog(spark, tables, region),
-                            use_array)
+    return M.feasible_pairs(job_table(spark, tables), region_catalog(spark, tables, region))
 
 
-def job_shape_offer_counts(spark: SparkSession, tables: str, region: str = DEFAULT_REGION,
-                           use_array: bool | None = None) -> DataFrame:
+def job_shape_offer_counts(spark: SparkSession, tables: str, region: str = DEFAULT_REGION) -> DataFrame:
     """Per distinct job shape: job rows, fitting offers and the cheapest one."""
-    return M.shape_offer_counts(job_table(spark, tables), region_catalog(spark, tables, region),
-                                use_array)
+    return M.shape_offer_counts(job_table(spark, tables), region_catalog(spark, tables, region))
 
 
 def unpriced_jobs(spark: SparkSession, tables: str, region: str = DEFAULT_REGION) -> DataFrame:
@@ -134,49 +126,14 @@ def estimate_stage_counts(spark: SparkSession, tables: str,
     return spark.createDataFrame(row, STAGE_COUNTS_SCHEMA)
 
 
-def cheapest_region_per_job(spark: SparkSession, tables: str, use_array: bool | None = None) -> DataFrame:
-    """For each job row, the region whose catalog prices it lowest.
-
-    Each job gets the cheapest fitting offer of every region, as an array with one element
-    per region, and the winner is the array's minimum by (cost, price, region, instancetype).
-    With a bounded rate card the per-region offer arrays are one plan constant and jobs are
-    not shuffled; otherwise the cheapest offer per (job shape, region) comes from a join of
-    distinct shapes with the offers and is joined to the jobs on the shape.
-    """
+def cheapest_region_per_job(spark: SparkSession, tables: str) -> DataFrame:
+    """For each job row with a node count, the region whose rate card prices it lowest."""
     jobs = job_table(spark, tables).where(F.col("node_ct").isNotNull())
-    offers = M.usable_offers(typed_rate_card(spark, tables))
-    shape = [F.col("num_cpus"), F.col("mem_gb"), F.col("num_gpus")]
-    small = use_array is not False and \
-        offers.limit(M.MAX_ARRAY_OFFERS + 1).count() <= M.MAX_ARRAY_OFFERS
-    if small:
-        per_region = (offers.groupBy("region")
-                      .agg(F.sort_array(F.collect_list(F.struct(*M.OFFER_FIELDS))).alias("offers"))
-                      .agg(F.sort_array(F.collect_list(F.struct("region", "offers"))).alias("r")))
-        text = per_region.select(F.to_json("r")).first()[0]
-        regions = F.from_json(F.lit(text), per_region.schema["r"].dataType)
-        # The cheapest fitting offer of every region, one filter per region.
-        base = jobs.select("site", "id", "job_id", "node_ct", "walltime_hrs", F.transform(
-            regions, lambda r: F.struct(r["region"].alias("region"),
-                                        F.get(M.fitting_offers(r["offers"], *shape), 0).alias("best"))
-        ).alias("_per"))
-    else:
-        best = (M._shape_fit(M._shapes(jobs), offers)
-                .groupBy("s_gpu", "s_cpus", "s_mem", "region").agg(F.min("o").alias("best"))
-                .groupBy("s_gpu", "s_cpus", "s_mem")
-                .agg(F.collect_list(F.struct("region", "best")).alias("_per")))
-        base = jobs.join(best, M._on_shape(jobs)).select("site", "id", "job_id", "node_ct",
-                                                          "walltime_hrs", "_per")
-    # The comparison key of each region's choice; the winner is the smallest.
-    keyed = F.transform("_per", lambda x: F.struct(
-        M.job_cost(x["best"]["price"], F.col("node_ct"), F.col("walltime_hrs")).isNull().alias("no_cost"),
-        M.job_cost(x["best"]["price"], F.col("node_ct"), F.col("walltime_hrs")).alias("job_cost"),
-        x["best"]["price"].alias("spotprice"), x["region"].alias("region"),
-        x["best"]["instancetype"].alias("instancetype")))
-    options = F.filter(keyed, lambda c: c["instancetype"].isNotNull())
-    picked = evaluate_once(evaluate_once(base).select("site", "id", "job_id", options.alias("opts"))) \
-        .where(F.size("opts") > 0) \
-        .select("site", "id", "job_id", F.size("opts").cast("bigint").alias("regions_fitting"),
-                F.array_min("opts").alias("w"))
-    return picked.select("site", "id", "job_id", "regions_fitting", F.col("w.region").alias("region"),
-                         F.col("w.instancetype").alias("instancetype"),
-                         F.col("w.spotprice").alias("spotprice"), F.col("w.job_cost").alias("job_cost"))
+    return M.cheapest_regions(jobs, M.usable_offers(typed_rate_card(spark, tables)))
+
+
+def estimate_by_region_catalog(spark: SparkSession, tables: str, jobs_path: str | None = None) -> DataFrame:
+    """Prices each job in every region from the catalog built from price data and from the
+    uploaded rate card, side by side."""
+    return M.compare_catalogs(job_table(spark, tables, jobs_path), price_catalog(spark, tables, None),
+                              typed_rate_card(spark, tables))

@@ -17,6 +17,7 @@ from jobcost.operators import records as R
 from jobcost.session import shared_dir
 from jobcost.sources.logs import read_jobs, write_jobs
 from jobcost.sources.tables import read_acct_log
+from jobcost.sources.versions import current_version
 
 
 def finished_job_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,8 +62,7 @@ def torque_jobs(spark: SparkSession, tables: str) -> DataFrame:
 
 def torque_log_to_jobs(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Normalises the Torque log into the job table, writes it partitioned by date and returns
-    the written table. Each run writes a new table folder (readers take the newest); an
-    existing folder given as ``out`` is never overwritten."""
+    the written table. A rerun to the same ``out`` replaces it."""
     out = out or shared_dir(spark, "jobs")
     write_jobs(torque_jobs(spark, tables), out)
     return read_jobs(spark, out)
@@ -95,3 +95,12 @@ def date_range_predicate(first: str, last: str):
 def sge_log_to_jobs(spark: SparkSession, tables: str) -> DataFrame:
     """An SGE log in the four-field layout as the wide SGE job table, attributes widened."""
     return R.widen_attributes(N.normalize_sge(read_acct_log(spark, tables)))
+
+
+def write_sge_job_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Writes an SGE log as the wide SGE job table, partitioned by date, and returns its typed
+    columns read back. The written table also holds every other attribute as a text column."""
+    out = out or shared_dir(spark, "sge-jobs")
+    jobs = N.sge_job_table(read_acct_log(spark, tables))
+    write_jobs(R.widen_attributes(jobs), out)
+    return spark.read.parquet(current_version(spark, out)).select(*[c for c in jobs.columns if c != "attrs"])

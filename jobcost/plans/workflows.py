@@ -14,16 +14,19 @@ from jobcost.operators import matching as M
 from jobcost.operators.graph import connected_components
 from jobcost.operators.helpers import first_per_key
 from jobcost.operators.normalize import normalize_torque
+from jobcost.operators.offers import build_catalog, price_document_fields
 from jobcost.operators.ratecard import typed_rate_card as _typed
 from jobcost.plans.catalog import price_catalog
 from jobcost.plans.estimate import DEFAULT_REGION
 from jobcost.plans.slurm import AS_OF, slurm_jobs
-from jobcost.schemas import PARTITION_COLUMNS
+from jobcost.schemas import CATALOG_COLUMNS, JOB_SCHEMA_DDL, PARTITION_COLUMNS
 from jobcost.session import shared_dir
 from jobcost.sources.estimates import read_estimates, write_estimates
-from jobcost.sources.logs import read_jobs, write_jobs
-from jobcost.sources.prices import read_price_catalog, write_price_catalog
-from jobcost.sources.tables import read_acct_log, read_table
+from jobcost.sources.logs import read_delivered_logs, read_jobs, write_jobs
+from jobcost.sources.prices import (read_price_catalog, read_price_documents, read_spot_history,
+                                    write_price_catalog)
+from jobcost.sources.tables import read_acct_log, read_table, table_path
+from jobcost.sources.versions import current_version
 
 SCHEDULERS = ("torque", "sge", "slurm")
 
@@ -33,14 +36,9 @@ def customer_cost_estimate(spark: SparkSession, tables: str, site: str = "korvan
     """A customer's whole estimate: build and write the region's catalog from price data,
     normalise and write the site's Torque log partitioned by date, then price the written
     jobs against the written catalog and write the estimate table."""
-    out = out or shared_dir(spark, f"customer-{site}")
-    write_price_catalog(price_catalog(spark, tables, region).drop("region"), f"{out}/catalog")
     log = read_acct_log(spark, tables).where(F.col("site") == site)
-    write_jobs(normalize_torque(log), f"{out}/jobs")
-    est = M.estimate_costs(read_jobs(spark, f"{out}/jobs"),
-                           read_price_catalog(spark, f"{out}/catalog"), region)
-    write_estimates(est, f"{out}/estimates")
-    return read_estimates(spark, f"{out}/estimates")
+    return _write_estimate(spark, normalize_torque(log), price_catalog(spark, tables, region), region,
+                           out or shared_dir(spark, f"customer-{site}"))
 
 
 def estimate_from_logs(spark: SparkSession, tables: str, scheduler: str = "torque",
@@ -91,7 +89,8 @@ def late_file_partition_reload(spark: SparkSession, tables: str,
         on_days = on_days & all_jobs[c].eqNullSafe(late_days[c])
     rebuilt = all_jobs.join(late_days, on_days, "left_semi")
     (rebuilt.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(out))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS)
+     .parquet(current_version(spark, out)))
     return read_jobs(spark, out)
 
 
@@ -109,8 +108,7 @@ def repricing_merge_upsert(spark: SparkSession, tables: str, region: str = DEFAU
     inserted, ids no longer priced deleted.
 
     Without a transactional table format the merge is written as a new version folder
-    (``version=2``) computed from version 1 and the new pricing with a full outer join on id;
-    readers take the highest version.
+    (``version=2``): the new pricing, compared by id with version 1. Readers take the highest version.
     """
     out = out or shared_dir(spark, "estimates-by-id")
     jobs = normalize_torque(read_acct_log(spark, tables))
@@ -133,45 +131,69 @@ def repricing_merge_upsert(spark: SparkSession, tables: str, region: str = DEFAU
         "id", "site", "job_id", "instancetype", "spotprice", "job_cost", "updated")
 
 
-def register_estimator_tables(spark: SparkSession, tables: str, database: str = "jobcost",
-                              region: str = DEFAULT_REGION) -> DataFrame:
-    """Writes the job table, catalog and estimates and registers them, with the raw log, as
-    external tables of ``database`` for SQL users; returns (table, rows) for each.
+def register_tables(spark: SparkSession, database: str, raw_log: str, root: str) -> DataFrame:
+    """Registers the job table, catalog and estimates written below ``root`` as external tables
+    of ``database``, with the raw log (given as a table definition); returns (table, rows).
 
-    The job table is registered partitioned by date with its partitions recovered, so SQL
-    date filters prune folders.
+    Partitioned tables get their partitions recovered, so filters in SQL prune folders.
     """
-    root = shared_dir(spark, "warehouse")
-    jobs_path, cat_path, est_path = f"{root}/jobs", f"{root}/catalog", f"{root}/estimates"
-    write_jobs(normalize_torque(read_acct_log(spark, tables)), jobs_path)
-    write_price_catalog(_typed(read_table(spark, tables, "rate_card")).where(F.col("region") == region)
-                        .select("discount", "gpu", "instancetype", "memory", "ondemandprice",
-                                "spotprice", "vcpu"), cat_path)
-    write_estimates(M.estimate_costs(read_jobs(spark, jobs_path), read_price_catalog(spark, cat_path),
-                                     region), est_path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/db'")
-    raw_path = f"{tables.rstrip('/')}/acct_log.parquet"
+    jobs, catalog, estimates = (current_version(spark, f"{root}/{t}") for t in ("jobs", "catalog", "estimates"))
+    prices = ", ".join(f"{name} {kind}" for name, kind in CATALOG_COLUMNS)
     specs = {
-        "o_raw": f"USING parquet LOCATION '{raw_path}'",
-        "o_pricing": f"USING csv OPTIONS (header 'true') LOCATION '{cat_path}'",
-        "p_hpc": f"USING parquet PARTITIONED BY (year, month, day) LOCATION '{jobs_path}'",
-        "p_estimate": f"USING parquet LOCATION '{est_path}'",
+        "o_raw": raw_log,
+        "o_pricing": f"({prices}) USING csv OPTIONS (header 'true') LOCATION '{catalog}'",
+        "p_hpc": f"({JOB_SCHEMA_DDL}) USING parquet PARTITIONED BY (year, month, day) LOCATION '{jobs}'",
+        "p_estimate": f"USING parquet LOCATION '{estimates}'",
     }
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/db'")
+    counts = None
     for name, spec in specs.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        if name == "p_hpc":
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                             for f in spark.read.parquet(jobs_path).schema)
-            spark.sql(f"CREATE TABLE `{database}`.`{name}` ({cols}) {spec}")
-            spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
-        else:
-            spark.sql(f"CREATE TABLE `{database}`.`{name}` {spec}")
-    counts = [spark.table(f"`{database}`.`{n}`").agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(n).alias("table"), "rows") for n in specs]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+        table = f"`{database}`.`{name}`"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} {spec}")
+        if "PARTITIONED BY" in spec:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        rows = spark.table(table).agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows")
+        counts = rows if counts is None else counts.unionByName(rows)
+    return counts
+
+
+def register_estimator_tables(spark: SparkSession, tables: str, database: str = "jobcost",
+                              region: str = DEFAULT_REGION) -> DataFrame:
+    """Writes the job table, catalog and estimates and registers them, with the raw log, as
+    external tables of ``database`` for SQL users; returns (table, rows) for each."""
+    root = shared_dir(spark, "warehouse")
+    card = _typed(read_table(spark, tables, "rate_card")).where(F.col("region") == region)
+    _write_estimate(spark, normalize_torque(read_acct_log(spark, tables)), card, region, root)
+    return register_tables(spark, database, f"USING parquet LOCATION '{table_path(tables, 'acct_log')}'", root)
+
+
+def _write_estimate(spark: SparkSession, jobs: DataFrame, catalog: DataFrame, region: str, root: str) -> DataFrame:
+    """Writes the catalog and the jobs, prices the written jobs with the written catalog, writes
+    the estimates and returns them."""
+    write_price_catalog(catalog, f"{root}/catalog")
+    write_jobs(jobs, f"{root}/jobs")
+    write_estimates(M.estimate_costs(read_jobs(spark, f"{root}/jobs"), read_price_catalog(spark, f"{root}/catalog"),
+                                     region), f"{root}/estimates")
+    return read_estimates(spark, f"{root}/estimates")
+
+
+def estimate_from_files(spark: SparkSession, logs: str, price_docs: str, spot_quotes: str, regions: DataFrame,
+                        zones: DataFrame, region: str = DEFAULT_REGION, database: str = "jobcost_files",
+                        out: str | None = None) -> DataFrame:
+    """A whole estimate from files as customers deliver them: log text stored by delivery (see
+    ``sources.logs.read_delivered_logs``) and JSON-lines dumps of price documents and spot quotes.
+
+    Writes catalog, jobs and estimates and registers them with the raw log in ``database``.
+    """
+    out = out or shared_dir(spark, "estimate-files")
+    catalog = build_catalog(price_document_fields(read_price_documents(spark, price_docs)), regions, zones,
+                            read_spot_history(spark, spot_quotes), region)
+    found = _write_estimate(spark, normalize_torque(read_delivered_logs(spark, logs)), catalog, region, out)
+    register_tables(spark, database, f"(col0 string, col1 string, col2 string, col3 string, site string, "
+                    f"log_file string, landed_at timestamp) USING csv OPTIONS (sep ';', quote '') "
+                    f"PARTITIONED BY (site, log_file, landed_at) LOCATION '{logs}'", out)
+    return found
 
 
 def dependency_chain_usage(spark: SparkSession, tables: str) -> DataFrame:

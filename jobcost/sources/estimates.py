@@ -1,16 +1,17 @@
-"""The estimate table: priced jobs as unpartitioned Parquet."""
+"""The estimate table: priced jobs as unpartitioned Parquet, replaced by each run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobcost.schemas import ESTIMATE_COLUMN_NAMES
+from jobcost.sources.versions import current_version, new_version
 
 
-def write_estimates(estimates: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes the estimate table; by default refuses to touch an existing table."""
-    estimates.select(*ESTIMATE_COLUMN_NAMES).write.mode(mode).parquet(path)
+def write_estimates(estimates: DataFrame, path: str) -> None:
+    """Writes the estimate table at ``path``, replacing what readers saw there before."""
+    estimates.select(*ESTIMATE_COLUMN_NAMES).write.parquet(new_version(path))
 
 
 def read_estimates(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ESTIMATE_COLUMN_NAMES)
+    return spark.read.parquet(current_version(spark, path)).select(*ESTIMATE_COLUMN_NAMES)

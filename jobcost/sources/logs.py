@@ -7,30 +7,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcost.schemas import JOB_COLUMN_NAMES, PARTITION_COLUMNS, SLURM_EXPORT_SCHEMA
+from jobcost.sources.versions import current_version, new_version
+
+DELIVERY_SCHEMA = "value string, site string, log_file string, landed_at timestamp"
+
+
+def split_line(line: Column) -> list[Column]:
+    """The four fields of an accounting line; text from a fourth ``;`` on belongs to none."""
+    parts = F.split(line, ";")
+    return [F.get(parts, i).alias(f"col{i}") for i in range(4)]
 
 
 def read_accounting_log(spark: SparkSession, path: str, site: str | None = None) -> DataFrame:
     """Raw accounting files as (site, log_file, landed_at, col0, col1, col2, col3).
 
-    Each line is split on its first three ``;`` so a detail containing ``;`` stays whole.
     ``log_file`` is the file name; ``site`` is the given name or the parent folder's name,
     and ``landed_at`` the file's modification time.
     """
     lines = spark.read.format("text").load(path).select(
         "value", F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"))
-    parts = F.split(F.col("value"), ";", 4)
     folder = F.element_at(F.split(F.col("_path"), "/"), -2)
     return lines.select(
         (F.lit(site) if site else folder).alias("site"),
         F.element_at(F.split(F.col("_path"), "/"), -1).alias("log_file"),
-        "landed_at",
-        F.get(parts, 0).alias("col0"), F.get(parts, 1).alias("col1"),
-        F.get(parts, 2).alias("col2"), F.get(parts, 3).alias("col3"))
+        "landed_at", *split_line(F.col("value")))
+
+
+def read_delivered_logs(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Accounting files stored by delivery, as ``site=../log_file=../landed_at=../<file>``,
+    in the same columns; with ``stream`` as a stream of newly landed files."""
+    reader = spark.readStream if stream else spark.read
+    lines = reader.schema(DELIVERY_SCHEMA).text(path)
+    return lines.select("site", "log_file", "landed_at", *split_line(F.col("value")))
 
 
 def read_slurm_export(spark: SparkSession, path: str, site: str) -> DataFrame:
@@ -42,27 +55,28 @@ def read_slurm_export(spark: SparkSession, path: str, site: str) -> DataFrame:
 
 
 def write_slurm_export(export: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes Slurm rows as a pipe-delimited export with a header (one file)."""
-    (export.select(*SLURM_EXPORT_SCHEMA.fieldNames()).coalesce(1).write.mode(mode)
+    """Writes Slurm rows as pipe-delimited exports, each file with a header."""
+    (export.select(*SLURM_EXPORT_SCHEMA.fieldNames()).write.mode(mode)
      .option("sep", "|").option("header", True).option("quote", "").option("emptyValue", "")
      .csv(path))
 
 
-def write_jobs(jobs: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes the job table as Parquet partitioned by year/month/day.
+def write_jobs(jobs: DataFrame, path: str) -> None:
+    """Writes the job table as Parquet partitioned by year/month/day, replacing what readers
+    saw at ``path`` before.
 
     Rows are rebalanced on the date columns first: adaptive execution then merges small days
     into few files and splits a very busy day over several tasks (skew handling of
     ``REBALANCE``), so file sizes follow the data instead of the number of input splits.
     """
-    (jobs.hint("rebalance", *PARTITION_COLUMNS).write.mode(mode)
-     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+    (jobs.hint("rebalance", *PARTITION_COLUMNS).write
+     .partitionBy(*PARTITION_COLUMNS).parquet(new_version(path)))
 
 
 def read_jobs(spark: SparkSession, path: str, where=None) -> DataFrame:
     """Reads a written job table in its column order; ``where`` is pushed to the scan and
     prunes date partitions when it names year, month or day."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(current_version(spark, path))
     if where is not None:
         df = df.where(where)
     return df.select(*JOB_COLUMN_NAMES)

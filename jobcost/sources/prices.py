@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobcost.schemas import CATALOG_COLUMNS
+from jobcost.sources.versions import current_version, new_version
+
+PRICE_DUMP_SCHEMA = "sku string, fetched_at timestamp, doc string"
 
 SPOT_QUOTE_SCHEMA = T.StructType([
     T.StructField("instancetype", T.StringType()),
@@ -19,13 +22,8 @@ SPOT_QUOTE_SCHEMA = T.StructType([
 
 def read_price_documents(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines dumps of price documents as (sku, fetched_at, doc) with ``doc`` kept as text.
-
-    Each line is one product document; ``sku`` is read from it and ``fetched_at`` is the dump
-    file's modification time. Parsing is left to ``operators.offers``.
-    """
-    lines = spark.read.format("text").load(path).select(
-        F.col("value").alias("doc"), F.col("_metadata.file_modification_time").alias("fetched_at"))
-    return lines.select(F.get_json_object("doc", "$.product.sku").alias("sku"), "fetched_at", "doc")
+    Parsing is left to ``operators.offers``."""
+    return spark.read.schema(PRICE_DUMP_SCHEMA).json(path)
 
 
 def read_spot_history(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
@@ -33,22 +31,17 @@ def read_spot_history(spark: SparkSession, path: str, fmt: str = "json") -> Data
     return spark.read.schema(SPOT_QUOTE_SCHEMA).format(fmt).load(path)
 
 
-def write_price_catalog(catalog: DataFrame, path: str, by_region: bool = False,
-                        mode: str = "errorifexists") -> None:
-    """Writes a catalog as CSV with a header, columns alphabetical, prices with 5 decimals.
+def write_price_catalog(catalog: DataFrame, path: str, by_region: bool = False) -> None:
+    """Writes a catalog as CSV with a header, columns alphabetical, prices with 5 decimals,
+    replacing what readers saw at ``path`` before.
 
-    With ``by_region`` one file is written per region under ``region=<code>/``. An existing
-    catalog at ``path`` is left alone unless ``mode`` says otherwise; runs normally write a new
-    folder each time and readers take the newest.
+    With ``by_region`` one file is written per region under ``region=<code>/``.
     """
     cols = [F.col(c).cast(t).alias(c) if t.startswith("decimal") else F.col(c)
             for c, t in CATALOG_COLUMNS]
     w = catalog.select(*cols, *(["region"] if by_region else []))
-    if by_region:
-        w.repartition("region").write.mode(mode).partitionBy("region") \
-            .option("header", True).csv(path)
-    else:
-        w.coalesce(1).write.mode(mode).option("header", True).csv(path)
+    files = w.repartition("region").write.partitionBy("region") if by_region else w.coalesce(1).write
+    files.option("header", True).csv(new_version(path))
 
 
 def read_price_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -56,9 +49,8 @@ def read_price_catalog(spark: SparkSession, path: str) -> DataFrame:
 
     A folder written ``by_region`` also yields the ``region`` column.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.option("header", True).option("inferSchema", False).csv(current_version(spark, path))
     typed = [F.trim(F.col(c)).try_cast(t).alias(c) if t != "string" else F.col(c)
              for c, t in CATALOG_COLUMNS]
     extra = ["region"] if "region" in df.columns else []
     return df.select(*typed, *[F.col(c).cast("string") for c in extra])
-

@@ -1,0 +1,45 @@
+"""Written tables that a rerun replaces.
+
+Every run writes a whole new version into its own folder below the table's path, and readers
+take the newest version whose write has finished. So a failed run leaves the previous table
+readable, and a job that is still reading the old version is not disturbed. Nothing is deleted
+here: old versions can be removed once no reader needs them.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import SparkSession
+
+PREFIX = "version-"
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def new_version(path: str) -> str:
+    """The folder for the next version of the table at ``path``; names sort by time."""
+    return f"{path.rstrip('/')}/{PREFIX}{time.time_ns():020d}"
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest finished version, or ``path`` itself for a table without
+    versions."""
+    fs, p = _file_system(spark, path)
+    if not fs.exists(p):
+        return path
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p))
+    versions = [f"{path.rstrip('/')}/{n}" for n in names if n.startswith(PREFIX)]
+    finished = [v for v in versions if path_exists(spark, f"{v}/_SUCCESS")]
+    if versions and not finished:
+        raise FileNotFoundError(f"no finished version of the table at {path}")
+    return finished[-1] if finished else path

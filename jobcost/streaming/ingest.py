@@ -19,13 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobcost.operators.normalize import normalize_torque
 from jobcost.schemas import ACCT_LOG_SCHEMA, JOB_COLUMN_NAMES, JOB_SCHEMA_DDL, PARTITION_COLUMNS
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from jobcost.sources.versions import path_exists
 
 
 def first_delivery_rows(spark: SparkSession, batch: DataFrame, registry: str, batch_id: int) -> tuple:

@@ -1,4 +1,4 @@
-"""The estimate on a small hand-made log and catalog, the two matching plans, plan shape and
+"""The estimate on a small hand-made log and catalog, large catalogs, plan shape and
 properties on the regular tables. Log lines, users and prices are made up for the tests."""
 
 from decimal import Decimal
@@ -88,11 +88,9 @@ def test_keep_unpriced_and_on_demand_fallback(spark, scratch):
     assert got["101.head"] == ("x9.big", Decimal("0.01000"))
 
 
-def test_plans_agree_and_nothing_cheaper_fits(spark):
+def test_nothing_cheaper_fits(spark):
     tables = data_dir("sf0.01")
-    a = estimate.estimates(spark, tables, use_array=True).drop("attrs")
-    b = estimate.estimates(spark, tables, use_array=False).drop("attrs")
-    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    a = estimate.estimates(spark, tables).drop("attrs")
     card = estimate.region_catalog(spark, tables).where(F.col("spotprice").isNotNull())
     cheaper = a.alias("e").join(card.alias("o"), (F.col("o.vcpu") >= F.col("e.num_cpus"))
                                 & (F.col("o.memory") >= F.col("e.mem_gb"))
@@ -142,11 +140,22 @@ def test_slurm_jobs_estimate(spark, scratch):
     assert got == {"201": ("c5.2xlarge", "0.13"), "202": ("c5.xlarge", "1.77"), "204": ("c5.4xlarge", "0.13")}
 
 
-def test_join_plans_equal_array_plans(spark):
-    from collections import Counter
-    tables = data_dir("odd")
-    for fn in (estimate.feasible_job_offer_pairs, estimate.job_shape_offer_counts,
-               estimate.cheapest_region_per_job):
-        a = Counter(map(tuple, fn(spark, tables, use_array=True).collect()))
-        b = Counter(map(tuple, fn(spark, tables, use_array=False).collect()))
-        assert a == b, fn.__name__
+def test_large_catalog_equals_brute_force(spark):
+    # A made-up catalog of 100,000 offers in 600 sizes.
+    catalog = spark.range(100_000).selectExpr(
+        "0L discount", "id % 3 gpu", "concat(if(id % 7 = 0, 'p', 'c'), id) instancetype", "id % 50 * 4 memory",
+        "cast(9 as decimal(12,5)) ondemandprice", "cast(pmod(hash(id), 999983) / 1000 as decimal(12,5)) spotprice",
+        "id % 12 * 2 vcpu")
+    shapes = [(g, c, m) for g in (0, 1, None) for c in (1, 7, 22, 23, None) for m in (1, 100, 196, 200)]
+    jobs = spark.createDataFrame([(f"{i}", *s, 1, Decimal(1)) for i, s in enumerate(shapes)],
+                                 "id string, num_gpus int, num_cpus int, mem_gb long, node_ct int, walltime_hrs decimal(12,3)") \
+        .selectExpr("'s' site", "id job_id", "*")
+    offers = catalog.collect()
+    fitting = {str(i): sorted((o.spotprice, o.instancetype) for o in offers
+                              if None not in s and o.vcpu >= s[1] and o.memory >= s[2]
+                              and (s[0] == 0 or o.instancetype.startswith("p"))) for i, s in enumerate(shapes)}
+    found = {r.id: (r.spotprice, r.instancetype) for r in M.estimate_costs(jobs, catalog).collect()}
+    assert found == {i: f[0] for i, f in fitting.items() if f}
+    counts = {(r.job_class, r.num_cpus, r.mem_gb): r.offers for r in M.shape_offer_counts(jobs, catalog).collect()}
+    assert counts == {("gpu" if g else "cpu", c, m): len(fitting[str(i)])
+                      for i, (g, c, m) in enumerate(shapes) if g is not None}

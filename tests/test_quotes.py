@@ -21,9 +21,8 @@ def offers(spark):
 def test_gpu_jobs_need_as_many_gpus_as_they_ask_for(spark):
     jobs = spark.createDataFrame([(g, 4, 8, 1, Decimal(1)) for g in (0, 1, 2, 5, None)],
                                  "num_gpus int, num_cpus int, mem_gb long, node_ct int, walltime_hrs decimal(12,3)")
-    for use_array in (True, False):
-        found = M.estimate_costs(jobs, offers(spark), use_array=use_array, count_gpus=True).collect()
-        assert {r.num_gpus: r.instancetype for r in found} == {0: "pn", 1: "p1", 2: "p4"}
+    found = M.estimate_costs(jobs, offers(spark), count_gpus=True).collect()
+    assert {r.num_gpus: r.instancetype for r in found} == {0: "pn", 1: "p1", 2: "p4"}
 
 
 def test_quotes_read_every_kind_of_request(spark, monkeypatch):

@@ -1,7 +1,8 @@
 """Round trips for sinks and readers, and partition pruning of the job table."""
 
-import os
+import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobcost.operators.normalize import normalize_slurm
@@ -43,14 +44,27 @@ def test_slurm_export_round_trip(spark, scratch):
 def test_catalog_csv_round_trip(spark, scratch):
     built = catalog.price_catalog(spark, data_dir("sf0.01"), "nw-east-1").drop("region")
     write_price_catalog(built, f"{scratch}/cat")
-    text = open([f"{scratch}/cat/{p}" for p in os.listdir(f"{scratch}/cat")
-                 if p.endswith(".csv")][0]).read().splitlines()
+    [file] = glob.glob(f"{scratch}/cat/*/*.csv")
+    text = open(file).read().splitlines()
     assert text[0] == "discount,gpu,instancetype,memory,ondemandprice,spotprice,vcpu"
     assert all(len(line.split(",")[4].split(".")[1]) == 5 for line in text[1:])
     back = read_price_catalog(spark, f"{scratch}/cat")
     assert back.exceptAll(built).count() == 0 and built.exceptAll(back).count() == 0
 
 
+def test_rerun_replaces_and_failed_run_leaves_the_old_table(spark, scratch):
+    jobs = logs.torque_jobs(spark, data_dir("sf0.001"))
+    write_jobs(jobs, f"{scratch}/jobs")
+    write_jobs(jobs.limit(3), f"{scratch}/jobs")
+    assert read_jobs(spark, f"{scratch}/jobs").count() == 3
+    with pytest.raises(Exception, match="failed on purpose"):
+        write_jobs(jobs.withColumn("user", F.raise_error(F.lit("failed on purpose")).cast("string")), f"{scratch}/jobs")
+    assert read_jobs(spark, f"{scratch}/jobs").count() == 3
+    for region in ("nw-east-1", "nw-east-1"):
+        found = catalog.build_price_catalog(spark, data_dir("sf0.001"), region, out=f"{scratch}/catalog")
+    assert found.count() == catalog.price_catalog(spark, data_dir("sf0.001"), region).count()
+
+
 def test_job_table_round_trip_and_pruning(spark, scratch):
     tables = data_dir("sf0.01")
     jobs = logs.torque_jobs(spark, tables)
@@ -65,12 +79,12 @@ def test_job_table_round_trip_and_pruning(spark, scratch):
     assert ranged.count() == expected.count()
 
 
-def test_accounting_text_reader_splits_on_first_three(spark, scratch):
+def test_accounting_text_reader_drops_a_fifth_field(spark, scratch):
     # A made-up line whose detail contains ';'.
     with open(f"{scratch}/20260101", "w") as f:
         f.write("01/01/2026 00:00:01;E;1.srv;user=a jobname=x;y\n")
     row = read_accounting_log(spark, f"{scratch}/20260101", site="s").first()
-    assert (row["col1"], row["col2"], row["col3"], row["log_file"]) == ("E", "1.srv", "user=a jobname=x;y", "20260101")
+    assert (row["col1"], row["col2"], row["col3"], row["log_file"]) == ("E", "1.srv", "user=a jobname=x", "20260101")
 
 
 def test_reports_from_written_job_table(spark, scratch):
