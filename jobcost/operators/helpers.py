@@ -22,11 +22,6 @@ def latest_first(ts: Column) -> Column:
     return -F.unix_micros(ts)
 
 
-def largest_first(c: Column) -> Column:
-    """Order key that sorts a numeric column from the largest to the smallest."""
-    return -c
-
-
 def nulls_last(c: Column) -> list[Column]:
     """Order keys that sort ``c`` ascending with NULLs after all values."""
     return [c.isNull(), c]
