@@ -9,8 +9,9 @@ and the main text is what fills them, less those whose elements are known to hol
 (menus, adverts, forms, comments and the like). If a page has an article element, only slots
 inside it count, and text there is never taken for template, so copies of an article keep it.
 
-A null or empty page has no text. A host with one page has no template. Pages are extracted one
-by one, so repeated rows and null ids are treated like any other.
+A null or empty page has no text. A host with one page has no template. Pages of a host with the
+same text are copies, such as two URLs of one page or a repeated row. They count as one page when
+the template is deduced, or their own text would look like template, and each gets its text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -109,12 +111,15 @@ def holds_other(block: Block) -> bool:
     return False
 
 
-def page_tokens(html: str | None) -> Counter:
-    """Occurrences of the page's tokens: container paths, and blocks that are not in articles."""
+def page_tokens(html: str | None) -> tuple[int, Counter]:
+    """A hash of the page's text, equal for copies, and the occurrences of the page's tokens:
+    container paths, and blocks that are not in articles."""
     blocks, tokens = read_blocks(html)
+    text = "\n".join(b.text for b in blocks if not holds_other(b))
+    content = int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), signed=True)
     tokens[""] = 1   # the page as a whole
     tokens.update(f"{'/'.join(b.path)}>{b.text}" for b in blocks if not in_article(b) and not holds_other(b))
-    return tokens
+    return content, tokens
 
 
 def nest_classes(classes: Iterable[Iterable[str]]) -> set[str]:
@@ -141,15 +146,15 @@ def main_text(html: str | None, template: set[str]) -> str:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, classes) for every host with at least two of ``pages`` (host, html)."""
+    """(host, classes) for every host with at least two different ``pages`` (host, html)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(host, token, page, n) for host, page, html in
-                     zip(batch["host"], batch["page"], batch["html"]) for token, n in page_tokens(html).items()]
+            found = [(host, token, page, n) for host, html in zip(batch["host"], batch["html"])
+                     for page, tokens in [page_tokens(html)] for token, n in tokens.items()]
             yield pd.DataFrame(found, columns=["host", "token", "page", "n"])
 
-    tokens = (pages.select("host", "html", F.xxhash64("url", "html").alias("page"))
-              .mapInPandas(count, "host string, token string, page long, n long"))
+    tokens = (pages.select("host", "html").mapInPandas(count, "host string, token string, page long, n long")
+              .groupBy("host", "token", "page").agg(F.max("n").alias("n")))
     vector = F.sum(F.xxhash64("page", "n").cast("decimal(20, 0)"))
     vectors = stored(tokens.groupBy("host", "token").agg(vector.alias("vector"), F.count("*").alias("n_pages"))
                      .where("n_pages > 1"), "page-tokens")

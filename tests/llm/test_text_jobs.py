@@ -115,6 +115,17 @@ def test_shared_notices_are_template(spark):
     assert {(r.page_id, r.text) for r in found} == {*((i, f"story {i}") for i in range(4)), (None, "")}
 
 
+def test_copied_pages_keep_their_text(spark):
+    page = "<body><div class='{0}'><p>story {0}</p></div></body>"
+    rows = [(1, "http://two/a", page.format("x")), (2, "http://two/b", page.format("x")),
+            (3, "http://same/", page.format("y")), (3, "http://same/", page.format("y")),
+            *((i, f"http://half/{i}", page.format("z" if i > 5 else i)) for i in range(4, 8))]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in found) == [
+        (1, "story x"), (2, "story x"), (3, "story y"), (3, "story y"),
+        (4, "story 4"), (5, "story 5"), (6, "story z"), (7, "story z")]
+
+
 def test_held_out_languages(spark):
     tables = data_dir("sf0.01")
     known = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
