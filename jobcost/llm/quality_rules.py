@@ -11,7 +11,9 @@ rows and null ids get the same verdict as any other, and an empty table gives an
 
 from __future__ import annotations
 
+import re
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
@@ -26,6 +28,7 @@ from jobcost.sources.tables import read_table
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+NOT_ASCII = re.compile(r"[^\x00-\x7F]+")
 REPEAT_WINDOW = 8
 SAMPLE_ROWS = 1000
 
@@ -114,9 +117,16 @@ def stutters(t: Text) -> bool:
 
 
 def shouts(t: Text) -> bool:
-    """More capitals than small letters."""
+    """More capitals than other letters, of any script."""
+    small = len(t.data) - len(t.data.translate(None, CAPITALS.lower()))
+    if 2 * small >= len(t.text):    # the rest cannot outnumber them
+        return False
     capitals = len(t.data) - len(t.data.translate(None, CAPITALS))
-    return capitals > len(t.data) - len(t.data.translate(None, CAPITALS.lower()))
+    if not t.text.isascii():
+        for char, n in Counter("".join(NOT_ASCII.findall(t.text))).items():
+            if char.isalpha():
+                capitals, small = (capitals + n, small) if char.isupper() else (capitals, small + n)
+    return capitals > small
 
 
 def odd_word_lengths(t: Text) -> bool:

@@ -43,6 +43,13 @@ def test_repeated_words_equal_brute_force():
     assert quality_rules.Text(None).n_repeat_words == 0
 
 
+def test_capitals_are_compared_with_letters_of_all_scripts():
+    shouts = lambda text: quality_rules.shouts(quality_rules.Text(text))
+    for text in ("Страны NATO провели встречу", "قال NATO إن الاجتماع", "NATO 회원국들이 회의를 열었다", "Οι χώρες του NATO", "Ab", "12", None):
+        assert not shouts(text)
+    assert shouts("BUY now NOW") and shouts("КУПИТЕ СЕЙЧАС NOW или") and shouts("ÄÖÜ é")
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     for text in ("A b c d\x0be", "one two", "x x x x x"):
         words = text.lower().split()
