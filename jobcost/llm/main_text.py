@@ -45,10 +45,12 @@ NO_CONTAINER = frozenset("p h1 h2 h3 h4 h5 h6 hr input link meta source area bas
 CLOSED_BY_NEXT = frozenset("li dt dd tr td th option".split())
 ARTICLES = frozenset(("article", "main"))
 OTHER_ELEMENTS = frozenset("head nav footer aside form menu select dialog".split())
+#: What a name after no-, has- or with- tells is the layout, not what an element holds.
 OTHER_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal|"
-    r"sidebar|side|nav\w*|menu|breadcrumbs?|header|footer|comments?|replies|respond|disqus|related|share|"
+    r"(?:^|[^a-z])(?<!\bno[-_])(?<!\bhas[-_])(?<!\bwith[-_])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal|"
+    r"sidebar|side|nav\w*|menu|breadcrumbs?|footer|comments?|replies|respond|disqus|related|share|"
     r"sharing|social|newsletter|subscribe|search|login)(?:$|[^a-z])", re.I)
+HEADER_NAMES = re.compile(r"(?:^|[^a-z])header(?:$|[^a-z])", re.I)
 
 
 class Block(NamedTuple):
@@ -57,13 +59,17 @@ class Block(NamedTuple):
 
 
 def read_blocks(html: str | None) -> tuple[list[Block], Counter]:
-    """Text blocks in page order, and how often each container path occurs."""
+    """Text blocks in page order, less those known to hold something else than main text, and
+    how often each container path occurs."""
     blocks, paths, open_, text, at = [], Counter(), [], [], 0
+    articles = Counter()    # characters in each article, by its path and how many had that path before
     html = html or ""
 
     def close_block() -> None:
         if words := unescape("".join(text)).split():
             blocks.append(Block(tuple(open_), " ".join(words)))
+            if article := innermost_article(blocks[-1].path):
+                articles[article, paths["/".join(article)]] += len(blocks[-1].text)
         text.clear()
 
     for found in MARKUP.finditer(html):
@@ -91,23 +97,36 @@ def read_blocks(html: str | None) -> tuple[list[Block], Counter]:
             paths["/".join(open_)] += 1
     text.append(html[at:])
     close_block()
-    return blocks, paths
+    longest = max(articles, key=articles.get)[0] if articles else ()
+    other = {path for path in {b.path for b in blocks} if holds_other(path, longest)}
+    return [b for b in blocks if b.path not in other], paths
 
 
-def in_article(block: Block) -> bool:
-    return any(e.partition(".")[0] in ARTICLES for e in block.path)
+def innermost_article(path: tuple[str, ...]) -> tuple[str, ...]:
+    """``path`` up to its last article or main element; empty if there is none."""
+    for depth in range(len(path), 0, -1):
+        if path[depth - 1].partition(".")[0] in ARTICLES:
+            return path[:depth]
+    return ()
 
 
-def holds_other(block: Block) -> bool:
-    """Whether an element around the block is known to hold something else than main text."""
-    inside = False
-    for element in block.path:
+def holds_other(path: tuple[str, ...], longest: tuple[str, ...] = ()) -> bool:
+    """Whether an element of ``path`` is known to hold something else than main text.
+
+    Names say nothing about articles and what encloses the page's longest one. Articles inside
+    another are judged by name, since comments are often marked up so.
+    """
+    inside = ""
+    for depth, element in enumerate(path, 1):
         tag, _, names = element.partition(".")
         if tag in OTHER_ELEMENTS or tag == "header" and not inside:
             return True
-        if names and tag not in ("html", "body") and OTHER_NAMES.search(names):
+        is_article = tag in ARTICLES
+        if (names and tag not in ("html", "body") and not (is_article and inside != "article")
+                and path[:depth] != longest[:depth]
+                and (OTHER_NAMES.search(names) or not inside and HEADER_NAMES.search(names))):
             return True
-        inside = inside or tag in ARTICLES
+        inside = tag if is_article else inside
     return False
 
 
@@ -115,10 +134,10 @@ def page_tokens(html: str | None) -> tuple[int, Counter]:
     """A hash of the page's text, equal for copies, and the occurrences of the page's tokens:
     container paths, and blocks that are not in articles."""
     blocks, tokens = read_blocks(html)
-    text = "\n".join(b.text for b in blocks if not holds_other(b))
+    text = "\n".join(b.text for b in blocks)
     content = int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), signed=True)
     tokens[""] = 1   # the page as a whole
-    tokens.update(f"{'/'.join(b.path)}>{b.text}" for b in blocks if not in_article(b) and not holds_other(b))
+    tokens.update(f"{'/'.join(b.path)}>{b.text}" for b in blocks if not innermost_article(b.path))
     return content, tokens
 
 
@@ -140,9 +159,9 @@ def _parent(token: str) -> str:
 def main_text(html: str | None, template: set[str]) -> str:
     """What fills the template's slots for main text, one block a line."""
     blocks = read_blocks(html)[0]
-    has_article = any(map(in_article, blocks))
-    return "\n".join(b.text for b in blocks if not holds_other(b) and (
-        in_article(b) if has_article else f"{'/'.join(b.path)}>{b.text}" not in template))
+    has_article = any(innermost_article(b.path) for b in blocks)
+    return "\n".join(b.text for b in blocks if (
+        innermost_article(b.path) if has_article else f"{'/'.join(b.path)}>{b.text}" not in template))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

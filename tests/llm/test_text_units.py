@@ -101,6 +101,17 @@ def test_main_text_leaves_out_everything_else():
     assert main_text.main_text(None, set()) == main_text.main_text("<p>", set()) == ""
 
 
+def test_names_of_wrappers_and_articles_do_not_drop_main_text():
+    text = lambda html: main_text.main_text(html, set())
+    page = ("<div class='{}'><article class='no-sidebar share'><header class='entry-header'><h1>Title</h1></header>"
+            "<p>a long story</p></article><div class=sidebar>more</div></div>")
+    assert text(page.format("content-with-sidebar")) == text(page.format("side header")) == "Title\na long story"
+    assert text("<div class='has-sidebar'><p>story</p><div class='page-header'>site</div></div>") == "story"
+    assert text("<main><div id=side><article>a story</article></div><div id=comments><article>nice</article></div>"
+                "</main>") == "a story"
+    assert text("<article>a story<article class=comment>nice</article></article>") == "a story"
+
+
 def test_classes_nest_from_the_page_inwards():
     classes = [["body/div", "body/div>Hello"], ["body"], ["gone", "gone/p>text", "away/p"], ["body>alone"]]
     assert main_text.nest_classes(classes) == {"", "body", "body/div", "body/div>Hello", "gone"}
