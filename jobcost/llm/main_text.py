@@ -1,13 +1,14 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
-Every page is read as a row of tokens: the paths of its container elements, and its text blocks
-outside of articles. On each host, tokens with the same occurrence vector, which says how often
+Every page is read as a row of tokens: the paths of its container elements, and its text blocks.
+On each host, tokens with the same occurrence vector, which says how often
 a token occurs on each page, form an equivalence class. A class is valid if it covers at least
 half of the host's pages and holds an element, so text alone never makes one. Nested by what lies
 inside of what, the valid classes are the host's template. What is left between the template's tokens are its slots,
 and the main text is what fills them, less those whose elements are known to hold something else
 (menus, adverts, forms, comments and the like). If a page has an article element, only slots
-inside it count, and text there is never taken for template, so copies of an article keep it.
+inside it count. Text there is taken for template from three different pages on: two may as well be
+versions of one article.
 
 A null or empty page has no text. A host with one page has no template. Pages of a host with the
 same text are copies, such as two URLs of one page or a repeated row. They count as one page when
@@ -130,15 +131,21 @@ def holds_other(path: tuple[str, ...], longest: tuple[str, ...] = ()) -> bool:
     return False
 
 
-def page_tokens(html: str | None) -> tuple[int, Counter]:
-    """A hash of the page's text, equal for copies, and the occurrences of the page's tokens:
-    container paths, and blocks that are not in articles."""
+def text_token(block: Block) -> str:
+    """The block's path and a hash of its text, which is much shorter than most texts."""
+    return f"{'/'.join(block.path)}>{blake2b(block.text.encode(errors='replace'), digest_size=16).hexdigest()}"
+
+
+def page_tokens(html: str | None) -> tuple[int, Counter, set[str]]:
+    """A hash of the page's text, equal for copies; the occurrences of the page's tokens, which
+    are container paths and text blocks; and those tokens that are text in articles."""
     blocks, tokens = read_blocks(html)
     text = "\n".join(b.text for b in blocks)
     content = int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), signed=True)
     tokens[""] = 1   # the page as a whole
-    tokens.update(f"{'/'.join(b.path)}>{b.text}" for b in blocks if not innermost_article(b.path))
-    return content, tokens
+    texts = [(text_token(b), b) for b in blocks]
+    tokens.update(token for token, _ in texts)
+    return content, tokens, {token for token, b in texts if innermost_article(b.path)}
 
 
 def nest_classes(classes: Iterable[Iterable[str]]) -> set[str]:
@@ -160,23 +167,25 @@ def main_text(html: str | None, template: set[str]) -> str:
     """What fills the template's slots for main text, one block a line."""
     blocks = read_blocks(html)[0]
     has_article = any(innermost_article(b.path) for b in blocks)
-    return "\n".join(b.text for b in blocks if (
-        innermost_article(b.path) if has_article else f"{'/'.join(b.path)}>{b.text}" not in template))
+    return "\n".join(b.text for b in blocks if (innermost_article(b.path) or not has_article)
+                     and text_token(b) not in template)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """(host, classes) for every host with at least two different ``pages`` (host, html)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(host, token, page, n) for host, html in zip(batch["host"], batch["html"])
-                     for page, tokens in [page_tokens(html)] for token, n in tokens.items()]
-            yield pd.DataFrame(found, columns=["host", "token", "page", "n"])
-
-    tokens = (pages.select("host", "html").mapInPandas(count, "host string, token string, page long, n long")
-              .groupBy("host", "token", "page").agg(F.max("n").alias("n")))
+            found = [(host, token, page, n, 3 if token in inside else 2)
+                     for host, html in zip(batch["host"], batch["html"])
+                     for page, tokens, inside in [page_tokens(html)] for token, n in tokens.items()]
+            yield pd.DataFrame(found, columns=["host", "token", "page", "n", "least"])
+
+    tokens = (pages.select("host", "html")
+              .mapInPandas(count, "host string, token string, page long, n long, least int")
+              .groupBy("host", "token", "page", "least").agg(F.max("n").alias("n")))
     vector = F.sum(F.xxhash64("page", "n").cast("decimal(20, 0)"))
-    vectors = stored(tokens.groupBy("host", "token").agg(vector.alias("vector"), F.count("*").alias("n_pages"))
-                     .where("n_pages > 1"), "page-tokens")
+    vectors = stored(tokens.groupBy("host", "token", "least").agg(vector.alias("vector"), F.count("*").alias("n_pages"))
+                     .where("n_pages >= least"), "page-tokens")
     sizes = vectors.where("token = ''").select("host", F.col("n_pages").alias("of"))
     return (vectors.join(sizes, "host").where("2 * n_pages >= of")
             .groupBy("host", "vector").agg(F.collect_list("token").alias("tokens"))

@@ -115,6 +115,15 @@ def test_shared_notices_are_template(spark):
     assert {(r.page_id, r.text) for r in found} == {*((i, f"story {i}") for i in range(4)), (None, "")}
 
 
+def test_notices_inside_articles_are_template(spark):
+    page = "<body><main><div class=box>Win a prize</div><p>story {}</p><p>the end</p></main></body>"
+    rows = [(i, f"http://h/{i}", page.format(i)) for i in range(3)]
+    rows += [(i, f"http://two/{i}", f"<article><p>long story</p><p>version {i}</p></article>") for i in (3, 4)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text) for r in found} == {
+        *((i, f"story {i}") for i in range(3)), *((i, f"long story\nversion {i}") for i in (3, 4))}
+
+
 def test_copied_pages_keep_their_text(spark):
     page = "<body><div class='{0}'><p>story {0}</p></div></body>"
     rows = [(1, "http://two/a", page.format("x")), (2, "http://two/b", page.format("x")),
