@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcost.llm.storage import stored
+from jobcost.sources.tables import read_table
 
 DAMPING = 0.85
 ROUNDS = 12
@@ -97,3 +98,9 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES
     by_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
     return ruled.join(standing, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruling", by_host).alias("verdict"), "trust", "distrust")
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Verdict on every stored page, from the rules and the links that the pages hold."""
+    pages = read_table(spark, tables, "pages")
+    return judge_urls(pages, page_links(pages))

@@ -108,6 +108,14 @@ def test_url_rules_and_trust(spark):
         6: ("", "", None, "allow"), 7: ("", "", None, "allow")}
 
 
+def test_stored_pages_are_judged_by_their_own_links(spark, scratch):
+    link = "<a href='http://bad.net/es/'>x</a>"
+    rows = [(1, "http://bad.net/es/", ""), (2, "http://a.org/", ""), (3, "http://b.org/", link), (4, "http://c.org/", "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = {r.page_id: r.verdict for r in link_trust.page_verdicts(spark, scratch).collect()}
+    assert found == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
 def test_shared_notices_are_template(spark):
     page = "<body><div><p>Welcome to us</p></div><div><p>story {}</p></div></body>"
     rows = [(i, "http://h/", page.format(i)) for i in range(4)] + [(None, None, None)]
