@@ -4,7 +4,8 @@ Rules name a host and the beginning of a path, and the longest that fits a URL d
 none fits, the host's standing decides: trust starts at hosts with allowed pages and follows
 links (who is linked from trusted hosts is trusted), distrust starts at hosts with blocked pages
 and follows links backwards (who links to blocked hosts is suspect). Both are personalised
-PageRanks. A host is blocked if its distrust outweighs its trust.
+PageRanks, repeated until they have settled and no further host is reached. A host is blocked if
+its distrust outweighs its trust.
 
 A URL that is null or has no ``://`` has an empty host and path, which no rule fits. Rows are
 judged one by one, so repeated rows and null ids are treated like any other. Links to hosts that
@@ -23,7 +24,7 @@ from jobcost.llm.storage import stored
 from jobcost.sources.tables import read_table
 
 DAMPING = 0.85
-ROUNDS = 12
+TOLERANCE = 1e-9   # summed change of all ranks in a round; either kind of rank sums up to 1 at most
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -60,9 +61,10 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(src, dst) hosts of the absolute links in ``pages`` (url, html); relative ones stay on
-    their host and say nothing."""
-    targets = F.array_distinct(F.regexp_extract_all("html", F.lit(r"""(?i)\bhref\s*=\s*["']?(https?://[^"'\s>]+)""")))
+    """(src, dst) hosts of the links in ``pages`` (url, html) that name a host, with or without a
+    scheme; others stay on their host and say nothing."""
+    found = F.regexp_extract_all("html", F.lit(r"""(?i)\bhref\s*=\s*["']?((?:https?:)?//[^"'\s>]+)"""))
+    targets = F.array_distinct(F.transform(found, lambda link: F.regexp_replace(link, "^//", "http://")))
     return (pages.select(url_host(F.col("url")).alias("src"), F.explode(targets).alias("link"))
             .select("src", url_host(F.col("link")).alias("dst")))
 
@@ -79,12 +81,18 @@ def host_standing(links: DataFrame, seeds: DataFrame) -> DataFrame:
     total = start.groupBy("kind").agg(F.sum("n").alias("of"))
     start = (start.where("n > 0").join(F.broadcast(total), "kind")   # two rows
              .select("kind", "host", (F.col("n") / F.col("of")).alias("mass")).checkpoint())
-    ranks = start
-    for _ in range(ROUNDS):
+    unknown = F.lit(None).cast("double").alias("before")
+    ranks, settled = start, False
+    while not settled:
         passed = edges.join(ranks, ["kind", "host"]).select(
-            "kind", F.col("dst").alias("host"), (DAMPING * F.col("mass") * F.col("share")).alias("mass"))
-        ranks = (start.select("kind", "host", ((1 - DAMPING) * F.col("mass")).alias("mass")).union(passed)
-                 .groupBy("kind", "host").agg(F.sum("mass").alias("mass")).checkpoint())
+            "kind", F.col("dst").alias("host"), (DAMPING * F.col("mass") * F.col("share")).alias("mass"), unknown)
+        ranks = (start.select("kind", "host", ((1 - DAMPING) * F.col("mass")).alias("mass"), unknown).union(passed)
+                 .union(ranks.select("kind", "host", F.lit(0.0), F.col("mass")))
+                 .groupBy("kind", "host").agg(F.sum("mass").alias("mass"), F.sum("before").alias("before"))
+                 .checkpoint())
+        change = ranks.agg(F.sum(F.abs(F.col("mass") - F.coalesce("before", F.lit(0.0)))).alias("mass"),
+                           F.count_if(F.col("before").isNull()).alias("new_hosts")).first()
+        settled = not change.new_hosts and (change.mass or 0.0) < TOLERANCE
     score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0))
     return ranks.groupBy("host").agg(score("trust").alias("trust"), score("distrust").alias("distrust"))
 

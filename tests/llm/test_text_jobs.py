@@ -108,6 +108,22 @@ def test_url_rules_and_trust(spark):
         6: ("", "", None, "allow"), 7: ("", "", None, "allow")}
 
 
+def test_trust_spreads_until_it_settles(spark):
+    chain = [(f"h{i}", f"h{i + 1}") for i in range(15)]
+    ring = [("a", "b"), ("b", "a")]
+    seeds = spark.createDataFrame([("h15", 0, 1), ("a", 1, 0)], "host string, n_allowed long, n_blocked long")
+    found = {r.host: r for r in link_trust.host_standing(spark.createDataFrame(chain + ring, "src string, dst string"),
+                                                         seeds).collect()}
+    assert found["h0"].distrust == pytest.approx(0.15 * 0.85 ** 15) and found["h0"].trust == 0
+    assert found["a"].trust == pytest.approx(0.15 / (1 - 0.85 ** 2), abs=1e-8)
+
+
+def test_links_without_a_scheme_lead_to_other_hosts(spark):
+    html = "<a href='//Other.org/x?u=http://no.org'>x</a> <a href=https://b.org>y</a> <a href='/own//path'>z</a>"
+    pages = spark.createDataFrame([("http://a.org/", html)], "url string, html string")
+    assert {tuple(r) for r in link_trust.page_links(pages).collect()} == {("a.org", "other.org"), ("a.org", "b.org")}
+
+
 def test_stored_pages_are_judged_by_their_own_links(spark, scratch):
     link = "<a href='http://bad.net/es/'>x</a>"
     rows = [(1, "http://bad.net/es/", ""), (2, "http://a.org/", ""), (3, "http://b.org/", link), (4, "http://c.org/", "")]
