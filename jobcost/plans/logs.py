@@ -17,7 +17,6 @@ from jobcost.operators import records as R
 from jobcost.session import shared_dir
 from jobcost.sources.logs import read_jobs, write_jobs
 from jobcost.sources.tables import read_acct_log
-from jobcost.sources.versions import current_version
 
 
 def finished_job_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,4 +102,4 @@ def write_sge_job_table(spark: SparkSession, tables: str, out: str | None = None
     out = out or shared_dir(spark, "sge-jobs")
     jobs = N.sge_job_table(read_acct_log(spark, tables))
     write_jobs(R.widen_attributes(jobs), out)
-    return spark.read.parquet(current_version(spark, out)).select(*[c for c in jobs.columns if c != "attrs"])
+    return spark.read.parquet(out).select(*[c for c in jobs.columns if c != "attrs"])

@@ -25,8 +25,8 @@ from jobcost.sources.estimates import read_estimates, write_estimates
 from jobcost.sources.logs import read_delivered_logs, read_jobs, write_jobs
 from jobcost.sources.prices import (read_price_catalog, read_price_documents, read_spot_history,
                                     write_price_catalog)
+from jobcost.sources.replace import replace_table
 from jobcost.sources.tables import read_acct_log, read_table, table_path
-from jobcost.sources.versions import current_version
 
 SCHEDULERS = ("torque", "sge", "slurm")
 
@@ -90,7 +90,7 @@ def late_file_partition_reload(spark: SparkSession, tables: str,
     rebuilt = all_jobs.join(late_days, on_days, "left_semi")
     (rebuilt.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS)
-     .parquet(current_version(spark, out)))
+     .parquet(out))
     return read_jobs(spark, out)
 
 
@@ -107,28 +107,27 @@ def repricing_merge_upsert(spark: SparkSession, tables: str, region: str = DEFAU
     merges the pricing with the full card into it by id: changed ids updated, new ids
     inserted, ids no longer priced deleted.
 
-    Without a transactional table format the merge is written as a new version folder
-    (``version=2``): the new pricing, compared by id with version 1. Readers take the highest version.
+    Without a transactional table format the merged table is written whole and then takes the
+    place of the first one.
     """
     out = out or shared_dir(spark, "estimates-by-id")
     jobs = normalize_torque(read_acct_log(spark, tables))
     card = read_table(spark, tables, "rate_card")
     run1 = _estimate_by_id(jobs, _typed(card.where(F.col("uploaded_at") < F.to_timestamp(F.lit(first_cutoff)))), region)
-    run1.withColumn("updated", F.lit(True)).write.parquet(f"{out}/version=1")
-    old = spark.read.parquet(f"{out}/version=1")
+    replace_table(spark, out, run1.withColumn("updated", F.lit(True)).write.parquet)
+    old = spark.read.parquet(out)
     new = _estimate_by_id(jobs, _typed(card), region)
     o = old.select("id", *[F.col(c).alias(f"o_{c}") for c in ("instancetype", "spotprice", "job_cost")])
     merged = new.join(o, "id", "left")
-    # An id absent from version 1 (inserted) has no old offer; priced rows always have one.
+    # An id absent from run 1 (inserted) has no old offer; priced rows always have one.
     inserted = F.col("o_instancetype").isNull()
     changed = ~(F.col("instancetype").eqNullSafe(F.col("o_instancetype"))
                 & F.col("spotprice").eqNullSafe(F.col("o_spotprice"))
                 & F.col("job_cost").eqNullSafe(F.col("o_job_cost")))
-    merged.select("id", "site", "job_id", "instancetype", "spotprice", "job_cost",
-                  (inserted | changed).alias("updated")) \
-        .write.parquet(f"{out}/version=2")
-    return spark.read.parquet(f"{out}/version=2").select(
-        "id", "site", "job_id", "instancetype", "spotprice", "job_cost", "updated")
+    merged = merged.select("id", "site", "job_id", "instancetype", "spotprice", "job_cost",
+                           (inserted | changed).alias("updated"))
+    replace_table(spark, out, merged.write.parquet)
+    return spark.read.schema(merged.schema).parquet(out)
 
 
 def register_tables(spark: SparkSession, database: str, raw_log: str, root: str) -> DataFrame:
@@ -137,13 +136,12 @@ def register_tables(spark: SparkSession, database: str, raw_log: str, root: str)
 
     Partitioned tables get their partitions recovered, so filters in SQL prune folders.
     """
-    jobs, catalog, estimates = (current_version(spark, f"{root}/{t}") for t in ("jobs", "catalog", "estimates"))
     prices = ", ".join(f"{name} {kind}" for name, kind in CATALOG_COLUMNS)
     specs = {
         "o_raw": raw_log,
-        "o_pricing": f"({prices}) USING csv OPTIONS (header 'true') LOCATION '{catalog}'",
-        "p_hpc": f"({JOB_SCHEMA_DDL}) USING parquet PARTITIONED BY (year, month, day) LOCATION '{jobs}'",
-        "p_estimate": f"USING parquet LOCATION '{estimates}'",
+        "o_pricing": f"({prices}) USING csv OPTIONS (header 'true') LOCATION '{root}/catalog'",
+        "p_hpc": f"({JOB_SCHEMA_DDL}) USING parquet PARTITIONED BY (year, month, day) LOCATION '{root}/jobs'",
+        "p_estimate": f"USING parquet LOCATION '{root}/estimates'",
     }
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/db'")
     counts = None
@@ -159,10 +157,10 @@ def register_tables(spark: SparkSession, database: str, raw_log: str, root: str)
 
 
 def register_estimator_tables(spark: SparkSession, tables: str, database: str = "jobcost",
-                              region: str = DEFAULT_REGION) -> DataFrame:
+                              region: str = DEFAULT_REGION, root: str | None = None) -> DataFrame:
     """Writes the job table, catalog and estimates and registers them, with the raw log, as
     external tables of ``database`` for SQL users; returns (table, rows) for each."""
-    root = shared_dir(spark, "warehouse")
+    root = root or shared_dir(spark, "warehouse")
     card = _typed(read_table(spark, tables, "rate_card")).where(F.col("region") == region)
     _write_estimate(spark, normalize_torque(read_acct_log(spark, tables)), card, region, root)
     return register_tables(spark, database, f"USING parquet LOCATION '{table_path(tables, 'acct_log')}'", root)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcost.schemas import JOB_COLUMN_NAMES, PARTITION_COLUMNS, SLURM_EXPORT_SCHEMA
-from jobcost.sources.versions import current_version, new_version
+from jobcost.sources.replace import replace_table
 
 DELIVERY_SCHEMA = "value string, site string, log_file string, landed_at timestamp"
 
@@ -62,21 +62,21 @@ def write_slurm_export(export: DataFrame, path: str, mode: str = "errorifexists"
 
 
 def write_jobs(jobs: DataFrame, path: str) -> None:
-    """Writes the job table as Parquet partitioned by year/month/day, replacing what readers
-    saw at ``path`` before.
+    """Writes the job table as Parquet partitioned by year/month/day at ``path``, in place of an
+    earlier one.
 
     Rows are rebalanced on the date columns first: adaptive execution then merges small days
     into few files and splits a very busy day over several tasks (skew handling of
     ``REBALANCE``), so file sizes follow the data instead of the number of input splits.
     """
-    (jobs.hint("rebalance", *PARTITION_COLUMNS).write
-     .partitionBy(*PARTITION_COLUMNS).parquet(new_version(path)))
+    days = jobs.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS)
+    replace_table(jobs.sparkSession, path, days.parquet)
 
 
 def read_jobs(spark: SparkSession, path: str, where=None) -> DataFrame:
     """Reads a written job table in its column order; ``where`` is pushed to the scan and
     prunes date partitions when it names year, month or day."""
-    df = spark.read.parquet(current_version(spark, path))
+    df = spark.read.parquet(path)
     if where is not None:
         df = df.where(where)
     return df.select(*JOB_COLUMN_NAMES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobcost.schemas import CATALOG_COLUMNS
-from jobcost.sources.versions import current_version, new_version
+from jobcost.sources.replace import replace_table
 
 PRICE_DUMP_SCHEMA = "sku string, fetched_at timestamp, doc string"
 
@@ -33,7 +33,7 @@ def read_spot_history(spark: SparkSession, path: str, fmt: str = "json") -> Data
 
 def write_price_catalog(catalog: DataFrame, path: str, by_region: bool = False) -> None:
     """Writes a catalog as CSV with a header, columns alphabetical, prices with 5 decimals,
-    replacing what readers saw at ``path`` before.
+    in place of an earlier one at ``path``.
 
     With ``by_region`` one file is written per region under ``region=<code>/``.
     """
@@ -41,7 +41,7 @@ def write_price_catalog(catalog: DataFrame, path: str, by_region: bool = False)
             for c, t in CATALOG_COLUMNS]
     w = catalog.select(*cols, *(["region"] if by_region else []))
     files = w.repartition("region").write.partitionBy("region") if by_region else w.coalesce(1).write
-    files.option("header", True).csv(new_version(path))
+    replace_table(catalog.sparkSession, path, files.option("header", True).csv)
 
 
 def read_price_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +49,7 @@ def read_price_catalog(spark: SparkSession, path: str) -> DataFrame:
 
     A folder written ``by_region`` also yields the ``region`` column.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(current_version(spark, path))
+    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
     typed = [F.trim(F.col(c)).try_cast(t).alias(c) if t != "string" else F.col(c)
              for c, t in CATALOG_COLUMNS]
     extra = ["region"] if "region" in df.columns else []

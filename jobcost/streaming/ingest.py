@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobcost.operators.normalize import normalize_torque
 from jobcost.schemas import ACCT_LOG_SCHEMA, JOB_COLUMN_NAMES, JOB_SCHEMA_DDL, PARTITION_COLUMNS
 from jobcost.sources.logs import read_delivered_logs
-from jobcost.sources.versions import path_exists
+from jobcost.sources.replace import path_exists
 
 
 def first_delivery_rows(spark: SparkSession, batch: DataFrame, registry: str, batch_id: int) -> tuple:

@@ -23,7 +23,7 @@ from jobcost.operators import matching as M
 from jobcost.operators.helpers import first_per_key
 from jobcost.operators.normalize import normalize_torque
 from jobcost.schemas import ACCT_LOG_SCHEMA
-from jobcost.sources.versions import path_exists
+from jobcost.sources.replace import path_exists
 from jobcost.streaming.ingest import job_table_stream
 
 DEDUPE_WINDOW = dt.timedelta(days=3)

@@ -16,7 +16,7 @@ from jobcost.operators import matching as M
 from jobcost.operators.normalize import normalize_torque
 from jobcost.schemas import JOB_SCHEMA_DDL
 from jobcost.sources.logs import read_delivered_logs
-from jobcost.sources.versions import path_exists
+from jobcost.sources.replace import path_exists
 from jobcost.streaming.ingest import append_jobs
 
 DELIVERY = ["site", "log_file", "landed_at"]

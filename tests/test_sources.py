@@ -1,12 +1,14 @@
 """Round trips for sinks and readers, and partition pruning of the job table."""
 
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobcost.operators.normalize import normalize_slurm
-from jobcost.plans import catalog, logs
+from jobcost.plans import catalog, estimate, logs, workflows
+from jobcost.sources.estimates import write_estimates
 from jobcost.sources.logs import (read_accounting_log, read_jobs, read_slurm_export, write_jobs,
                                   write_slurm_export)
 from jobcost.sources.prices import read_price_catalog, write_price_catalog
@@ -44,7 +46,7 @@ def test_slurm_export_round_trip(spark, scratch):
 def test_catalog_csv_round_trip(spark, scratch):
     built = catalog.price_catalog(spark, data_dir("sf0.01"), "nw-east-1").drop("region")
     write_price_catalog(built, f"{scratch}/cat")
-    [file] = glob.glob(f"{scratch}/cat/*/*.csv")
+    [file] = glob.glob(f"{scratch}/cat/*.csv")
     text = open(file).read().splitlines()
     assert text[0] == "discount,gpu,instancetype,memory,ondemandprice,spotprice,vcpu"
     assert all(len(line.split(",")[4].split(".")[1]) == 5 for line in text[1:])
@@ -52,17 +54,50 @@ def test_catalog_csv_round_trip(spark, scratch):
     assert back.exceptAll(built).count() == 0 and built.exceptAll(back).count() == 0
 
 
-def test_rerun_replaces_and_failed_run_leaves_the_old_table(spark, scratch):
-    jobs = logs.torque_jobs(spark, data_dir("sf0.001"))
-    write_jobs(jobs, f"{scratch}/jobs")
-    write_jobs(jobs.limit(3), f"{scratch}/jobs")
-    assert read_jobs(spark, f"{scratch}/jobs").count() == 3
-    with pytest.raises(Exception, match="failed on purpose"):
-        write_jobs(jobs.withColumn("user", F.raise_error(F.lit("failed on purpose")).cast("string")), f"{scratch}/jobs")
-    assert read_jobs(spark, f"{scratch}/jobs").count() == 3
-    for region in ("nw-east-1", "nw-east-1"):
-        found = catalog.build_price_catalog(spark, data_dir("sf0.001"), region, out=f"{scratch}/catalog")
-    assert found.count() == catalog.price_catalog(spark, data_dir("sf0.001"), region).count()
+def test_written_tables_are_plain_tables_at_their_path(spark, scratch):
+    """Spark reads the given path alone after one run, after a rerun and after a failed run."""
+    tables = data_dir("sf0.001")
+    jobs = logs.torque_jobs(spark, tables)
+    broken = F.raise_error(F.lit("failed on purpose"))
+    estimates = estimate.estimates(spark, tables)
+    built = catalog.price_catalog(spark, tables, None)
+    writers = {
+        "jobs": (write_jobs, jobs, "user", spark.read.parquet),
+        "estimates": (write_estimates, estimates, "user", spark.read.parquet),
+        "catalog": (lambda df, path: write_price_catalog(df, path, by_region=True), built, "instancetype",
+                    spark.read.option("header", True).csv),
+    }
+    for name, (write, table, column, read) in writers.items():
+        path = f"{scratch}/{name}"
+        write(table, path)
+        assert read(path).count() == table.count()
+        write(table.limit(3), path)
+        assert read(path).count() == 3
+        with pytest.raises(Exception, match="failed on purpose"):
+            write(table.withColumn(column, broken.cast("string")), path)
+        assert read(path).count() == 3
+    left = sorted(n.split("-")[0] for n in os.listdir(scratch))
+    assert left == ["_replaced"] * 3 + ["catalog", "estimates", "jobs"]
+
+
+def test_refresh_leaves_nothing_of_the_first_catalog(spark, scratch):
+    tables = data_dir("sf0.01")
+    every = catalog.price_catalog(spark, tables, None)
+    write_price_catalog(every, f"{scratch}/all", by_region=True)
+    write_price_catalog(every.where("region = 'nw-east-1'"), f"{scratch}/all", by_region=True)
+    assert [d for d in os.listdir(f"{scratch}/all") if d.startswith("region=")] == ["region=nw-east-1"]
+
+
+def test_sql_tables_follow_a_rewrite(spark, scratch):
+    tables = data_dir("sf0.001")
+    found = workflows.register_estimator_tables(spark, tables, "rewritten", root=scratch)
+    counts = {r["table"]: r["rows"] for r in found.collect()}
+    jobs = logs.torque_jobs(spark, tables)
+    assert counts["p_hpc"] == jobs.count() and counts["p_estimate"] == estimate.estimates(spark, tables).count()
+    assert counts["o_raw"] == read_table(spark, tables, "acct_log").count() and counts["o_pricing"] > 0
+    write_estimates(estimate.estimates(spark, tables).limit(2), f"{scratch}/estimates")
+    spark.catalog.refreshTable("rewritten.p_estimate")
+    assert spark.table("rewritten.p_estimate").count() == 2
 
 
 def test_job_table_round_trip_and_pruning(spark, scratch):
