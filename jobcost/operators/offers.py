@@ -216,3 +216,33 @@ def on_demand_by_os(fields: DataFrame, regions: DataFrame) -> DataFrame:
                           F.col("ondemand_usd").alias("p")))
     pivoted = rows.groupBy("region", "instancetype").pivot("os", OS_COLUMNS).agg(cell)
     return pivoted.select("region", "instancetype", *[F.col(o)["p"].alias(o) for o in OS_COLUMNS])
+
+
+def offers_worth_having(offers: DataFrame) -> DataFrame:
+    """Each typed offer (region, instancetype, vcpu, memory, spotprice) with the better offer that
+    makes it pointless, or NULL.
+
+    An offer beats another of its region that is no larger and no cheaper, and takes GPU jobs
+    (``p`` types) only if the better one does too. Of those that beat an offer and are beaten by
+    none themselves, ``beaten_by`` names the cheapest. Offers are compared with the cheapest of
+    each size, of which a region has few, not with each other.
+    """
+    usable = offers.dropna(subset=["spotprice", "vcpu", "memory"]).select(
+        "region", "instancetype", "vcpu", "memory", "spotprice", F.col("instancetype").startswith("p").alias("p"))
+    size = ["vcpu", "memory", "p"]
+    cheapest = usable.groupBy("region", *size).agg(F.min(F.struct("spotprice", "instancetype")).alias("best"))
+    by_region = cheapest.groupBy("region").agg(F.collect_list(F.struct("best.*", *size)).alias("sizes"))
+
+    def beats(a: Column, b) -> Column:
+        no_worse = (a["vcpu"] >= b["vcpu"]) & (a["memory"] >= b["memory"]) & (a["spotprice"] <= b["spotprice"]) & (a["p"] | ~b["p"])
+        equal = F.lit(True)
+        for c in (*size, "spotprice"):
+            equal = equal & (a[c] == b[c])
+        return no_worse & ~equal
+
+    unbeaten = F.filter("sizes", lambda b: ~F.exists("sizes", lambda a: beats(a, b)))
+    frontier = by_region.select("region", unbeaten.alias("frontier"))
+    own = {c: F.col(c) for c in (*size, "spotprice")}
+    best = F.array_min(F.filter("frontier", lambda a: beats(a, own)))
+    return usable.join(frontier, "region").select("region", "instancetype", "vcpu", "memory", "spotprice",
+                                                  best["instancetype"].alias("beaten_by"))

@@ -131,6 +131,11 @@ def catalog_vs_rate_card_diff(spark: SparkSession, tables: str) -> DataFrame:
     return O.catalog_differences(price_catalog(spark, tables, None), typed_rate_card(spark, tables))
 
 
+def offers_worth_having(spark: SparkSession, tables: str) -> DataFrame:
+    """Which rate-card offers no other of their region beats, and what beats the rest."""
+    return O.offers_worth_having(typed_rate_card(spark, tables))
+
+
 def rate_card_versions(spark: SparkSession, tables: str) -> DataFrame:
     """The full upload history of the rate card with validity intervals."""
     return _versions(read_table(spark, tables, "rate_card"))

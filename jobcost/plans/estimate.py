@@ -14,6 +14,7 @@ from jobcost.functions import parsing as P
 from jobcost.operators import matching as M
 from jobcost.operators import normalize as N
 from jobcost.operators.ratecard import typed_rate_card as _typed_rate_card
+from jobcost.operators.sharing import share_instances
 from jobcost.plans.catalog import price_catalog
 from jobcost.session import shared_dir
 from jobcost.sources.estimates import read_estimates, write_estimates
@@ -84,6 +85,19 @@ def gpu_type_aware_estimate(spark: SparkSession, tables: str, region: str = DEFA
     return M.estimate_costs(jobs, region_catalog(spark, tables, region), region, count_gpus=True)
 
 
+def share_instances_between_jobs(spark: SparkSession, tables: str, region: str = DEFAULT_REGION, first: str = "2026-01-01",
+                                 end: str = "2026-04-01") -> DataFrame:
+    """Plans which jobs share instances in each clock hour from day ``first`` to before day ``end``, so
+    that a site pays for fewer instances than one per node."""
+    start, stop = (F.unix_seconds(F.to_timestamp(F.lit(day))) for day in (first, end))
+    first_hour = F.floor(F.greatest("start_time", start) / 3600) * 3600
+    last_hour = F.floor((F.least("end_time", stop) - 1) / 3600) * 3600
+    hours = F.transform(F.sequence(first_hour, last_hour, F.lit(3600)), F.timestamp_seconds)
+    jobs = (gpu_type_aware_estimate(spark, tables, region).where(F.greatest("start_time", start) < F.least("end_time", stop))
+            .select("site", "id", "node_ct", "num_cpus", "mem_gb", "num_gpus", hours.alias("hours")).dropDuplicates(["site", "id"]))
+    return share_instances(jobs, region_catalog(spark, tables, region))
+
+
 def estimate_memory_units(spark: SparkSession, tables: str,
                           region: str = DEFAULT_REGION) -> DataFrame:
     """As the estimate, with used memory converted by its unit suffix."""

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcost.functions import parsing as P
+from jobcost.operators.matching import estimate_costs
 from jobcost.operators.normalize import normalize_slurm
 from jobcost.session import shared_dir
-from jobcost.sources.logs import read_jobs, write_jobs
+from jobcost.sources.estimates import read_estimates, write_estimates
+from jobcost.sources.logs import read_jobs, read_slurm_export, write_jobs
+from jobcost.sources.replace import replace_table
 from jobcost.sources.tables import read_table
 
 AS_OF = "2026-03-31"
@@ -19,15 +22,32 @@ def slurm_jobs(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFram
     return normalize_slurm(read_table(spark, tables, "slurm_acct"), as_of)
 
 
-def slurm_export_to_jobs(spark: SparkSession, tables: str, as_of: str = AS_OF,
+def slurm_export_to_jobs(spark: SparkSession, export: str, as_of: str = AS_OF,
                          out: str | None = None) -> DataFrame:
-    """Maps finished Slurm jobs onto the job table, writes it partitioned by date and
-    returns it."""
+    """Maps the finished jobs of pipe-delimited export files (``sources.logs.read_slurm_export``)
+    onto the job table, writes it partitioned by date and returns it. Lines without a readable
+    time are kept, their wall time is NULL."""
     out = out or shared_dir(spark, "slurm-jobs")
-    write_jobs(slurm_jobs(spark, tables, as_of), out)
+    write_jobs(normalize_slurm(read_slurm_export(spark, export).where("jobid is not null and state is not null"), as_of), out)
     return read_jobs(spark, out)
 
 
+def estimate_slurm_export(spark: SparkSession, export: str, card: DataFrame, region: str, as_of: str = AS_OF,
+                          out: str | None = None) -> DataFrame:
+    """What the jobs of pipe-delimited export files would cost on the offers of ``card``.
+
+    Writes the job table, the estimates and, with their site, the lines that can't be read
+    (``quarantine``) below ``out``, and returns the estimates.
+    """
+    out = out or shared_dir(spark, "slurm-estimate")
+    lines = read_slurm_export(spark, export)
+    unreadable = lines.where("not readable").select("site", "line")
+    replace_table(spark, f"{out}/quarantine", unreadable.write.parquet)
+    write_jobs(normalize_slurm(lines.where("readable"), as_of), f"{out}/jobs")
+    write_estimates(estimate_costs(read_jobs(spark, f"{out}/jobs"), card, region), f"{out}/estimates")
+    return read_estimates(spark, f"{out}/estimates")
+
+
 def slurm_state_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Jobs, elapsed seconds and core seconds per (site, final state class)."""
     rows = read_table(spark, tables, "slurm_acct").where(~F.col("jobid").contains("."))

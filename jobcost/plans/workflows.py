@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcost.operators import matching as M
+from jobcost.operators.critical_path import critical_paths
 from jobcost.operators.graph import connected_components
 from jobcost.operators.helpers import first_per_key
 from jobcost.operators.normalize import normalize_torque
@@ -18,7 +19,7 @@ from jobcost.operators.offers import build_catalog, price_document_fields
 from jobcost.operators.ratecard import typed_rate_card as _typed
 from jobcost.plans.catalog import price_catalog
 from jobcost.plans.estimate import DEFAULT_REGION
-from jobcost.plans.slurm import AS_OF, slurm_jobs
+from jobcost.plans.slurm import AS_OF, estimate_slurm_export, slurm_jobs
 from jobcost.schemas import CATALOG_COLUMNS, JOB_SCHEMA_DDL, PARTITION_COLUMNS
 from jobcost.session import shared_dir
 from jobcost.sources.estimates import read_estimates, write_estimates
@@ -42,17 +43,21 @@ def customer_cost_estimate(spark: SparkSession, tables: str, site: str = "korvan
 
 
 def estimate_from_logs(spark: SparkSession, tables: str, scheduler: str = "torque",
-                       region: str = DEFAULT_REGION, out: str | None = None) -> DataFrame:
-    """Estimates costs straight from a raw log, choosing the normaliser by scheduler name
-    ('torque', 'sge' or 'slurm', any case); writes the jobs, then the estimates."""
+                       region: str = DEFAULT_REGION, out: str | None = None,
+                       slurm_export: str | None = None) -> DataFrame:
+    """Estimates costs straight from a raw log, choosing reader and normaliser by scheduler name
+    ('torque', 'sge' or 'slurm', any case); writes the jobs, then the estimates. Slurm jobs come
+    from the pipe-delimited files at ``slurm_export`` if given, else from the stored table."""
     name = scheduler.strip().lower()
     if name not in SCHEDULERS:
         raise ValueError(f"unknown scheduler {scheduler!r}; expected one of {SCHEDULERS}")
+    out = out or shared_dir(spark, f"estimate-{name}")
+    card = _typed(read_table(spark, tables, "rate_card")).where(F.col("region") == region)
+    if name == "slurm" and slurm_export:
+        return estimate_slurm_export(spark, slurm_export, card, region, out=out)
     jobs = slurm_jobs(spark, tables, AS_OF) if name == "slurm" else \
         normalize_torque(read_acct_log(spark, tables))
-    out = out or shared_dir(spark, f"estimate-{name}")
     write_jobs(jobs, f"{out}/jobs")
-    card = _typed(read_table(spark, tables, "rate_card")).where(F.col("region") == region)
     write_estimates(M.estimate_costs(read_jobs(spark, f"{out}/jobs"), card, region), f"{out}/estimates")
     return read_estimates(spark, f"{out}/estimates")
 
@@ -194,6 +199,17 @@ def estimate_from_files(spark: SparkSession, logs: str, price_docs: str, spot_qu
     return found
 
 
+def dependency_links(jobs: DataFrame) -> DataFrame:
+    """Which job names which other in its ``depend`` attribute, as structs (site, job_id): (src, dst),
+    where src depends on dst and both are in the job table."""
+    nodes = jobs.select(F.struct("site", "job_id").alias("dst")).where("dst.job_id is not null").distinct()
+    named = (jobs.where(F.col("attrs")["depend"].isNotNull() & F.col("job_id").isNotNull())
+             .select("site", "job_id", F.posexplode(F.split(F.col("attrs")["depend"], ":")))
+             .where("pos > 0"))   # the first part names the kind of dependency
+    return (named.select(F.struct("site", "job_id").alias("src"), F.struct("site", F.col("col").alias("job_id")).alias("dst"))
+            .join(nodes, "dst", "left_semi"))
+
+
 def dependency_chain_usage(spark: SparkSession, tables: str) -> DataFrame:
     """Jobs linked by ``depend`` attributes grouped into workflows (connected components),
     with each workflow's size and node hours.
@@ -201,17 +217,22 @@ def dependency_chain_usage(spark: SparkSession, tables: str) -> DataFrame:
     Only jobs that take part in a link enter the iteration.
     """
     jobs = normalize_torque(read_acct_log(spark, tables))
-    nodes = jobs.select(F.struct("site", "job_id").alias("dst")).where("dst.job_id is not null").distinct()
-    named = (jobs.where(F.col("attrs")["depend"].isNotNull() & F.col("job_id").isNotNull())
-             .select("site", "job_id", F.posexplode(F.split(F.col("attrs")["depend"], ":")))
-             .where("pos > 0"))   # the first part names the kind of dependency
-    links = (named.select(F.struct("site", "job_id").alias("src"),
-                          F.struct("site", F.col("col").alias("job_id")).alias("dst"))
-             .join(nodes, "dst", "left_semi"))
-    comp = connected_components(links).select("node.*", F.col("root.job_id").alias("root"))
+    comp = connected_components(dependency_links(jobs)).select("node.*", F.col("root.job_id").alias("root"))
     per_job = jobs.join(comp, ["site", "job_id"])
     nh = F.when(F.col("node_ct").isNotNull(), F.col("node_ct").cast("decimal(10,0)") * F.col("walltime_hrs"))
     return per_job.groupBy("site", F.col("root").alias("root_job_id")).agg(
         F.count_distinct("job_id").alias("jobs"),
         F.coalesce(F.sum(nh), F.lit(0)).cast("decimal(28,3)").alias("node_hours"))
 
+
+def workflow_critical_path(spark: SparkSession, tables: str) -> DataFrame:
+    """Each workflow's chain of dependent jobs with the longest run time, or whether its dependencies
+    form a cycle. A job runs as long as its longest record says."""
+    jobs = normalize_torque(read_acct_log(spark, tables))
+    links = dependency_links(jobs).distinct().checkpoint()
+    roots = connected_components(links).checkpoint()
+    run = (jobs.groupBy(F.struct("site", "job_id").alias("node")).agg(F.coalesce(F.max("walltime_secs"), F.lit(0)).alias("secs"))
+           .join(roots.select("node"), "node", "left_semi").checkpoint())
+    paths = critical_paths(run, links.select(F.col("dst").alias("src"), F.col("src").alias("dst")), roots)
+    return paths.select("root.site", F.col("root.job_id").alias("root_job_id"), "jobs", "cyclic", "work_secs", "critical_secs",
+                        F.col("path.job_id").alias("critical_path"))

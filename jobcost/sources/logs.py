@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobcost.functions.parsing import INTEGER_PATTERN, slurm_elapsed_seconds
 from jobcost.schemas import JOB_COLUMN_NAMES, PARTITION_COLUMNS, SLURM_EXPORT_SCHEMA
 from jobcost.sources.replace import replace_table
 
@@ -46,19 +47,39 @@ def read_delivered_logs(spark: SparkSession, path: str, stream: bool = False) ->
     return lines.select("site", "log_file", "landed_at", *split_line(F.col("value")))
 
 
-def read_slurm_export(spark: SparkSession, path: str, site: str) -> DataFrame:
-    """A pipe-delimited Slurm export with a fixed schema, tagged with its ``site``."""
-    df = (spark.read.schema(SLURM_EXPORT_SCHEMA)
-          .option("sep", "|").option("header", True).option("quote", "")
-          .option("mode", "PERMISSIVE").csv(path))
-    return df.select(F.lit(site).alias("site"), *SLURM_EXPORT_SCHEMA.fieldNames())
+def read_slurm_export(spark: SparkSession, path: str) -> DataFrame:
+    """Pipe-delimited Slurm exports stored as ``site=<name>/<file>``, each with a header line.
 
-
-def write_slurm_export(export: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes Slurm rows as pipe-delimited exports, each file with a header."""
-    (export.select(*SLURM_EXPORT_SCHEMA.fieldNames()).write.mode(mode)
-     .option("sep", "|").option("header", True).option("quote", "").option("emptyValue", "")
-     .csv(path))
+    Returns one row per line: site, the seven typed export columns, the ``line`` itself and whether
+    it is ``readable``. Quote marks mean nothing, spaces are kept and an empty field is NULL. A line is
+    unreadable without exactly seven fields, without a job id or state, if ``ncpus`` or a given
+    ``elapsedraw`` is no integer, or if neither time can be read.
+    """
+    names = SLURM_EXPORT_SCHEMA.fieldNames()
+    lines = (spark.read.schema("value string, site string").text(path)
+             .where(F.lower("value") != "|".join(names)))
+    fields = F.split("value", r"\|", -1)
+    text = {n: F.nullif(F.get(fields, i), F.lit("")) for i, n in enumerate(names)}
+
+    def is_integer(n: str) -> Column:
+        return F.coalesce(text[n].rlike(INTEGER_PATTERN) & text[n].try_cast("bigint").isNotNull(), F.lit(False))
+
+    has_time = F.when(text["elapsedraw"].isNull(), slurm_elapsed_seconds(text["elapsed"]).isNotNull()) \
+        .otherwise(is_integer("elapsedraw"))
+    readable = ((F.size(fields) == len(names)) & text["jobid"].isNotNull() & text["state"].isNotNull()
+                & is_integer("ncpus") & has_time)
+    return lines.select("site", *[text[f.name].try_cast(f.dataType).alias(f.name) for f in SLURM_EXPORT_SCHEMA],
+                        F.col("value").alias("line"), readable.alias("readable"))
+
+
+def write_slurm_export(export: DataFrame, path: str) -> None:
+    """Writes Slurm rows (with ``site``) as one pipe-delimited file with a header for each site,
+    line breaks as spaces."""
+    names = SLURM_EXPORT_SCHEMA.fieldNames()
+    fields = [F.coalesce(F.regexp_replace(F.col(n).cast("string"), "[\r\n]", " "), F.lit("")) for n in names]
+    header = export.select("site").distinct().select("site", F.lit(0).alias("place"), F.lit("|".join(names)).alias("value"))
+    lines = header.union(export.select("site", F.lit(1), F.concat_ws("|", *fields)))
+    lines.repartition("site").sortWithinPartitions("site", "place").drop("place").write.partitionBy("site").text(path)
 
 
 def write_jobs(jobs: DataFrame, path: str) -> None:

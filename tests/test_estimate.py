@@ -129,12 +129,11 @@ def test_quoted_spot_skips_unquoted_offers(spark, scratch):
 def test_slurm_jobs_estimate(spark, scratch):
     from jobcost.operators.normalize import normalize_slurm
     from jobcost.sources.logs import read_slurm_export
-    from tests.test_sources import SLURM
-    with open(f"{scratch}/export.txt", "w") as f:
-        f.write(SLURM)
+    from tests.test_sources import SLURM, write_export
+    write_export(f"{scratch}/exports", "s1", SLURM)
     with open(f"{scratch}/catalog.csv", "w") as f:
         f.write(CATALOG)
-    jobs = normalize_slurm(read_slurm_export(spark, f"{scratch}/export.txt", "s1"))
+    jobs = normalize_slurm(read_slurm_export(spark, f"{scratch}/exports"))
     got = {r["job_id"]: (r["instancetype"], str(r["job_cost"]))
            for r in M.estimate_costs(jobs, read_price_catalog(spark, f"{scratch}/catalog.csv"), "r").collect()}
     assert got == {"201": ("c5.2xlarge", "0.13"), "202": ("c5.xlarge", "1.77"), "204": ("c5.4xlarge", "0.13")}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobcost.operators.normalize import normalize_slurm
-from jobcost.plans import catalog, estimate, logs, workflows
+from jobcost.plans import catalog, estimate, logs, slurm, workflows
 from jobcost.sources.estimates import write_estimates
 from jobcost.sources.logs import (read_accounting_log, read_jobs, read_slurm_export, write_jobs,
                                   write_slurm_export)
@@ -26,23 +26,49 @@ JobID|Elapsed|NCPUS|State|User|Partition|ElapsedRaw
 """
 
 
+def write_export(folder, site, text):
+    os.makedirs(f"{folder}/site={site}")
+    with open(f"{folder}/site={site}/export.txt", "w", newline="") as f:
+        f.write(text)
+
+
 def test_slurm_export_read_and_normalize(spark, scratch):
-    with open(f"{scratch}/export.txt", "w") as f:
-        f.write(SLURM)
-    rows = {r["job_id"]: r for r in normalize_slurm(read_slurm_export(spark, f"{scratch}/export.txt", "s1")).collect()}
+    write_export(scratch, "s1", SLURM)
+    rows = {r["job_id"]: r for r in normalize_slurm(read_slurm_export(spark, scratch)).collect()}
     assert sorted(rows) == ["201", "202", "204"]
     assert rows["202"]["walltime_secs"] == 93600 and str(rows["202"]["walltime_hrs"]) == "26.000"
     assert rows["204"]["job_status"] == "CANCELLED by 1001" and rows["201"]["num_cores"] == 8
-    assert (rows["201"]["year"], rows["201"]["month"], rows["201"]["day"]) == (2026, 3, 31)
+    assert (rows["201"]["site"], rows["201"]["year"], rows["201"]["month"], rows["201"]["day"]) == ("s1", 2026, 3, 31)
 
 
 def test_slurm_export_round_trip(spark, scratch):
-    src = read_table(spark, data_dir("sf0.001"), "slurm_acct").where(F.col("site") == "tessaly").drop("site")
+    src = read_table(spark, data_dir("sf0.001"), "slurm_acct")
     write_slurm_export(src, f"{scratch}/exp")
-    back = read_slurm_export(spark, f"{scratch}/exp", "tessaly").drop("site")
+    back = read_slurm_export(spark, f"{scratch}/exp")
+    assert back.where("not readable").count() == 0
+    back = back.select(*src.columns)
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
 
 
+def test_unreadable_slurm_lines_are_kept_apart_and_not_priced(spark, scratch):
+    # Made-up lines, good and bad ones in turn.
+    good = ['1|01:00:00|8|COMPLETED|"ann|batch|3600', "2|1-02:00:00|4|TIMEOUT| bo ||", "3|junk|4|COMPLETED|cy|q|60"]
+    bad = ["4|01:00:00|8|COMPLETED|a|b|c|3600", "5|01:00:00|8|COMPLETED", "|01:00:00|8|COMPLETED|a|b|3600",
+           "7|01:00:00|8||a|b|3600", "8|01:00:00|eight|COMPLETED|a|b|3600", "9|01:00:00|8|COMPLETED|a|b|1h",
+           "10|1:2|8|COMPLETED|a|b|", "11|01:00:00||COMPLETED|a|b|3600", "12|01:00:00|99999999999999999999|COMPLETED|a|b|1"]
+    write_export(f"{scratch}/in", "s1", "\n".join(["JobID|Elapsed|NCPUS|State|User|Partition|ElapsedRaw", *good, *bad, ""]))
+    write_export(f"{scratch}/in", "s2", "\r\n".join(["jobid|elapsed|ncpus|state|user|partition|elapsedraw", good[0], good[0]]))
+    card = estimate.region_catalog(spark, data_dir("sf0.01"))
+    got = slurm.estimate_slurm_export(spark, f"{scratch}/in", card, "nw-east-1", out=f"{scratch}/out")
+    assert sorted((r.site, r.job_id, r.user, r.walltime_secs) for r in got.collect()) == [
+        ("s1", "1", '"ann', 3600), ("s1", "2", " bo ", 93600), ("s1", "3", "cy", 60), ("s2", "1", '"ann', 3600), ("s2", "1", '"ann', 3600)]
+    kept = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert sorted(r.line for r in kept) == sorted(bad) and {r.site for r in kept} == {"s1"}
+    assert spark.read.parquet(f"{scratch}/out/estimates").count() == 5
+    by_name = workflows.estimate_from_logs(spark, data_dir("sf0.01"), " Slurm ", slurm_export=f"{scratch}/in")
+    assert by_name.drop("attrs").exceptAll(got.drop("attrs")).count() == 0 and by_name.count() == 5
+
+
 def test_catalog_csv_round_trip(spark, scratch):
     built = catalog.price_catalog(spark, data_dir("sf0.01"), "nw-east-1").drop("region")
     write_price_catalog(built, f"{scratch}/cat")
