@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from jobcost.operators.matching import cheapest_by_size, usable_offers
 
 EXACT_PLACES = 6
+LOADS_PER_TASK = 500
 # Prices are compared as whole numbers of this part of a dollar.
 PRICE_UNITS = 100_000
 PLAN = ("array<struct<num_cpus: long, mem_gb: long, num_gpus: long, first_place: long, places: long, each: long, "
@@ -35,23 +36,31 @@ class Offers:
     """Offers by price, then name, as arrays, to look up the cheapest one for many sizes at once."""
 
     def __init__(self, rows: list[tuple]) -> None:
-        """``rows``: (price, vcpu, memory, GPUs that jobs may use)."""
-        self.price = np.array([round(r[0] * PRICE_UNITS) for r in rows] + [np.iinfo(np.int64).max // 4], np.int64)
-        self.size = np.array([r[1:] for r in rows], np.int64).reshape(-1, 3)
+        """``rows``: (price, vcpu, memory, GPUs that jobs may use). Offers that are no larger than one
+        before them are never the first to fit, and left out of the search."""
+        sizes = np.array([r[1:] for r in rows], np.int64).reshape(-1, 3)
+        useful = [i for i, size in enumerate(sizes) if not (sizes[:i] >= size).all(axis=1).any()]
+        # The last one fits everything, and nobody can pay it.
+        self.number = np.array([*useful, len(rows)])
+        self.size = np.vstack([sizes[useful], np.full((1, 3), np.iinfo(np.int64).max)])
+        self.price = np.array([*(round(rows[i][0] * PRICE_UNITS) for i in useful), np.iinfo(np.int64).max // 4], np.int64)
 
-    def cheapest(self, sizes: np.ndarray) -> np.ndarray:
-        """Number of the cheapest offer that fits each of ``sizes``; the last, unpayable one if none."""
-        found = np.full(sizes.shape[:-1], len(self.size))
-        for i in range(len(self.size) - 1, -1, -1):
-            found[(sizes <= self.size[i]).all(axis=-1)] = i
-        return found
+    def first_fit(self, sizes: np.ndarray) -> np.ndarray:
+        return (sizes[..., None, :] <= self.size).all(axis=-1).argmax(axis=-1)
+
+    def lowest_price(self, sizes: np.ndarray) -> np.ndarray:
+        return self.price[self.first_fit(sizes)]
+
+    def cheapest(self, size: np.ndarray) -> int:
+        """Number in ``rows`` of the cheapest offer that fits."""
+        return int(self.number[self.first_fit(size)])
 
 
 def plan_exactly(places: np.ndarray, offers: Offers) -> list[Counter]:
     """The cheapest way to split a few places: for each instance how many of each size it holds."""
     n = len(places)
     sets = (np.arange(1 << n)[:, None] >> np.arange(n)) & 1
-    price = offers.price[offers.cheapest(sets @ places)].tolist()
+    price = offers.lowest_price(sets @ places).tolist()
     best = [(0, 0)] + [None] * ((1 << n) - 1)
     for whole in range(1, 1 << n):
         lowest, part, options = whole & -whole, whole, []
@@ -71,11 +80,10 @@ def plan_exactly(places: np.ndarray, offers: Offers) -> list[Counter]:
 def plan_by_joining(sizes: np.ndarray, counts: np.ndarray, offers: Offers) -> list[tuple[Counter, int]]:
     """Instances of a load as (content, how many alike), joined while that saves money."""
     kinds = [(Counter({tuple(s): 1}), c) for s, c in zip(sizes.tolist(), counts.tolist())]
-    total, number = sizes.copy(), counts.copy()
+    total, number, own = sizes.copy(), counts.copy(), offers.lowest_price(sizes)
 
     def savings(i: int) -> np.ndarray:
-        own = offers.price[offers.cheapest(total)]
-        joined = own + own[i] - offers.price[offers.cheapest(total + total[i])]
+        joined = own + own[i] - offers.lowest_price(total + total[i])
         joined[number == 0] = 0
         joined[i] *= number[i] > 1
         return joined if number[i] else np.zeros_like(joined)
@@ -88,6 +96,7 @@ def plan_by_joining(sizes: np.ndarray, counts: np.ndarray, offers: Offers) -> li
         number[j] -= n
         kinds.append((kinds[i][0] + kinds[j][0], 0))
         total, number = np.vstack([total, total[i] + total[j]]), np.append(number, n)
+        own = np.append(own, offers.lowest_price(total[-1]))
         saved = np.pad(saved, (0, 1))
         for k in {i, j, len(total) - 1}:
             saved[k] = saved[:, k] = savings(k)
@@ -104,7 +113,7 @@ def plan_load(load: list[tuple[int, int, int, int]], offers: Offers) -> list[dic
         instances = plan_by_joining(sizes, counts, offers)
     plan, dealt, first = [], Counter(), 1
     for content, n in instances:
-        offer = int(offers.cheapest(sum(np.array(s) * k for s, k in content.items())))
+        offer = offers.cheapest(sum(np.array(s) * k for s, k in content.items()))
         for size, each in content.items():
             plan.append({**dict(zip(SIZE, size)), "first_place": dealt[size], "places": each * n, "each": each,
                          "first_instance": first, "offer": offer})
@@ -126,7 +135,7 @@ def share_instances(jobs: DataFrame, catalog: DataFrame, price: str = "on_demand
         [(i, r.instancetype, r.price) for i, r in enumerate(found)], "offer int, instancetype string, price decimal(12,5)")
 
     fits = F.lit(False)
-    for vcpu, memory, gpus in {tuple(s) for s in offers.size.tolist()}:
+    for vcpu, memory, gpus in offers.size[:-1].tolist():
         fits = fits | ((F.col("num_cpus") <= vcpu) & (F.col("mem_gb") <= memory) & (F.col("num_gpus") <= gpus))
     size = [F.greatest(F.col(c).cast("long"), F.lit(0)).alias(c) for c in SIZE]
     running = (jobs.where(fits & (F.col("node_ct") > 0)).select("site", "id", "node_ct", *size, F.explode("hours").alias("hour_start"))
@@ -140,7 +149,8 @@ def share_instances(jobs: DataFrame, catalog: DataFrame, price: str = "on_demand
             plans = [plan_load([tuple(map(int, (r[c] for c in (*SIZE, "places")))) for r in load], offers) for load in batch["load"]]
             yield batch.assign(plan=plans)
 
-    plans = loads.select("load").distinct().mapInPandas(plan, f"load {loads.schema['load'].dataType.simpleString()}, plan {PLAN}")
+    tasks = 1 + loads.count() // LOADS_PER_TASK    # a load is a short row that takes long
+    plans = loads.select("load").distinct().repartition(tasks, "load").mapInPandas(plan, f"load {loads.schema['load'].dataType.simpleString()}, plan {PLAN}")
     dealt = loads.join(plans, "load").select(*group, F.inline("plan"))
     before = Window.partitionBy(*group, *SIZE).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     places = (running.withColumn("rank", F.coalesce(F.sum("node_ct").over(before), F.lit(0)))

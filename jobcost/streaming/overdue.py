@@ -11,6 +11,7 @@ Lines must stream in by landing time; how they are split into batches makes no d
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,9 +73,9 @@ def follow_job(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
             return
         report, last = first, reported_at(first)
     else:
-        events = pd.concat(list(batches)).sort_values("landed", kind="stable")
-        for landed, started, limit, user in zip(*(events[c] for c in ("landed", "started", "limit_secs", "user"))):
-            last = int(landed)
+        columns = ("landed", "started", "limit_secs", "user")
+        events = [event for batch in batches for event in zip(*(batch[c].tolist() for c in columns))]
+        for last, started, limit, user in sorted(events, key=itemgetter(0)):
             if first and first[4]:
                 continue
             if first and last > reported_at(first):
