@@ -2,7 +2,8 @@
 
 Training counts the n-grams of every labelled text inside its task and adds the counts up in
 Spark, so only a matrix of languages times buckets reaches the driver. That matrix of log
-probabilities is broadcast, and each text is scored against it in numpy.
+probabilities is broadcast, and each text is scored against it in numpy. It takes 128 KB for each
+language, however many texts there are.
 
 A text that is null or holds no letter is ``und`` with score 0, and so is every text when no
 labelled text was learned from. Equal scores go to the language that sorts first.
@@ -10,7 +11,6 @@ labelled text was learned from. Equal scores go to the language that sorts first
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from jobcost.sources.tables import read_table
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BUCKET_BITS = 15
 SIZES = (1, 2, 3)
 CHUNK = 1 << 20
-MAX_LANGUAGES = 1000
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -66,11 +64,9 @@ def fit(labelled: DataFrame) -> Model:
             yield pd.DataFrame({"lang": lang, "bucket": used, "n": counts[used]})
 
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    if len(languages := sorted(r.lang for r in rows.select("lang").distinct()
-                               .limit(MAX_LANGUAGES + 1).collect())) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages: lang holds something else")
     found = (rows.mapInPandas(count, "lang string, bucket int, n long")
              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
     counts = np.full((1 << BUCKET_BITS, len(languages)), 0.5)
     if len(found):
         counts[found["bucket"], np.searchsorted(languages, found["lang"])] += found["n"]
@@ -78,7 +74,7 @@ def fit(labelled: DataFrame) -> Model:
 
 
 def predict(text: str | None, model: Model) -> tuple[str, float]:
-    if not model.languages or text is None or not LETTER.search(text):
+    if not model.languages or text is None or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     counts = ngram_counts(text)
     used = np.flatnonzero(counts)

@@ -10,7 +10,7 @@ and the main text is what fills them, less those whose elements are known to hol
 inside it count. Text there is taken for template from three different pages on: two may as well be
 versions of one article.
 
-A null or empty page has no text. A host with one page has no template. Pages of a host with the
+A null or empty page has no text. A host with one page has no template, nor has a page without a host. Pages of a host with the
 same text are copies, such as two URLs of one page or a repeated row. They count as one page when
 the template is deduced, or their own text would look like template, and each gets its text.
 """
@@ -21,6 +21,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -34,7 +35,9 @@ from jobcost.sources.tables import read_table
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+      | <svg(?=[\s/>])[^>]*/>
+      | <button(?=[\s/>])[^<]*(?:<(?!/?button[\s/>])[^<]*)*</button\s*>
+      | <(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>
       | <[!?/][^>]*(?:>|\Z)""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -46,29 +49,46 @@ NO_CONTAINER = frozenset("p h1 h2 h3 h4 h5 h6 hr input link meta source area bas
 CLOSED_BY_NEXT = frozenset("li dt dd tr td th option".split())
 ARTICLES = frozenset(("article", "main"))
 OTHER_ELEMENTS = frozenset("head nav footer aside form menu select dialog".split())
-#: What a name after no-, has- or with- tells is the layout, not what an element holds.
-OTHER_NAMES = re.compile(
-    r"(?:^|[^a-z])(?<!\bno[-_])(?<!\bhas[-_])(?<!\bwith[-_])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal|"
-    r"sidebar|side|nav\w*|menu|breadcrumbs?|footer|comments?|replies|respond|disqus|related|share|"
-    r"sharing|social|newsletter|subscribe|search|login)(?:$|[^a-z])", re.I)
-HEADER_NAMES = re.compile(r"(?:^|[^a-z])header(?:$|[^a-z])", re.I)
+#: Words of class names for what is no main text, and those that only say where it is. A name tells
+#: what an element holds if it has one of the former and no other words: cookie-notice does,
+#: search-and-rescue and no-sidebar do not.
+OTHER_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices popup promo "
+    "promotion related replies respond search share sharing side sidebar social sponsor sponsored subscribe".split())
+PLACE_WORDS = frozenset(
+    "area bar block bottom box container global inner item items left links list main outer page panel posts primary "
+    "right secondary section site sub top widget wrap wrapper".split())
+HOSTS_KEPT = 200
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+@lru_cache(1 << 16)
+def tells_other(names: str, is_outside: bool = False) -> bool:
+    """Whether one of the white-space separated names is that of something else than main text;
+    outside articles a header is, too."""
+    known = OTHER_WORDS | {"header"} if is_outside else OTHER_WORDS
+    words = ({w.lower() for w in WORD.findall(name)} for name in names.split())
+    return any(w & known and w <= known | PLACE_WORDS for w in words)
 
 
 class Block(NamedTuple):
     path: tuple[str, ...]   # containers from the outermost on, as tag or tag.names
     text: str
+    inside: tuple[int, ...]   # numbers of these elements on the page
 
 
 def read_blocks(html: str | None) -> tuple[list[Block], Counter]:
     """Text blocks in page order, less those known to hold something else than main text, and
     how often each container path occurs."""
-    blocks, paths, open_, text, at = [], Counter(), [], [], 0
+    blocks, paths, open_, numbers, text, at = [], Counter(), [], [], [], 0
+    own_names = ""          # of a paragraph or heading, which is no container
     articles = Counter()    # characters in each article, by its path and how many had that path before
     html = html or ""
 
     def close_block() -> None:
-        if words := unescape("".join(text)).split():
-            blocks.append(Block(tuple(open_), " ".join(words)))
+        if (words := unescape("".join(text)).split()) and not tells_other(own_names):
+            blocks.append(Block(tuple(open_), " ".join(words), tuple(numbers)))
             if article := innermost_article(blocks[-1].path):
                 articles[article, paths["/".join(article)]] += len(blocks[-1].text)
         text.clear()
@@ -82,19 +102,22 @@ def read_blocks(html: str | None) -> tuple[list[Block], Counter]:
                 text.append(" ")
             continue
         close_block()
+        names = " ".join("".join(n) for n in NAMES.findall(found["more"]))
+        own_names = names if tag in NO_CONTAINER else ""
         if tag in NO_CONTAINER:
             continue
         if found["end"]:
             for i in range(len(open_) - 1, -1, -1):
                 if open_[i].partition(".")[0] == tag:
-                    del open_[i:]
+                    del open_[i:], numbers[i:]
                     break
             continue
         if tag in CLOSED_BY_NEXT and open_ and open_[-1].partition(".")[0] == tag:
             open_.pop()
-        names = " ".join("".join(n) for n in NAMES.findall(found["more"]))
+            numbers.pop()
         if not found["more"].endswith("/"):
             open_.append(f"{tag}.{names}" if names else tag)
+            numbers.append(at)
             paths["/".join(open_)] += 1
     text.append(html[at:])
     close_block()
@@ -125,7 +148,7 @@ def holds_other(path: tuple[str, ...], longest: tuple[str, ...] = ()) -> bool:
         is_article = tag in ARTICLES
         if (names and tag not in ("html", "body") and not (is_article and inside != "article")
                 and path[:depth] != longest[:depth]
-                and (OTHER_NAMES.search(names) or not inside and HEADER_NAMES.search(names))):
+                and tells_other(names, not inside)):
             return True
         inside = tag if is_article else inside
     return False
@@ -164,11 +187,16 @@ def _parent(token: str) -> str:
 
 
 def main_text(html: str | None, template: set[str]) -> str:
-    """What fills the template's slots for main text, one block a line."""
-    blocks = read_blocks(html)[0]
-    has_article = any(innermost_article(b.path) for b in blocks)
-    return "\n".join(b.text for b in blocks if (innermost_article(b.path) or not has_article)
-                     and text_token(b) not in template)
+    """What fills the template's slots for main text, one block a line.
+
+    Articles of a host share headings and phrases that belong to each of them. So text in an article
+    is template only if an element inside the article holds it and nothing of the page's own.
+    """
+    blocks = [(b, len(innermost_article(b.path)), text_token(b) in template) for b in read_blocks(html)[0]]
+    has_article = any(depth for _, depth, _ in blocks)
+    own = {element for b, _, is_shared in blocks if not is_shared for element in b.inside}
+    return "\n".join(b.text for b, depth, is_shared in blocks if (depth or not has_article) and (
+        not is_shared or depth and (depth == len(b.path) or b.inside[-1] in own)))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -180,7 +208,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
                      for page, tokens, inside in [page_tokens(html)] for token, n in tokens.items()]
             yield pd.DataFrame(found, columns=["host", "token", "page", "n", "least"])
 
-    tokens = (pages.select("host", "html")
+    tokens = (pages.select("host", "html").where("host <> ''")
               .mapInPandas(count, "host string, token string, page long, n long, least int")
               .groupBy("host", "token", "page", "least").agg(F.max("n").alias("n")))
     vector = F.sum(F.xxhash64("page", "n").cast("decimal(20, 0)"))
@@ -203,7 +231,9 @@ def extract(pages: DataFrame) -> DataFrame:
             texts = []
             for host, html, classes in zip(batch["host"], batch["html"], batch["classes"]):
                 if host not in known:
-                    known = {host: nest_classes(classes if classes is not None else [])}
+                    if len(known) == HOSTS_KEPT:
+                        known.clear()
+                    known[host] = nest_classes(classes if classes is not None else [])
                 texts.append(main_text(html, known[host]))
             yield batch[["page_id", "url"]].assign(text=texts)
 

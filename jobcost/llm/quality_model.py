@@ -7,7 +7,7 @@ selected.
 
 The model is fitted on the driver to a bounded sample of rated texts; every text is then scored
 in Spark. A null or empty text has no words and is scored by the thresholds alone. Without
-ratings of at least two grades there is nothing to learn, and fitting raises an error.
+ratings of at least two grades nothing tells texts apart, and all count as good.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def fit(texts: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
     """
     n_grades = int(grades.max()) + 1 if len(grades) else 0
     if n_grades < 2:
-        raise ValueError("ratings of at least two grades are needed")
+        return OrdinalModel(np.zeros(1 << BUCKET_BITS, np.float32), np.full(1, -30.0))
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     columns = np.concatenate(texts)
     weights, scale = np.zeros(1 << BUCKET_BITS), np.full(1 << BUCKET_BITS, 1e-8)

@@ -8,8 +8,9 @@ only follows edges whose distance is within the radius of that to the node. Over
 corpus such a search would still visit most nodes, because unrelated fingerprints all lie some
 32 bits apart. So fingerprints are first cut into blocks: if at most r bits differ, some blocks
 must be equal, and each combination of equal blocks has a tree of its own. A tree has a bounded
-number of nodes; where more fingerprints agree on the same blocks they are spread over several
-shard trees, and each of those is searched for all of them.
+number of nodes; where more fingerprints agree on the same blocks they are cut into more and
+smaller blocks. Only some thousand that agree on nearly all their bits are spread over several
+shard trees, each of which is searched for all of them.
 
 Null and empty texts have fingerprint zero and are linked like any other. Equal fingerprints are
 compared once, however many texts have them.
@@ -34,6 +35,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
 SHARD_SIZE = 2000
+#: Fingerprints that agree on all but 3 of so many blocks differ in 16 bits at most.
+MOST_BLOCKS = 12
 CHUNK = 1 << 16
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -132,19 +135,34 @@ def near_links(prints: DataFrame, radius: int = MAX_BITS, shard_size: int = SHAR
     """Links (src, dst) that connect all distinct ``fingerprint`` values within ``radius`` bits.
 
     With r differing bits, some n - r of n blocks are equal. The more fingerprints there are,
-    the more blocks are taken, so that trees stay small.
+    the more blocks are taken, so that trees stay small. Fingerprints of groups that are still too
+    large for one tree are cut into more blocks again, and so meet in smaller groups.
     """
     n_blocks = radius + 1
     count = prints.count()
     while count >> (64 * (n_blocks - radius) // n_blocks) > shard_size:
         n_blocks += 1
-    keyed = prints.select("fingerprint", F.explode(_block_keys(n_blocks, n_blocks - radius)).alias("key"))
-    shards = (keyed.groupBy("key").agg(F.ceil(F.count("*") / shard_size).cast("int").alias("n"))
-              .where("n > 1"))
+    links = None
+    while True:
+        keyed = prints.select("fingerprint", F.explode(_block_keys(n_blocks, n_blocks - radius)).alias("key"))
+        large = stored(keyed.groupBy("key").agg(F.ceil(F.count("*") / shard_size).cast("int").alias("n"))
+                       .where("n > 1"), "large-groups")
+        is_last = n_blocks >= MOST_BLOCKS or large.isEmpty()
+        rest = keyed.join(large, "key", "left").fillna(1, "n") if is_last else \
+            keyed.join(large, "key", "left_anti").withColumn("n", F.lit(1))
+        found = _search_trees(rest, radius)
+        links = found if links is None else links.union(found)
+        if is_last:
+            return links
+        prints = stored(keyed.join(large, "key", "left_semi").select("fingerprint").distinct(), "crowded-fingerprints")
+        n_blocks = min(n_blocks + 3, MOST_BLOCKS)
+
+
+def _search_trees(keyed: DataFrame, radius: int) -> DataFrame:
+    """Links within each group of ``keyed`` (key, fingerprint, n), spread over ``n`` trees that are all
+    searched for the whole group."""
     own = F.pmod(F.xxhash64("fingerprint"), F.col("n"))
-    dealt = (keyed.join(stored(shards, "fingerprint-shards"), "key", "left").fillna(1, "n")
-             .select("key", "fingerprint", own.alias("own"),
-                     F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("shard"))
+    dealt = (keyed.select("key", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("shard"))
              .select(F.xxhash64("key", "shard").alias("tree"), "fingerprint",
                      (F.col("own") == F.col("shard")).alias("member")))
 

@@ -8,8 +8,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from jobcost.llm import (decontamination, language_id, link_trust, main_text, quality_rules, simhash,
-                         token_files, warc)
+from jobcost.llm import (decontamination, language_id, link_trust, main_text, quality_model, quality_rules,
+                         simhash, token_files, warc)
 from jobcost.operators.graph import connected_components
 from tests.conftest import data_dir
 
@@ -72,6 +72,22 @@ def test_shard_trees_link_like_one_tree(spark):
     assert sorted(map(tuple, connected_components(links).collect())) == whole
 
 
+def test_a_crowded_block_is_cut_into_smaller_ones(spark, monkeypatch):
+    """20,000 made-up fingerprints share their upper half."""
+    rng = np.random.default_rng(4)
+    low = rng.integers(0, 1 << 32, 10_000)
+    values = np.unique(np.concatenate([low, low ^ (1 << rng.integers(0, 32, 10_000))]))
+    prints = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
+    searched = []
+    search = simhash._search_trees
+    monkeypatch.setattr(simhash, "_search_trees", lambda keyed, radius: searched.append(
+        keyed.selectExpr("sum(n)").first()[0] or 0) or search(keyed, radius))
+    roots = {r.fingerprint: r.root for r in simhash.group_fingerprints(prints, 3).collect()}
+    near = [(int(a), int(b)) for a in values[:300] for b in values[np.bitwise_count(values ^ a) <= 3] if a != b]
+    assert near and all(roots[a] == roots[b] for a, b in near)
+    assert len(searched) > 1 and sum(searched) < 250 * len(values)
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), encoding="utf-8") as file:
         text = file.read()
@@ -145,7 +161,38 @@ def test_notices_inside_articles_are_template(spark):
     rows += [(i, f"http://two/{i}", f"<article><p>long story</p><p>version {i}</p></article>") for i in (3, 4)]
     found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {(r.page_id, r.text) for r in found} == {
-        *((i, f"story {i}") for i in range(3)), *((i, f"long story\nversion {i}") for i in (3, 4))}
+        *((i, f"story {i}\nthe end") for i in range(3)), *((i, f"long story\nversion {i}") for i in (3, 4))}
+
+
+def test_headings_that_articles_share_stay(spark):
+    page = "<article><section><h2>Ingredients</h2><p>{0} eggs</p></section><section><h2>Method</h2><p>Bake {0} min</p></section></article>"
+    rows = [(i, f"http://h/{i}", page.format(i)) for i in range(4)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text) for r in found} == {(i, f"Ingredients\n{i} eggs\nMethod\nBake {i} min") for i in range(4)}
+
+
+def test_pages_without_a_host_share_no_template(spark):
+    rows = [(i, None, f"<div><p>hello</p></div><div><p>{i}</p></div>") for i in range(4)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text) for r in found} == {(i, f"hello\n{i}") for i in range(4)}
+
+
+def test_grades_without_labels_keep_all_documents(spark, docs):
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    model = quality_model.fit_documents(quality_model.graded_documents(docs, none))
+    assert quality_model.keep_best(docs, model).count() == len(ROWS)
+    assert quality_model.score(docs, model).where("kept").count() == len(ROWS)
+
+
+def test_grades_are_learned_from_labelled_texts(spark):
+    # Made-up texts whose words tell their grade.
+    words = {0: "vile nasty rude", 1: "dull weak thin", 2: "clear sound rich"}
+    rows = [(i, f"{words[i % 3]} text {i % 7}", 0 if i % 3 == 1 else 1, int(i % 3 == 0)) for i in range(600)]
+    all_ = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    labels = all_.where("doc_id < 300").select("doc_id", "quality", "toxic")
+    model = quality_model.fit_documents(quality_model.graded_documents(all_.select("doc_id", "text"), labels))
+    found = quality_model.score(all_, model).where("doc_id >= 300").collect()
+    assert all(r.kept == (r.doc_id % 3 == 2) and round(r.expected_grade) == r.doc_id % 3 for r in found)
 
 
 def test_copied_pages_keep_their_text(spark):

@@ -119,6 +119,7 @@ def test_classes_nest_from_the_page_inwards():
 
 def test_language_of_texts_without_letters_is_unknown():
     model = language_id.Model(["de", "en"], np.zeros((1 << language_id.BUCKET_BITS, 2), np.float32))
+    assert language_id.predict("½ ² ①", model) == ("und", 0.0)
     assert language_id.predict("12 !?", model) == language_id.predict(None, model) == ("und", 0.0)
     assert language_id.predict("x", model) == ("de", 0.5)
 
@@ -132,5 +133,16 @@ def test_ordinal_model_orders_grades():
     tails = np.array([model.tail(t) for t in texts[600:]])
     assert (tails[:, 0] >= tails[:, 1]).all()
     assert ((tails > 0.5).sum(axis=1) == grades[600:]).mean() > 0.95
-    with pytest.raises(ValueError):
-        quality_model.fit(texts[:3], np.zeros(3, int))
+    assert quality_model.fit([], np.zeros(0, int)).tail(texts[0])[-1] > 0.5
+
+
+@pytest.mark.parametrize("html,text", [
+    ("<p>a</p><svg-icon name=x></svg-icon><title-card>b</title-card><p>c <svg/> d</p>", "a\nb\nc d"),
+    ("<div class=search-and-rescue>a</div><section class='side-effects no-sidebar'>b</section>", "a\nb"),
+    ("<div class='cookie-notice'>a</div><div id=siteFooter>b</div><div class='x main-nav'>c</div>d", "d"),
+    ("<p class='advert'>a</p><p class='cookie-notice'>b</p><p class=intro>c</p><h2 class=ad>d</h2>e", "c\ne"),
+    ("<p>a <button class=x>Buy <b>now</b></button> b</p><button>c", "a b\nc"),
+    ("<svg width=1><title>x</title></svg><titles>a</titles>", "a"),
+])
+def test_only_known_elements_and_names_are_left_out(html, text):
+    assert main_text.main_text(html, set()) == text
