@@ -13,13 +13,15 @@ scan and runs unchanged on streams.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobcost.operators.helpers import evaluated_once
+from jobcost.operators.helpers import bounded_broadcast, evaluated_once
 
 OFFER_FIELDS = ["price", "instancetype", "discount", "gpu", "memory", "ondemandprice",
                 "spotprice", "vcpu"]
+# Job shapes, each with the offers that fit it, of which so many are sent to every executor.
+MOST_SHAPES_SENT = 20_000
 
 
 def usable_offers(catalog: DataFrame, price: str = "spot") -> DataFrame:
@@ -125,20 +127,22 @@ def feasible_pairs(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every job row with every offer it fits, ranked by (spot price, instancetype).
 
     The output is the pairs themselves, so its size is inherent. Offers are found and ranked
-    once for each distinct job shape, by way of the sizes that fit it.
+    once for each distinct job shape, by way of the sizes that fit it. The few job columns are
+    checkpointed, since both the shapes and the pairs come from them.
     """
     offers = usable_offers(catalog).withColumn("p", is_gpu_type(F.col("instancetype")))
     shape = ["is_gpu", "num_cpus", "mem_gb"]
-    shaped = jobs.withColumn("is_gpu", F.col("num_gpus") > 0).dropna(subset=shape)
+    shaped = (jobs.withColumn("is_gpu", F.col("num_gpus") > 0).dropna(subset=shape)
+              .select("site", "id", "job_id", *shape).checkpoint())
     sizes = (shaped.select(*shape).distinct()
              .select("*", F.col("is_gpu").cast("int").alias("num_gpus"))
              .select(*shape, F.explode(fitting_offers(size_constant(offers))).alias("o"))
              .select(*shape, "o.vcpu", "o.memory", is_gpu_type(F.col("o.instancetype")).alias("p")).distinct())
-    by_price = Window.partitionBy(*shape).orderBy("price", "instancetype")
-    ranked = sizes.join(offers, ["vcpu", "memory", "p"]).select(
-        *shape, "instancetype", "spotprice", F.row_number().over(by_price).alias("rank"))
-    return shaped.select("site", "id", "job_id", *shape).join(ranked, shape).select(
-        "site", "id", "job_id", "instancetype", "spotprice", "rank")
+    ranked = (sizes.join(offers, ["vcpu", "memory", "p"]).groupBy(*shape)
+              .agg(sorted_list(F.struct("spotprice", "instancetype")).alias("offers")).checkpoint())
+    return shaped.join(bounded_broadcast(ranked, MOST_SHAPES_SENT), shape).select(
+        "site", "id", "job_id", F.posexplode("offers").alias("place", "o")).select(
+        "site", "id", "job_id", "o.instancetype", "o.spotprice", (F.col("place") + 1).alias("rank"))
 
 
 def shape_offer_counts(jobs: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobcost.functions import parsing as P
 
 NODES_TOKEN = "Resource_List.nodes"
+MAX_COLUMNS = 2_000
 
 
 def finished_records(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -86,12 +87,14 @@ def attribute_key_inventory(raw: DataFrame) -> DataFrame:
 def widen_attributes(records: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One string column per attribute key, NULL where a record lacks the key.
 
-    Without ``keys`` the distinct keys are discovered first (one small aggregated job whose
-    result, one row per key, is the only thing collected to the driver).
+    Without ``keys`` the distinct keys are discovered first, by an extra pass over the records.
+    More than ``MAX_COLUMNS`` of them are an error: no table can have a column for each.
     """
     if keys is None:
-        keys = sorted(r[0] for r in records.select(F.explode(F.map_keys("attrs")).alias("k"))
-                      .distinct().collect())
+        found = records.select(F.explode(F.map_keys("attrs")).alias("k")).distinct().limit(MAX_COLUMNS + 1).collect()
+        if len(found) > MAX_COLUMNS:
+            raise ValueError(f"over {MAX_COLUMNS} attribute keys; name the wanted ones in keys")
+        keys = sorted(r[0] for r in found)
     base = [c for c in records.columns if c != "attrs"]
     clash = set(base)
     return records.select(*base, *[F.col("attrs")[k].alias(f"attr_{k}" if k in clash else k)

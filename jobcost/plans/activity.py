@@ -77,9 +77,9 @@ def array_job_rollup(spark: SparkSession, tables: str,
 def exec_host_node_usage(spark: SparkSession, tables: str) -> DataFrame:
     """Jobs and slot-seconds per compute node from the finished records' host lists.
 
-    Each entry ``host/slots`` (slots a number or a range ``a-b``) counts. Within a record the
-    slots are summed per host with array functions, so a record contributes one row per
-    distinct host and no record key or shuffle by record is needed.
+    Each entry ``host/slots`` (slots a number or a range ``a-b``) counts. A record's entries are
+    sorted by host, so that the first one of each host counts the job, and long lists cost no
+    more per entry than short ones.
     """
     raw = read_acct_log(spark, tables)
     rec = R.with_attributes(R.finished_records(raw)).select(
@@ -94,14 +94,15 @@ def exec_host_node_usage(spark: SparkSession, tables: str) -> DataFrame:
         slots = F.when(F.instr(slots_txt, "-") > 0, hi - lo + 1).otherwise(F.lit(1).cast("bigint"))
         return F.struct(F.substring_index(e, "/", 1).alias("host"), slots.alias("slots"))
 
-    ent = evaluate_once(rec.select("site", "secs", F.transform(F.split("hosts", r"\+"), entry).alias("_e")))
-    hosts = evaluate_once(ent.select("*", F.array_distinct(F.transform("_e", lambda x: x["host"])).alias("_h")))
-    per_host = F.transform("_h", lambda h: F.struct(h.alias("host"), F.aggregate(
-        F.filter("_e", lambda x: x["host"] == h), F.lit(0).cast("bigint"),
-        lambda acc, x: acc + x["slots"]).alias("slots")))
-    rows = hosts.select("site", "secs", F.inline(per_host))
+    entries = evaluate_once(rec.select("site", "secs", F.sort_array(F.transform(F.split("hosts", r"\+"), entry)).alias("entries")))
+
+    def with_first(e, i):
+        is_first = (i == 0) | (F.get("entries", i - 1)["host"] != e["host"])
+        return F.struct(e["host"].alias("host"), e["slots"].alias("slots"), is_first.alias("is_first"))
+
+    rows = entries.select("site", "secs", F.inline(F.transform("entries", with_first)))
     return rows.groupBy("site", "host").agg(
-        F.count(F.lit(1)).alias("jobs"),
+        F.count_if("is_first").alias("jobs"),
         F.coalesce(F.sum(F.col("secs") * F.col("slots")), F.lit(0)).cast("bigint").alias("slot_seconds"))
 
 

@@ -88,7 +88,8 @@ def reserved_instance_plan(spark: SparkSession, tables: str, region: str = DEFAU
 
     Reserving one more instance pays as long as the share of hours that would use it exceeds the
     reserved price over the on-demand price. The hourly use at that rank is therefore the best
-    number, up to rounding: one of the two whole numbers beside it is the cheapest.
+    number, up to rounding: one of the two whole numbers beside it is the cheapest. Types that cost
+    nothing on demand need none.
     """
     begin, finish = (F.unix_seconds(F.to_timestamp(F.lit(d))) for d in (first, end))
     used = estimates(spark, tables, region).where("node_ct > 0").select(
@@ -101,7 +102,7 @@ def reserved_instance_plan(spark: SparkSession, tables: str, region: str = DEFAU
     period = (finish - begin) / 3600
     rates = hourly_rates(read_table(spark, tables, "price_docs"), read_table(spark, tables, "cloud_regions"), region)
     priced = demand.join(rates, "instancetype").select(
-        "*", F.floor(period * F.col("reserved_usd") / F.col("ondemand_usd")).cast("int").alias("rank"))
+        "*", F.floor(F.try_divide(period * F.col("reserved_usd"), "ondemand_usd")).cast("int").alias("rank"))
 
     def cost(n):
         extra = F.aggregate("use", F.lit(0.0), lambda total, d: total + F.greatest(d - n, F.lit(0.0)))

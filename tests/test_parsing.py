@@ -117,3 +117,13 @@ def test_long_durations_are_exact_and_never_fail(spark, text, seconds):
 @pytest.mark.parametrize("text,gb", [("1.0000001tb", 1001), ("100000000000000b", 100000)])
 def test_memory_units_are_exact(spark, text, gb):
     assert spark.createDataFrame([(text,)], "t string").select(P.memory_gb_by_unit("t")).first()[0] == gb
+
+
+def test_too_many_attribute_keys_are_an_error(spark, monkeypatch):
+    from jobcost.operators import records
+    df = spark.sql("select map('a', '1', 'b', '2', 'c', '3') attrs")
+    assert records.widen_attributes(df).columns == ["a", "b", "c"]
+    monkeypatch.setattr(records, "MAX_COLUMNS", 2)
+    with pytest.raises(ValueError, match="name the wanted ones"):
+        records.widen_attributes(df)
+    assert records.widen_attributes(df, ["b"]).first()[0] == "2"
