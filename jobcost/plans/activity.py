@@ -7,12 +7,13 @@ parse the log unless ``jobs_path`` names a written job table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcost.functions import parsing as P
 from jobcost.operators import records as R
 from jobcost.operators.helpers import evaluate_once
+from jobcost.operators.series import discrete_percentile, sessions
 from jobcost.operators.usage import hourly_usage
 from jobcost.plans.estimate import job_table
 from jobcost.sources.tables import read_acct_log
@@ -110,14 +111,19 @@ def queue_wait_stats(spark: SparkSession, tables: str,
                      jobs_path: str | None = None) -> DataFrame:
     """Wait between queueing and start per (site, queue): count, mean, max and 95th percentile.
 
-    The percentile is exact (the smallest wait with at least 95% of waits at or below it).
+    The percentile is exact: the smallest wait with at least 95% of waits at or below it. Waits are
+    counted per length first, so a busy queue is as many rows as it has different waits.
     """
     jobs = job_table(spark, tables, jobs_path).where(F.col("queued_time").isNotNull() & F.col("start_time").isNotNull())
-    waits = jobs.select("site", "queue", (F.col("start_time") - F.col("queued_time")).alias("wait"))
-    return waits.groupBy("site", "queue").agg(
-        F.count(F.lit(1)).alias("jobs"), F.avg("wait").cast("double").alias("avg_wait"),
-        F.max("wait").alias("max_wait"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY wait)").cast("bigint").alias("p95_wait"))
+    group = ["site", "queue"]
+    counts = (jobs.groupBy(*group, (F.col("start_time") - F.col("queued_time")).alias("wait"))
+              .agg(F.count("*").alias("n")).checkpoint())
+    totals = counts.groupBy(*group).agg(
+        F.sum("n").alias("jobs"), (F.sum(F.col("wait").cast("double") * F.col("n")) / F.sum("n")).alias("avg_wait"),
+        F.max("wait").alias("max_wait"))
+    p95 = discrete_percentile(counts, group, "wait", 95).toDF("p_site", "p_queue", "p95_wait")
+    same = F.col("site").eqNullSafe(F.col("p_site")) & F.col("queue").eqNullSafe(F.col("p_queue"))
+    return totals.join(p95, same).select(*group, "jobs", "avg_wait", "max_wait", "p95_wait")
 
 
 def cpu_efficiency_by_user(spark: SparkSession, tables: str,
@@ -180,16 +186,10 @@ def user_submission_sessions(spark: SparkSession, tables: str, gap: int = 28800,
                              jobs_path: str | None = None) -> DataFrame:
     """Each user's submissions grouped into sessions split by idle gaps over ``gap`` seconds.
 
-    Submissions are first reduced to distinct times with counts, so the window orders one
-    row per (user, second) and a burst of identical submissions costs one row.
+    Submissions are first reduced to distinct times with counts, so a burst of identical
+    submissions costs one row. Sessions are found per day and then joined.
     """
     jobs = job_table(spark, tables, jobs_path).where(F.col("user").isNotNull() & F.col("queued_time").isNotNull())
-    times = jobs.groupBy("site", "user", "queued_time").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("site", "user").orderBy("queued_time")
-    starts = times.select("*", (F.col("queued_time") - F.lag("queued_time").over(w) > gap)
-                          .alias("_new"))
-    sess = starts.select("*", F.sum(F.coalesce(F.col("_new").cast("int"), F.lit(1))).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)).alias("_s"))
-    return sess.groupBy("site", "user", "_s").agg(
-        F.min("queued_time").alias("session_start"), F.max("queued_time").alias("session_end"),
-        F.sum("n").alias("jobs")).drop("_s")
+    times = jobs.groupBy("site", "user", F.col("queued_time").alias("first")).agg(F.count("*").alias("n"))
+    return sessions(times.withColumn("last", F.col("first")), ["site", "user"], gap).select(
+        "site", "user", F.col("first").alias("session_start"), F.col("last").alias("session_end"), F.col("n").alias("jobs"))
