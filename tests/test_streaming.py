@@ -81,3 +81,24 @@ def test_dedupe_emits_new_lines_that_land_at_the_same_or_an_earlier_time(spark,
         _land(spark, landing, [_line("a", name, at, n)])
         J.dedupe_records(spark, landing, out, ck).awaitTermination()
     assert sorted(r["log_file"] for r in spark.read.parquet(out).collect()) == ["f1", "f2", "f3"]
+
+
+def test_spend_per_user_goes_on_after_a_restart(spark, scratch):
+    landing, table, out = f"{scratch}/landing", f"{scratch}/jobs", f"{scratch}/spend"
+    catalog = spark.createDataFrame(
+        [("c1.large", 4, 8, 0, Decimal("2"), Decimal("0.5"), Decimal("75"))],
+        "instancetype string, vcpu int, memory int, gpu int, ondemandprice decimal(12,5), spotprice decimal(12,5), discount decimal(5,2)")
+
+    def detail(user, hours, cpus=2):
+        return (f"user={user} Resource_List.nodect=1 Resource_List.nodes=1:ppn={cpus} resources_used.mem=1000kb "
+                f"resources_used.walltime={hours:02}:00:00")
+
+    steps = [[("ann", 1), ("ann", 3), ("bob", 2), ("eve", 5, 64)], [("ann", 2), ("cy", 4)]]
+    for day, jobs in enumerate(steps):
+        _land(spark, landing, [_line("a", f"2026010{day + 1}", T0 + dt.timedelta(days=day), 10 * day + i, detail(*job))
+                               for i, job in enumerate(jobs)])
+        I.ingest_new_log_files(spark, landing, table, f"{scratch}/state").awaitTermination()
+        J.user_spend(spark, table, catalog, "r", out, f"{scratch}/checkpoint").awaitTermination()
+    found = J.latest_totals(spark, out, ["site", "user"], ["jobs", "cost"]).collect()
+    assert {(r.site, r.user, r.jobs, r.cost) for r in found} == {
+        ("a", "ann", 3, Decimal("3.00")), ("a", "bob", 1, Decimal("1.00")), ("a", "cy", 1, Decimal("2.00"))}
