@@ -116,8 +116,7 @@ def queue_wait_stats(spark: SparkSession, tables: str,
     """
     jobs = job_table(spark, tables, jobs_path).where(F.col("queued_time").isNotNull() & F.col("start_time").isNotNull())
     group = ["site", "queue"]
-    counts = (jobs.groupBy(*group, (F.col("start_time") - F.col("queued_time")).alias("wait"))
-              .agg(F.count("*").alias("n")).checkpoint())
+    counts = jobs.groupBy(*group, (F.col("start_time") - F.col("queued_time")).alias("wait")).agg(F.count("*").alias("n"))
     totals = counts.groupBy(*group).agg(
         F.sum("n").alias("jobs"), (F.sum(F.col("wait").cast("double") * F.col("n")) / F.sum("n")).alias("avg_wait"),
         F.max("wait").alias("max_wait"))
