@@ -7,14 +7,14 @@ recur from hour to hour; each distinct one is planned once, from counts alone, a
 dealt to the planned instances by their rank.
 
 A load of up to six places is planned at the lowest price. A larger one starts with an instance for
-each place, and joins the two instances that save most until no two can be replaced by a cheaper
-one. So the price is never above that of one instance per place.
+each place, and joins pairs of instances, those that save most first, until no two can be replaced by
+a cheaper one. So the price is never above that of one instance per place.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,33 +27,52 @@ EXACT_PLACES = 6
 LOADS_PER_TASK = 500
 # Prices are compared as whole numbers of this part of a dollar.
 PRICE_UNITS = 100_000
+# With how many others an instance may be joined between two comparisons of all pairs.
+PARTNERS = 16
+# Sizes below this are looked up in a table, others searched for.
+LARGEST_TABLE = 1_000_000
 PLAN = ("array<struct<num_cpus: long, mem_gb: long, num_gpus: long, first_place: long, places: long, each: long, "
         "first_instance: long, offer: int>>")
 SIZE = ["num_cpus", "mem_gb", "num_gpus"]
 
 
 class Offers:
-    """Offers by price, then name, as arrays, to look up the cheapest one for many sizes at once."""
+    """Offers by price, then name, to look up the cheapest one for many sizes at once.
+
+    Which offers fit changes only where a size passes that of an offer. So the first fit is found once
+    for each range of CPUs, memory and GPUs between such steps, and then read from that grid.
+    """
 
     def __init__(self, rows: list[tuple]) -> None:
         """``rows``: (price, vcpu, memory, GPUs that jobs may use). Offers that are no larger than one
         before them are never the first to fit, and left out of the search."""
         sizes = np.array([r[1:] for r in rows], np.int64).reshape(-1, 3)
         useful = [i for i, size in enumerate(sizes) if not (sizes[:i] >= size).all(axis=1).any()]
-        # The last one fits everything, and nobody can pay it.
-        self.number = np.array([*useful, len(rows)])
-        self.size = np.vstack([sizes[useful], np.full((1, 3), np.iinfo(np.int64).max)])
-        self.price = np.array([*(round(rows[i][0] * PRICE_UNITS) for i in useful), np.iinfo(np.int64).max // 4], np.int64)
-
-    def first_fit(self, sizes: np.ndarray) -> np.ndarray:
-        return (sizes[..., None, :] <= self.size).all(axis=-1).argmax(axis=-1)
+        self.size = sizes[useful]
+        self.steps = [np.unique(np.append(column, 0)) for column in self.size.T]
+        grid = np.full([len(s) + 1 for s in self.steps], len(rows))
+        for i in reversed(useful):
+            grid[tuple(slice(np.searchsorted(s, v) + 1) for s, v in zip(self.steps, sizes[i]))] = i
+        self.strides = [stride // grid.itemsize for stride in grid.strides]
+        self.tables = [np.searchsorted(s, np.arange(s[-1] + 2)) if s[-1] < LARGEST_TABLE else None for s in self.steps]
+        # The last number is no offer, and nobody can pay it.
+        price = np.array([*(round(r[0] * PRICE_UNITS) for r in rows), np.iinfo(np.int64).max // 4], np.int64)
+        self.number, self.price = grid.ravel(), price[grid.ravel()]
+
+    def cell(self, sizes: Sequence[np.ndarray]) -> np.ndarray:
+        """Where in the grid CPUs, memory and GPUs, given as three arrays, lie."""
+        return sum(stride * (np.searchsorted(step, size) if table is None else table.take(size, mode="clip"))
+                   for stride, step, table, size in zip(self.strides, self.steps, self.tables, sizes))
 
     def lowest_price(self, sizes: np.ndarray) -> np.ndarray:
-        return self.price[self.first_fit(sizes)]
+        return self.price[self.cell(np.moveaxis(sizes, -1, 0))]
 
-    def cheapest(self, size: np.ndarray) -> int:
-        """Number in ``rows`` of the cheapest offer that fits."""
-        return int(self.number[self.first_fit(size)])
+    def lowest_price_of_pairs(self, sizes: np.ndarray) -> np.ndarray:
+        return self.price.take(self.cell([np.add.outer(c, c) for c in sizes.T]))
+
+    def cheapest(self, sizes: np.ndarray) -> np.ndarray:
+        """Numbers in ``rows`` of the cheapest offers that fit."""
+        return self.number[self.cell(np.moveaxis(sizes, -1, 0))]
 
 
 def plan_exactly(places: np.ndarray, offers: Offers) -> list[Counter]:
@@ -78,29 +97,37 @@ def plan_exactly(places: np.ndarray, offers: Offers) -> list[Counter]:
 
 
 def plan_by_joining(sizes: np.ndarray, counts: np.ndarray, offers: Offers) -> list[tuple[Counter, int]]:
-    """Instances of a load as (content, how many alike), joined while that saves money."""
-    kinds = [(Counter({tuple(s): 1}), c) for s, c in zip(sizes.tolist(), counts.tolist())]
-    total, number, own = sizes.copy(), counts.copy(), offers.lowest_price(sizes)
-
-    def savings(i: int) -> np.ndarray:
-        joined = own + own[i] - offers.lowest_price(total + total[i])
-        joined[number == 0] = 0
-        joined[i] *= number[i] > 1
-        return joined if number[i] else np.zeros_like(joined)
-
-    saved = np.array([savings(i) for i in range(len(total))])
-    while saved.max() > 0:
-        i, j = np.unravel_index(saved.argmax(), saved.shape)
-        n = number[i] // 2 if i == j else min(number[i], number[j])
-        number[i] -= n
-        number[j] -= n
-        kinds.append((kinds[i][0] + kinds[j][0], 0))
-        total, number = np.vstack([total, total[i] + total[j]]), np.append(number, n)
-        own = np.append(own, offers.lowest_price(total[-1]))
-        saved = np.pad(saved, (0, 1))
-        for k in {i, j, len(total) - 1}:
-            saved[k] = saved[:, k] = savings(k)
-    return [(kind, n) for (kind, _), n in zip(kinds, number.tolist()) if n]
+    """Instances of a load as (content, how many alike), joined while that saves money.
+
+    Each round compares all pairs once, and joins the best few partners of each instance, those that
+    save most first, as long as both are still there.
+    """
+    kinds, total, number = [{i: 1} for i in range(len(sizes))], sizes, counts
+    while True:
+        own = offers.lowest_price(total)
+        saved = np.add.outer(own, own) - offers.lowest_price_of_pairs(total)
+        np.fill_diagonal(saved, np.where(number > 1, saved.diagonal(), 0))
+        few = min(PARTNERS, len(own))
+        partners = np.argpartition(saved, -few, axis=1)[:, -few:]
+        gain = np.take_along_axis(saved, partners, axis=1).ravel()
+        order = np.argsort(-gain, kind="stable")[:np.count_nonzero(gain > 0)]
+        if not len(order):
+            break
+        left, joined = number.tolist(), []
+        for i, j in zip((order // few).tolist(), partners.ravel()[order].tolist()):
+            n = left[i] // 2 if i == j else min(left[i], left[j])
+            if n:
+                left[i] -= n
+                left[j] -= n
+                joined.append((i, j, n))
+                kinds.append({s: kinds[i].get(s, 0) + kinds[j].get(s, 0) for s in kinds[i] | kinds[j]})
+        first, second, n = np.array(joined).T
+        number = np.append(left, n)
+        total = np.vstack([total, total[first] + total[second]])[number > 0]
+        kinds = [kind for kind, n in zip(kinds, number.tolist()) if n]
+        number = number[number > 0]
+    names = [tuple(s) for s in sizes.tolist()]
+    return [(Counter({names[s]: k for s, k in kind.items()}), n) for kind, n in zip(kinds, number.tolist())]
 
 
 def plan_load(load: list[tuple[int, int, int, int]], offers: Offers) -> list[dict]:
@@ -112,8 +139,8 @@ def plan_load(load: list[tuple[int, int, int, int]], offers: Offers) -> list[dic
     else:
         instances = plan_by_joining(sizes, counts, offers)
     plan, dealt, first = [], Counter(), 1
-    for content, n in instances:
-        offer = offers.cheapest(sum(np.array(s) * k for s, k in content.items()))
+    totals = [[sum(s[d] * k for s, k in content.items()) for d in range(3)] for content, _ in instances]
+    for (content, n), offer in zip(instances, offers.cheapest(np.array(totals)).tolist()):
         for size, each in content.items():
             plan.append({**dict(zip(SIZE, size)), "first_place": dealt[size], "places": each * n, "each": each,
                          "first_instance": first, "offer": offer})
@@ -135,7 +162,7 @@ def share_instances(jobs: DataFrame, catalog: DataFrame, price: str = "on_demand
         [(i, r.instancetype, r.price) for i, r in enumerate(found)], "offer int, instancetype string, price decimal(12,5)")
 
     fits = F.lit(False)
-    for vcpu, memory, gpus in offers.size[:-1].tolist():
+    for vcpu, memory, gpus in offers.size.tolist():
         fits = fits | ((F.col("num_cpus") <= vcpu) & (F.col("mem_gb") <= memory) & (F.col("num_gpus") <= gpus))
     size = [F.greatest(F.col(c).cast("long"), F.lit(0)).alias(c) for c in SIZE]
     running = (jobs.where(fits & (F.col("node_ct") > 0)).select("site", "id", "node_ct", *size, F.explode("hours").alias("hour_start"))

@@ -1,6 +1,7 @@
 """Shared instances against an exhaustive search, and the rules every plan keeps."""
 
 import random
+import time
 from collections import defaultdict
 from decimal import Decimal
 
@@ -65,6 +66,24 @@ def test_no_two_instances_of_a_large_load_could_be_one_cheaper():
         assert sum(map(price, groups)) <= sum(price([s[:3]]) * s[3] for s in load)
 
 
+def test_planning_time_of_loads_with_many_sizes():
+    rng, offers = random.Random(3), Offers(OFFERS)
+    sizes = {(rng.randint(1, 16), rng.randint(1, 120), rng.choice([0, 0, 0, 1])) for _ in range(600)}
+    load = [(*s, rng.randint(1, 12)) for s in sorted(sizes)]
+    began = time.process_time()
+    held = instances(load, plan_load(load, offers))
+    assert time.process_time() - began < 2
+    assert sum(map(price, held.values())) < 0.9 * sum(price([s[:3]]) * s[3] for s in load)
+
+
+def test_offers_of_any_size_are_found():
+    rng = random.Random(4)
+    rows = sorted((rng.random(), rng.randint(1, 9), rng.choice([3, 50, 10 ** 12]), rng.randint(0, 2)) for _ in range(30))
+    sizes = [(rng.randint(0, 10), rng.choice([0, 3, 4, 51, 10 ** 12, 10 ** 12 + 1]), rng.randint(0, 3)) for _ in range(300)]
+    want = [next((i for i, r in enumerate(rows) if all(n <= s for n, s in zip(size, r[1:]))), len(rows)) for size in sizes]
+    assert Offers(rows).cheapest(np.array(sizes)).tolist() == want
+
+
 def test_every_running_node_has_a_place(spark):
     tables = data_dir("sf0.001")
     got = estimate.share_instances_between_jobs(spark, tables).toPandas()
