@@ -72,6 +72,20 @@ def test_overdue_jobs_whatever_the_batches(spark, scratch, lines, parts, stops):
     assert len(rows) == len(set(rows)) and set(rows) == want and len(want) > 10
 
 
+def test_ended_jobs_with_long_limits_and_starts_beyond_any_date(spark, scratch):
+    def line(day, kind, job, detail=""):    # made-up lines
+        return "s", "f", START + dt.timedelta(days=day), "", kind, job, detail
+
+    began = f"start={seconds(START)} Resource_List.walltime="
+    days = [[line(0, "S", "ended", began + "2400:00:00"), line(0, "S", "open", began + "2400:00:00"),
+             line(0, "S", "never due", f"start={10 ** 17} Resource_List.walltime=1:00:00")],
+            [line(1, "E", "ended")], [line(90, "Q", "other")], [line(103, "Q", "other")], [line(110, "Q", "other")]]
+    for part, rows in enumerate(days):
+        land(spark, f"{scratch}/in", rows, ACCT, part)
+    overdue.report_overdue_jobs(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1).awaitTermination()
+    assert [r.job_id for r in overdue.read_overdue_jobs(spark, f"{scratch}/out").collect()] == ["open"]
+
+
 @pytest.mark.parametrize("ahead", ["requests", "starts"])
 def test_waits_equal_the_batch_join_whichever_stream_is_ahead(spark, scratch, lines, ahead):
     rng = random.Random(8)
