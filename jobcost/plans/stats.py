@@ -43,7 +43,7 @@ def approx_walltime_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def _shape_features(jobs: DataFrame) -> DataFrame:
     usable = jobs.where(F.col("num_cores").isNotNull() & (F.col("num_cores") > 0)
                         & F.col("mem_gb").isNotNull() & F.col("walltime_secs").isNotNull())
-    return usable.select("site", "id", "job_id", "num_cores", "mem_gb", "walltime_secs",
+    return usable.select("num_cores", "mem_gb",
                          F.log1p("num_cores").alias("f_cores"), F.log1p("mem_gb").alias("f_mem"),
                          F.log1p("walltime_secs").alias("f_wall"))
 
@@ -59,7 +59,8 @@ def job_shape_clusters(spark: SparkSession, tables: str, k: int = 8, seed: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = _shape_features(job_table(spark, tables))
+    # Scaling, clustering and describing each read the jobs again; the log is read once.
+    feats = _shape_features(job_table(spark, tables)).checkpoint()
     vec = VectorAssembler(inputCols=["f_cores", "f_mem", "f_wall"], outputCol="raw").transform(feats)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec)
     scaled = scaler.transform(vec)
