@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobcost.operators import matching as M
+from jobcost.operators.helpers import bounded_broadcast
 from jobcost.operators.normalize import normalize_torque
 from jobcost.schemas import JOB_SCHEMA_DDL
 from jobcost.sources.logs import read_delivered_logs
@@ -57,9 +58,11 @@ def load_landed_text(spark: SparkSession, landing: str, root: str, catalog: Data
         if path_exists(session, f"{root}/ledger"):
             loaded = (session.read.schema(f"{LEDGER_SCHEMA}, batch bigint").parquet(f"{root}/ledger")
                       .where((F.col("batch") < batch_id) & (F.col("status") == "loaded")))
-        status = delivery_status(batch.groupBy(*DELIVERY).agg(F.count("*").alias("lines")), loaded)
-        status = status.select("*", delivery)
-        new = status.where(F.col("status") == "loaded").select("delivery")
+        # Kept, so that the text is read once for all uses of the counts. The few deliveries are sent to the
+        # lines, which are not shuffled to find those of new files.
+        deliveries = batch.groupBy(*DELIVERY).agg(F.count("*").alias("lines")).persist()
+        status = delivery_status(deliveries, loaded).select("*", delivery)
+        new = bounded_broadcast(status.where(F.col("status") == "loaded").select("delivery"))
         lines = batch.select("*", delivery).join(new, "delivery", "left_semi")
         append_jobs(normalize_torque(lines, keep=("log_file", "landed_at")), f"{root}/jobs", batch_id)
         jobs = (session.read.schema(f"{JOB_SCHEMA_DDL}, log_file string, landed_at timestamp, batch bigint")
@@ -73,6 +76,7 @@ def load_landed_text(spark: SparkSession, landing: str, root: str, catalog: Data
          .select(*DELIVERY, "status", "lines", "jobs", "priced",
                  F.coalesce("cost", F.lit(0)).cast("decimal(28,2)").alias("cost"))
          .write.mode("overwrite").parquet(ledger))
+        deliveries.unpersist()
 
     writer = (read_delivered_logs(spark, landing, stream=True).writeStream
               .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(load))

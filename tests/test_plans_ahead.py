@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from jobcost.operators.usage import hourly_usage
 from jobcost.plans import estimate, logs, quotes
+from jobcost.operators.normalize import normalize_torque
+from jobcost.streaming import ledger
 from jobcost.streaming.ledger import load_landed_text, read_ledger
 from tests.conftest import data_dir
 
@@ -83,6 +85,27 @@ def test_ledger_across_restarts(spark, scratch):
     assert load() == first | {("f1", "9"): ("repeat", 2, 0, 0, "0.00"), ("f2", "9"): ("loaded", 1, 1, 0, "0.00")}
 
 
+def test_lines_of_new_files_are_found_without_a_shuffle(spark, scratch, monkeypatch):
+    plans = []
+
+    def normalized(lines, **options):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return normalize_torque(lines, **options)
+
+    monkeypatch.setattr(ledger, "normalize_torque", normalized)
+    catalog = spark.sql("select 0L discount, 0L gpu, 'c1' instancetype, 8L memory, cast(1 as decimal(12,5)) ondemandprice, "
+                        "cast(0.5 as decimal(12,5)) spotprice, 4L vcpu")
+    land(f"{scratch}/landing", "s", "f1", "2026-01-02", ["01/01/2026 10:00:00;E;1.s;user=a"])    # a made-up line
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")    # as if there were much text
+    try:
+        load_landed_text(spark, f"{scratch}/landing", f"{scratch}/out", catalog, "r").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [step for step in plans[0].splitlines() if "Join" in step]
+    assert len(plans) == 1 and "BroadcastHashJoin" in joins[0]    # the outermost one, which reads the text
+
+
 def test_sge_table_holds_the_same_jobs(spark, scratch):
     tables = data_dir("odd")
     same = ["site", "id", "year", "user", "group_name", "queue", "exit_status"]
